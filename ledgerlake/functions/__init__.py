@@ -2,7 +2,7 @@
 
 from .dates import price_date, price_date_of_text
 from .numbers import is_numeric_cell, nan_to_null, num, show_2dp, show_number
-from .periods import PARSE_ERROR, TTM, with_fiscal_period
+from .periods import PARSE_ERROR, TTM, fiscal_period, with_fiscal_period
 from .text import MISSING_TOKENS, collapse_ws, missing_to_null, normalise_header, strip_ws
 from .tickers import DEFAULT_ALIASES, MISSING, company_key, resolve_alias, ticker
 
@@ -14,6 +14,7 @@ __all__ = [
     "TTM",
     "collapse_ws",
     "company_key",
+    "fiscal_period",
     "is_numeric_cell",
     "missing_to_null",
     "nan_to_null",

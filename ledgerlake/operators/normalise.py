@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from ..functions import MISSING, company_key, missing_to_null, nan_to_null, num, price_date, with_fiscal_period
+from ..functions import MISSING, company_key, fiscal_period, missing_to_null, nan_to_null, num, price_date
 from ..tables import SOURCE_COLUMNS, TableSpec
 
 
@@ -48,7 +48,7 @@ def normalise_table(
         raw = raw_types[name]
         c = F.col(name)
         if name == "year":
-            out.append(c)  # replaced below by the staged fiscal-period projection
+            out.append(fiscal_period(c, raw).alias(name))
         elif name in ("id", "company_id") and kind == "string":
             out.append(company_key(c, aliases).alias(name))
         elif name == "date" and kind == "date":
@@ -68,10 +68,7 @@ def normalise_table(
     out += [F.col(s) for s in SOURCE_COLUMNS if s in raw_types]
     if keep_raw_measures:
         out += [F.col(m).cast("string").alias(f"{RAW_PREFIX}{m}") for m in spec.text_measures if m in raw_types]
-    result = df.select(*out)
-    if "year" in raw_types and spec.has_year:
-        result = with_fiscal_period(result, "year", "year", raw_types["year"])
-    return result
+    return df.select(*out)
 
 
 def normalised_id(spec: TableSpec) -> Column:
