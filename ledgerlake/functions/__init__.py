@@ -1,10 +1,11 @@
 """Column expressions shared by every job: cell clean-up, numbers, tickers, periods, dates."""
 
-from .dates import price_date, price_date_of_text
-from .numbers import is_numeric_cell, nan_to_null, num, show_2dp, show_number
-from .periods import PARSE_ERROR, TTM, fiscal_period, with_fiscal_period
-from .text import MISSING_TOKENS, collapse_ws, missing_to_null, normalise_header, strip_ws
-from .tickers import DEFAULT_ALIASES, MISSING, company_key, resolve_alias, ticker
+from .dates import price_date, price_date_sql
+from .numbers import is_numeric_cell, is_numeric_sql, nan_to_null, num, num_sql, show_2dp, show_2dp_sql, show_number, show_number_sql
+from .periods import PARSE_ERROR, TTM, fiscal_period, fiscal_period_sql, with_fiscal_period
+from .sql import ident, lit
+from .text import MISSING_TOKENS, collapse_ws, is_missing_token_sql, missing_to_null, missing_to_null_sql, normalise_header, strip_ws, strip_ws_sql
+from .tickers import DEFAULT_ALIASES, MISSING, company_key, company_key_sql, ticker, ticker_sql
 
 __all__ = [
     "DEFAULT_ALIASES",
@@ -14,18 +15,29 @@ __all__ = [
     "TTM",
     "collapse_ws",
     "company_key",
+    "company_key_sql",
     "fiscal_period",
+    "fiscal_period_sql",
+    "ident",
+    "is_missing_token_sql",
     "is_numeric_cell",
+    "is_numeric_sql",
+    "lit",
     "missing_to_null",
+    "missing_to_null_sql",
     "nan_to_null",
     "normalise_header",
     "num",
+    "num_sql",
     "price_date",
-    "price_date_of_text",
-    "resolve_alias",
+    "price_date_sql",
     "show_2dp",
+    "show_2dp_sql",
     "show_number",
+    "show_number_sql",
     "strip_ws",
+    "strip_ws_sql",
     "ticker",
+    "ticker_sql",
     "with_fiscal_period",
 ]

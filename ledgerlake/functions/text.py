@@ -1,14 +1,16 @@
-"""Text cell clean-up as native Spark column expressions.
+"""Text cell clean-up as native Spark expressions.
 
 Spreadsheet drops mark empty cells with a handful of tokens and pad values with
 any kind of Unicode whitespace (tabs, newlines, no-break spaces).  These helpers
-turn that into nulls and stripped text without leaving the JVM.
+turn that into nulls and stripped text without leaving the JVM.  Each helper
+has a ``*_sql`` form over SQL text and a Column form over a column name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from .sql import column, lit, ref
 
 # Cell texts that mean "no value" when a sheet is read (matched exactly, unstripped).
 MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "None", "nan", "NaN", "n/a", "null", "<NA>")
@@ -16,26 +18,38 @@ MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "None", "nan", "NaN", "n/a",
 # Unicode whitespace plus the ASCII file/group/record/unit separators, which
 # Python-style stripping also treats as whitespace.
 _WS = r"[\s\x1c-\x1f]"
+_MISSING_LIST = ", ".join(lit(t) for t in MISSING_TOKENS)
 
 
-def col_of(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def is_missing_token_sql(x: str) -> str:
+    return f"({x} IN ({_MISSING_LIST}))"
 
 
-def missing_to_null(c: Column | str) -> Column:
+def missing_to_null_sql(x: str) -> str:
     """Null for a missing token, otherwise the value unchanged."""
-    c = col_of(c)
-    return F.when(~c.isin(*MISSING_TOKENS), c)
+    return f"(CASE WHEN {is_missing_token_sql(x)} THEN NULL ELSE {x} END)"
 
 
-def strip_ws(c: Column | str) -> Column:
+def strip_ws_sql(x: str) -> str:
     """Remove Unicode whitespace from both ends (unlike ``trim``, which only removes spaces)."""
-    return F.regexp_replace(col_of(c), rf"(?U)^{_WS}+|{_WS}+$", "")
+    return f"regexp_replace({x}, {lit(rf'(?U)^{_WS}+|{_WS}+$')}, '')"
 
 
-def collapse_ws(c: Column | str) -> Column:
+def collapse_ws_sql(x: str) -> str:
     """Replace each run of Unicode whitespace with one space."""
-    return F.regexp_replace(col_of(c), rf"(?U){_WS}+", " ")
+    return f"regexp_replace({x}, {lit(rf'(?U){_WS}+')}, ' ')"
+
+
+def missing_to_null(name: str) -> Column:
+    return column(missing_to_null_sql(f"CAST({ref(name)} AS STRING)"))
+
+
+def strip_ws(name: str) -> Column:
+    return column(strip_ws_sql(ref(name)))
+
+
+def collapse_ws(name: str) -> Column:
+    return column(collapse_ws_sql(ref(name)))
 
 
 def normalise_header(name: str) -> str:

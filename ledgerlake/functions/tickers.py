@@ -1,4 +1,4 @@
-"""Ticker and company-identifier normalisation as column expressions.
+"""Ticker and company-identifier normalisation as native Spark expressions.
 
 A ticker is compared after stripping surrounding Unicode whitespace and
 upper-casing; absent values become the sentinel ``MISSING`` so that they stay
@@ -11,9 +11,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from .text import col_of, missing_to_null, strip_ws
+from .sql import column, lit, ref
+from .text import missing_to_null_sql, strip_ws_sql
 
 MISSING = "MISSING"
 
@@ -21,22 +21,30 @@ MISSING = "MISSING"
 DEFAULT_ALIASES: Mapping[str, str] = {"AGTL": "ATGL"}
 
 
-def ticker(c: Column | str) -> Column:
+def ticker_sql(x: str) -> str:
     """Stripped, upper-cased ticker; ``MISSING`` for null, missing-token or blank cells."""
-    value = missing_to_null(col_of(c).cast("string"))
-    stripped = strip_ws(value)
-    return F.when(value.isNull() | (stripped == ""), F.lit(MISSING)).otherwise(F.upper(stripped))
+    v = missing_to_null_sql(f"CAST({x} AS STRING)")
+    s = strip_ws_sql(v)
+    return f"(CASE WHEN {v} IS NULL OR {s} = '' THEN {lit(MISSING)} ELSE upper({s}) END)"
 
 
-def resolve_alias(t: Column, aliases: Mapping[str, str] | None = None) -> Column:
+def resolve_alias_sql(t: str, aliases: Mapping[str, str] | None = None) -> str:
     """One alias lookup; unmapped tickers stay as they are."""
     aliases = DEFAULT_ALIASES if aliases is None else aliases
-    out = t
-    for old, new in aliases.items():
-        out = F.when(t == F.lit(old), F.lit(new)).otherwise(out)
-    return out
+    if not aliases:
+        return t
+    cases = " ".join(f"WHEN {t} = {lit(old)} THEN {lit(new)}" for old, new in aliases.items())
+    return f"(CASE {cases} ELSE {t} END)"
 
 
-def company_key(c: Column | str, aliases: Mapping[str, str] | None = None) -> Column:
+def company_key_sql(x: str, aliases: Mapping[str, str] | None = None) -> str:
     """Normalised company identifier: ticker rule, then the alias map."""
-    return resolve_alias(ticker(c), aliases)
+    return resolve_alias_sql(ticker_sql(x), aliases)
+
+
+def ticker(name: str) -> Column:
+    return column(ticker_sql(ref(name)))
+
+
+def company_key(name: str, aliases: Mapping[str, str] | None = None) -> Column:
+    return column(company_key_sql(ref(name), aliases))

@@ -46,25 +46,24 @@ def normalise_table(
         if name not in raw_types:
             continue
         raw = raw_types[name]
-        c = F.col(name)
         if name == "year":
-            out.append(fiscal_period(c, raw).alias(name))
+            out.append(fiscal_period(name, raw).alias(name))
         elif name in ("id", "company_id") and kind == "string":
-            out.append(company_key(c, aliases).alias(name))
+            out.append(company_key(name, aliases).alias(name))
         elif name == "date" and kind == "date":
-            out.append(price_date(c, raw).alias(name))
+            out.append(price_date(name, raw).alias(name))
         elif kind == "double":
             if isinstance(raw, StringType) or name in spec.text_measures:
-                out.append(num(c.cast("string")).alias(name))
+                out.append(num(name).alias(name))
             else:
-                out.append(nan_to_null(c.cast("double")).alias(name))
+                out.append(nan_to_null(name).alias(name))
         elif kind == "bigint":
             if isinstance(raw, NumericType):
-                out.append(c.cast("bigint").alias(name))
+                out.append(F.col(name).cast("bigint").alias(name))
             else:
-                out.append(num(c.cast("string")).cast("bigint").alias(name))
+                out.append(num(name).cast("bigint").alias(name))
         else:
-            out.append(missing_to_null(c.cast("string")).alias(name))
+            out.append(missing_to_null(name).alias(name))
     out += [F.col(s) for s in SOURCE_COLUMNS if s in raw_types]
     if keep_raw_measures:
         out += [F.col(m).cast("string").alias(f"{RAW_PREFIX}{m}") for m in spec.text_measures if m in raw_types]

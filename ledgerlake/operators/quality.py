@@ -16,11 +16,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..functions import MISSING_TOKENS, is_numeric_cell, show_2dp, show_number, strip_ws
+from ..functions import ident, is_missing_token_sql, lit, num_sql, show_2dp_sql, show_number_sql, strip_ws_sql
 from ..tables import SPECS, TableSpec
 from .normalise import RAW_PREFIX, normalised_id
 from .reconcile import join_null_safe
@@ -43,48 +43,42 @@ REQUIRED_FIELDS: Mapping[str, tuple[str, ...]] = {
 COMPANY_YEAR_TABLES = ("profitandloss", "balancesheet", "cashflow", "annual_reports", "market_cap", "financial_ratios")
 
 
-def _text(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v).cast("string")
+def _q(v: str | None) -> str:
+    """SQL literal of an optional text."""
+    return "CAST(NULL AS STRING)" if v is None else lit(v)
 
 
-def _shown(c: Column) -> Column:
-    """Text of a value inside a message; null prints ``None``."""
-    return F.coalesce(c.cast("string"), F.lit("None"))
-
-
-def context(df: DataFrame, spec: TableSpec) -> tuple[Column, Column]:
-    """Company and period columns of a failure (null where the table has none)."""
-    company = F.col("company_id") if "company_id" in df.columns else F.lit(None).cast("string")
-    year = F.col("year") if "year" in df.columns else F.lit(None).cast("string")
+def context(df: DataFrame, spec: TableSpec) -> tuple[str, str]:
+    """SQL of the company and period of a failure (null where the table has none)."""
+    company = ident("company_id") if "company_id" in df.columns else "CAST(NULL AS STRING)"
+    year = ident("year") if "year" in df.columns else "CAST(NULL AS STRING)"
     return company, year
 
 
-def failure(rule_id: str, severity: str, table: str, company: Column, year: Column, column, message: Column) -> Column:
-    return F.struct(
-        F.lit(rule_id).alias("rule_id"),
-        F.lit(severity).alias("severity"),
-        F.lit(table).alias("table_name"),
-        company.cast("string").alias("company_id"),
-        year.cast("string").alias("year"),
-        _text(column).alias("column_name"),
-        message.alias("message"),
+def failure_sql(rule_id: str, severity: str, table: str, company: str, year: str, column: str | None,
+                message: str) -> str:
+    """SQL of one failure record (``column`` is a literal column name or None)."""
+    return (
+        f"named_struct('rule_id', {lit(rule_id)}, 'severity', {lit(severity)}, 'table_name', {lit(table)}, "
+        f"'company_id', CAST({company} AS STRING), 'year', CAST({year} AS STRING), "
+        f"'column_name', {_q(column)}, 'message', CAST({message} AS STRING))"
     )
 
 
 @dataclass(frozen=True)
 class Check:
-    """A row rule: a failing condition and the failure it produces."""
+    """A row rule: a failing condition and the failure it produces, both as SQL text."""
 
-    fails: Column
-    record: Column
+    fails: str
+    record: str
 
 
 def apply_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """All failures of a list of row rules, in one pass over ``df``."""
     if not checks:
-        return df.sparkSession.createDataFrame([], FAILURE_SCHEMA)
-    optional = F.array(*[F.when(c.fails, c.record) for c in checks])
-    return df.select(F.inline(F.array_compact(optional))).select(*FAILURE_COLUMNS)
+        return empty_failures(df.sparkSession)
+    optional = ", ".join(f"CASE WHEN coalesce({c.fails}, false) THEN {c.record} END" for c in checks)
+    return df.select(F.expr(f"inline(array_compact(array({optional})))")).select(*FAILURE_COLUMNS)
 
 
 def empty_failures(spark: SparkSession) -> DataFrame:
@@ -104,6 +98,10 @@ def _rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_null_safe(df, repeated, keys, "left_semi")
 
 
+def _emit(df: DataFrame, record_sql: str) -> DataFrame:
+    return df.select(F.expr(record_sql).alias("f")).select("f.*")
+
+
 def dq01_primary_key_uniqueness(df: DataFrame, spec: TableSpec) -> DataFrame:
     if "id" not in df.columns:
         return _literal_failures(
@@ -113,24 +111,18 @@ def dq01_primary_key_uniqueness(df: DataFrame, spec: TableSpec) -> DataFrame:
     keyed = df.withColumn("__id", normalised_id(spec))
     company, year = context(df, spec)
     if spec.name == "companies":
-        company = F.lit(None).cast("string")
+        company = "CAST(NULL AS STRING)"
     dup = _rows_with_repeated_key(keyed, ["__id"])
-    return dup.select(
-        failure("DQ-01", CRITICAL, spec.name, company, year, "id",
-                F.concat(F.lit("Duplicate primary key: "), _shown(F.col("__id")))).alias("f")
-    ).select("f.*")
+    msg = "concat('Duplicate primary key: ', coalesce(`__id`, 'None'))"
+    return _emit(dup, failure_sql("DQ-01", CRITICAL, spec.name, company, year, "id", msg))
 
 
 def dq02_company_year_uniqueness(df: DataFrame, spec: TableSpec) -> DataFrame:
     if "company_id" not in df.columns or "year" not in df.columns:
         return empty_failures(df.sparkSession)
     dup = _rows_with_repeated_key(df, ["company_id", "year"])
-    msg = F.concat(
-        F.lit("Duplicate company/year combination: "), _shown(F.col("company_id")), F.lit(" / "), _shown(F.col("year"))
-    )
-    return dup.select(
-        failure("DQ-02", CRITICAL, spec.name, F.col("company_id"), F.col("year"), None, msg).alias("f")
-    ).select("f.*")
+    msg = "concat('Duplicate company/year combination: ', coalesce(company_id, 'None'), ' / ', coalesce(year, 'None'))"
+    return _emit(dup, failure_sql("DQ-02", CRITICAL, spec.name, "company_id", "year", None, msg))
 
 
 def dq03_foreign_key_integrity(df: DataFrame, spec: TableSpec, parents: DataFrame) -> DataFrame:
@@ -139,10 +131,8 @@ def dq03_foreign_key_integrity(df: DataFrame, spec: TableSpec, parents: DataFram
         return empty_failures(df.sparkSession)
     company, year = context(df, spec)
     unknown = df.where(F.col("company_id").isNotNull()).join(parents, "company_id", "left_anti")
-    return unknown.select(
-        failure("DQ-03", CRITICAL, spec.name, company, year, "company_id",
-                F.concat(F.lit("Unknown company_id: "), F.col("company_id"))).alias("f")
-    ).select("f.*")
+    msg = "concat('Unknown company_id: ', company_id)"
+    return _emit(unknown, failure_sql("DQ-03", CRITICAL, spec.name, company, year, "company_id", msg))
 
 
 def dq13_year_coverage(df: DataFrame, spec: TableSpec, minimum_years: int = 5) -> DataFrame:
@@ -154,24 +144,18 @@ def dq13_year_coverage(df: DataFrame, spec: TableSpec, minimum_years: int = 5) -
         .agg(F.count_distinct("year").alias("n"))
         .where(F.col("n") < minimum_years)
     )
-    msg = F.concat(
-        F.lit("Only "), F.col("n").cast("string"),
-        F.lit(f" years of data available; minimum expected is {minimum_years}."),
-    )
-    return counts.select(
-        failure("DQ-13", WARNING, spec.name, F.col("company_id"), F.lit(None), None, msg).alias("f")
-    ).select("f.*")
+    msg = f"concat('Only ', CAST(n AS STRING), {lit(f' years of data available; minimum expected is {minimum_years}.')})"
+    return _emit(counts, failure_sql("DQ-13", WARNING, spec.name, "company_id", "CAST(NULL AS STRING)", None, msg))
 
 
 def dq14_duplicate_records(df: DataFrame, spec: TableSpec) -> DataFrame:
     compared = [c for c in df.columns if c not in ("source_file", "source_row") and not c.startswith(RAW_PREFIX)]
     company, year = context(df, spec)
     if spec.name == "companies":
-        company = F.lit(None).cast("string")
+        company = "CAST(NULL AS STRING)"
     dup = _rows_with_repeated_key(df, compared)
-    return dup.select(
-        failure("DQ-14", WARNING, spec.name, company, year, None, F.lit("Exact duplicate record detected.")).alias("f")
-    ).select("f.*")
+    msg = "'Exact duplicate record detected.'"
+    return _emit(dup, failure_sql("DQ-14", WARNING, spec.name, company, year, None, msg))
 
 
 def dq15_missing_columns(spark: SparkSession, df: DataFrame, spec: TableSpec, required: Sequence[str]) -> DataFrame:
@@ -187,66 +171,67 @@ def dq15_missing_columns(spark: SparkSession, df: DataFrame, spec: TableSpec, re
 def dq04_checks(df: DataFrame, spec: TableSpec, tolerance_pct: float = 1.0) -> list[Check]:
     if not {"total_assets", "total_liabilities"} <= set(df.columns):
         return []
-    a, l = F.col("total_assets"), F.col("total_liabilities")
-    pct = F.try_divide(F.abs(a - l), F.abs(a)) * 100
-    fails = a.isNotNull() & l.isNotNull() & (a != 0) & (pct >= tolerance_pct)
-    msg = F.concat(
-        F.lit("Balance-sheet difference is "), show_2dp(pct), F.lit("% (assets="), show_number(a),
-        F.lit(", liabilities="), show_number(l), F.lit(")."),
+    pct = "(try_divide(abs(total_assets - total_liabilities), abs(total_assets)) * 100)"
+    fails = f"total_assets IS NOT NULL AND total_liabilities IS NOT NULL AND total_assets != 0 AND {pct} >= {float(tolerance_pct)!r}"
+    msg = (
+        f"concat('Balance-sheet difference is ', {show_2dp_sql(pct)}, '% (assets=', {show_number_sql('total_assets')}, "
+        f"', liabilities=', {show_number_sql('total_liabilities')}, ').')"
     )
     company, year = context(df, spec)
-    return [Check(fails, failure("DQ-04", WARNING, spec.name, company, year, "total_assets", msg))]
+    return [Check(fails, failure_sql("DQ-04", WARNING, spec.name, company, year, "total_assets", msg))]
 
 
 def dq05_checks(df: DataFrame, spec: TableSpec, tolerance_pct: float = 1.0) -> list[Check]:
     if not {"sales", "operating_profit", "opm_percentage"} <= set(df.columns):
         return []
-    s, p, m = F.col("sales"), F.col("operating_profit"), F.col("opm_percentage")
-    calc = F.try_divide(p, s) * 100
-    fails = s.isNotNull() & p.isNotNull() & m.isNotNull() & (s != 0) & (F.abs(calc - m) > tolerance_pct)
-    msg = F.concat(F.lit("OPM mismatch: calculated="), show_2dp(calc), F.lit("%, source="), show_2dp(m), F.lit("%."))
+    calc = "(try_divide(operating_profit, sales) * 100)"
+    fails = (
+        "sales IS NOT NULL AND operating_profit IS NOT NULL AND opm_percentage IS NOT NULL AND sales != 0 "
+        f"AND abs({calc} - opm_percentage) > {float(tolerance_pct)!r}"
+    )
+    msg = f"concat('OPM mismatch: calculated=', {show_2dp_sql(calc)}, '%, source=', {show_2dp_sql('opm_percentage')}, '%.')"
     company, year = context(df, spec)
-    return [Check(fails, failure("DQ-05", WARNING, spec.name, company, year, "opm_percentage", msg))]
+    return [Check(fails, failure_sql("DQ-05", WARNING, spec.name, company, year, "opm_percentage", msg))]
 
 
 def dq06_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
     if "sales" not in df.columns:
         return []
-    s = F.col("sales")
     company, year = context(df, spec)
-    return [Check(s <= 0, failure("DQ-06", WARNING, spec.name, company, year, "sales",
-                                  F.concat(F.lit("Sales must be positive: "), show_number(s))))]
+    msg = f"concat('Sales must be positive: ', {show_number_sql('sales')})"
+    return [Check("sales <= 0", failure_sql("DQ-06", WARNING, spec.name, company, year, "sales", msg))]
 
 
 def dq07_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
     cols = ("operating_activity", "investing_activity", "financing_activity", "net_cash_flow")
     if not set(cols) <= set(df.columns):
         return []
-    o, i, f, n = (F.col(c) for c in cols)
-    total = (o + i) + f
-    fails = o.isNotNull() & i.isNotNull() & f.isNotNull() & n.isNotNull() & (F.abs(total - n) > 0.01)
-    msg = F.concat(F.lit("Net cash mismatch: calculated="), show_number(total), F.lit(", source="),
-                   show_number(n), F.lit("."))
+    total = "((operating_activity + investing_activity) + financing_activity)"
+    fails = " AND ".join(f"{c} IS NOT NULL" for c in cols) + f" AND abs({total} - net_cash_flow) > 0.01"
+    msg = (
+        f"concat('Net cash mismatch: calculated=', {show_number_sql(total)}, ', source=', "
+        f"{show_number_sql('net_cash_flow')}, '.')"
+    )
     company, year = context(df, spec)
-    return [Check(fails, failure("DQ-07", WARNING, spec.name, company, year, "net_cash_flow", msg))]
+    return [Check(fails, failure_sql("DQ-07", WARNING, spec.name, company, year, "net_cash_flow", msg))]
 
 
 def dq08_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
     if "tax_percentage" not in df.columns:
         return []
-    t = F.col("tax_percentage")
     company, year = context(df, spec)
-    return [Check((t < 0) | (t > 100), failure("DQ-08", WARNING, spec.name, company, year, "tax_percentage",
-                                                F.concat(F.lit("Tax percentage outside 0-100: "), show_number(t))))]
+    msg = f"concat('Tax percentage outside 0-100: ', {show_number_sql('tax_percentage')})"
+    return [Check("tax_percentage < 0 OR tax_percentage > 100",
+                  failure_sql("DQ-08", WARNING, spec.name, company, year, "tax_percentage", msg))]
 
 
 def dq09_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
     if "dividend_payout" not in df.columns:
         return []
-    d = F.col("dividend_payout")
     company, year = context(df, spec)
-    return [Check(d > 100, failure("DQ-09", WARNING, spec.name, company, year, "dividend_payout",
-                                   F.concat(F.lit("Dividend payout exceeds 100%: "), show_number(d))))]
+    msg = f"concat('Dividend payout exceeds 100%: ', {show_number_sql('dividend_payout')})"
+    return [Check("dividend_payout > 100",
+                  failure_sql("DQ-09", WARNING, spec.name, company, year, "dividend_payout", msg))]
 
 
 def dq10_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
@@ -254,43 +239,43 @@ def dq10_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
     for c in URL_COLUMNS:
         if c not in df.columns:
             continue
-        stripped = strip_ws(F.col(c))
-        fails = F.col(c).isNotNull() & (stripped != "") & ~stripped.rlike(_URL_SCHEME)
-        msg = F.concat(F.lit("Invalid URL: "), stripped)
-        checks.append(Check(fails, failure("DQ-10", WARNING, spec.name, F.col("id"), F.lit(None), c, msg)))
+        stripped = strip_ws_sql(ident(c))
+        fails = f"{ident(c)} IS NOT NULL AND {stripped} != '' AND NOT {stripped} RLIKE {lit(_URL_SCHEME)}"
+        msg = f"concat('Invalid URL: ', {stripped})"
+        checks.append(Check(fails, failure_sql("DQ-10", WARNING, spec.name, "id", "CAST(NULL AS STRING)", c, msg)))
     return checks
 
 
 def dq11_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
     if not {"net_profit", "eps"} <= set(df.columns):
         return []
-    n, e = F.col("net_profit"), F.col("eps")
-    detail = F.concat(F.lit("net_profit="), show_number(n), F.lit(", eps="), show_number(e), F.lit("."))
+    detail = f"concat('net_profit=', {show_number_sql('net_profit')}, ', eps=', {show_number_sql('eps')}, '.')"
     company, year = context(df, spec)
     return [
-        Check((n > 0) & (e < 0), failure("DQ-11", WARNING, spec.name, company, year, "eps",
-                                         F.concat(F.lit("Positive net profit with negative EPS: "), detail))),
-        Check((n < 0) & (e > 0), failure("DQ-11", WARNING, spec.name, company, year, "eps",
-                                         F.concat(F.lit("Negative net profit with positive EPS: "), detail))),
+        Check("net_profit > 0 AND eps < 0", failure_sql(
+            "DQ-11", WARNING, spec.name, company, year, "eps",
+            f"concat('Positive net profit with negative EPS: ', {detail})")),
+        Check("net_profit < 0 AND eps > 0", failure_sql(
+            "DQ-11", WARNING, spec.name, company, year, "eps",
+            f"concat('Negative net profit with positive EPS: ', {detail})")),
     ]
 
 
 def dq12_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
     if "bse_profile" not in df.columns:
         return []
-    raw = F.col("bse_profile")
-    fails = raw.isNotNull() & (strip_ws(raw) != "") & ~raw.rlike(_URL_SCHEME)
-    msg = F.concat(F.lit("Invalid BSE profile: "), raw)
-    return [Check(fails, failure("DQ-12", WARNING, spec.name, F.col("id"), F.lit(None), "bse_profile", msg))]
+    fails = f"bse_profile IS NOT NULL AND {strip_ws_sql('bse_profile')} != '' AND NOT bse_profile RLIKE {lit(_URL_SCHEME)}"
+    msg = "concat('Invalid BSE profile: ', bse_profile)"
+    return [Check(fails, failure_sql("DQ-12", WARNING, spec.name, "id", "CAST(NULL AS STRING)", "bse_profile", msg))]
 
 
 def dq15_checks(df: DataFrame, spec: TableSpec, required: Sequence[str]) -> list[Check]:
     company, year = context(df, spec)
     if spec.name == "companies":
-        company = F.lit(None).cast("string")
+        company = "CAST(NULL AS STRING)"
     return [
-        Check(F.col(c).isNull(), failure("DQ-15", CRITICAL, spec.name, company, year, c,
-                                         F.lit(f"Required value missing in {c}.")))
+        Check(f"{ident(c)} IS NULL", failure_sql("DQ-15", CRITICAL, spec.name, company, year, c,
+                                                 lit(f"Required value missing in {c}.")))
         for c in required
         if c in df.columns
     ]
@@ -300,13 +285,12 @@ def dq16_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
     company, year = context(df, spec)
     checks = []
     for c in spec.text_measures:
-        raw = f"{RAW_PREFIX}{c}"
-        if raw not in df.columns:
+        raw = ident(f"{RAW_PREFIX}{c}")
+        if f"{RAW_PREFIX}{c}" not in df.columns:
             continue
-        r = F.col(raw)
-        fails = r.isNotNull() & ~r.isin(*MISSING_TOKENS) & ~is_numeric_cell(r)
-        msg = F.concat(F.lit("Non-numeric value found in numeric column: "), r)
-        checks.append(Check(fails, failure("DQ-16", WARNING, spec.name, company, year, c, msg)))
+        fails = f"{raw} IS NOT NULL AND NOT {is_missing_token_sql(raw)} AND {num_sql(raw)} IS NULL"
+        msg = f"concat('Non-numeric value found in numeric column: ', {raw})"
+        checks.append(Check(fails, failure_sql("DQ-16", WARNING, spec.name, company, year, c, msg)))
     return checks
 
 
