@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import TTM
 from ..operators.latest import latest_rows
 from ..operators.ratios import align_statements, compute_ratios as ratios_from_statements
+from .duckdb_sql import latest as _latest, loaded_ctes as _ctes
 from .tables import SourceTables
 
 
@@ -300,3 +301,115 @@ def ratio_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def normalise_profitandloss(spark: SparkSession, root: str) -> DataFrame:
     """Typed, normalised profit-and-loss rows, one per raw row."""
     return _tables(spark, root).normalised("profitandloss")
+
+
+# --------------------------------------------------------------------------- DuckDB reference SQL
+# Independent restatements of what some queries return, run by the tests over
+# the raw tables registered as DuckDB views under their own names.
+
+
+COMPANY_COUNT_SQL = "SELECT count(*) AS total_companies FROM companies"
+
+LATEST_PNL_PERIOD_SQL = _ctes("profitandloss") + """
+SELECT c.id AS company_id, c.company_name,
+       (SELECT max(p.year) FROM l_profitandloss p WHERE p.company_id = c.id) AS latest_pnl_year
+FROM n_companies c
+"""
+
+THIN_PNL_COVERAGE_SQL = _ctes("profitandloss") + """
+SELECT company_id, company_name, pnl_years FROM (
+  SELECT c.id AS company_id, c.company_name, count(DISTINCT p.year) AS pnl_years
+  FROM n_companies c LEFT JOIN l_profitandloss p ON p.company_id = c.id
+  GROUP BY c.id, c.company_name) WHERE pnl_years < 5
+"""
+
+TOP_NET_PROFIT_SQL = _ctes("profitandloss") + f"""
+SELECT row_number() OVER (ORDER BY net_profit DESC NULLS LAST, company_id, company_name) AS position,
+       company_id, company_name, year, net_profit
+FROM (SELECT l.company_id, c.company_name, l.year, l.net_profit
+      FROM {_latest("profitandloss", True)} l JOIN n_companies c ON c.id = l.company_id)
+ORDER BY position LIMIT 10
+"""
+
+TOP_OPERATING_MARGIN_SQL = _ctes("profitandloss") + f"""
+SELECT row_number() OVER (ORDER BY opm_percentage DESC, company_id, company_name) AS position,
+       company_id, company_name, year, opm_percentage
+FROM (SELECT l.company_id, c.company_name, l.year, l.opm_percentage
+      FROM {_latest("profitandloss", True)} l JOIN n_companies c ON c.id = l.company_id
+      WHERE l.opm_percentage IS NOT NULL)
+ORDER BY position LIMIT 10
+"""
+
+LOSS_MAKERS_SQL = _ctes("profitandloss") + f"""
+SELECT l.company_id, c.company_name, l.year, l.net_profit
+FROM {_latest("profitandloss", True)} l JOIN n_companies c ON c.id = l.company_id
+WHERE l.net_profit < 0
+"""
+
+LATEST_RATIO_BOARD_SQL = _ctes("financial_ratios") + f"""
+SELECT l.company_id, c.company_name, l.year, l.net_profit_margin_pct, l.return_on_equity_pct,
+       l.debt_to_equity, l.asset_turnover
+FROM {_latest("financial_ratios", False)} l JOIN n_companies c ON c.id = l.company_id
+"""
+
+HIGH_LEVERAGE_PERIODS_SQL = _ctes("financial_ratios") + """
+SELECT l.company_id, c.company_name, l.year, l.debt_to_equity
+FROM l_financial_ratios l JOIN n_companies c ON c.id = l.company_id
+WHERE l.debt_to_equity > 2
+"""
+
+POSITIVE_FREE_CASH_FLOW_SQL = _ctes("financial_ratios") + f"""
+SELECT l.company_id, c.company_name, l.year, l.free_cash_flow_cr, l.cash_from_operations_cr
+FROM {_latest("financial_ratios", False)} l JOIN n_companies c ON c.id = l.company_id
+WHERE l.free_cash_flow_cr > 0
+"""
+
+MARKET_CAP_LEADERS_SQL = _ctes("market_cap") + f"""
+SELECT row_number() OVER (ORDER BY market_cap_crore DESC NULLS LAST, company_id, company_name) AS position,
+       company_id, company_name, year, market_cap_crore
+FROM (SELECT l.company_id, c.company_name, l.year, l.market_cap_crore
+      FROM {_latest("market_cap", True)} l JOIN n_companies c ON c.id = l.company_id)
+ORDER BY position LIMIT 10
+"""
+
+STATEMENT_ALIGNMENT_SQL = _ctes("profitandloss", "balancesheet") + """
+SELECT p.company_id, p.year, p.id AS pnl_id, b.id AS bs_id
+FROM l_profitandloss p JOIN l_balancesheet b ON p.company_id = b.company_id AND p.year = b.year
+"""
+
+UNMATCHED_STATEMENT_PERIODS_SQL = _ctes("profitandloss", "balancesheet") + """
+SELECT company_id, year, 'profitandloss' AS present_in FROM l_profitandloss p
+WHERE NOT EXISTS (SELECT 1 FROM l_balancesheet b WHERE b.company_id = p.company_id AND b.year = p.year)
+UNION ALL
+SELECT company_id, year, 'balancesheet' FROM l_balancesheet b
+WHERE NOT EXISTS (SELECT 1 FROM l_profitandloss p WHERE b.company_id = p.company_id AND b.year = p.year)
+"""
+
+COMPUTE_RATIOS_SQL = _ctes("profitandloss", "balancesheet") + """
+SELECT company_id, year, CAST(NULL AS DOUBLE) AS current_ratio,
+  borrowings / nullif(equity, 0) AS debt_to_equity,
+  net_profit / nullif(equity, 0) AS return_on_equity,
+  operating_profit / nullif(coalesce(equity + borrowings, equity, borrowings), 0) AS return_on_capital_employed,
+  net_profit / nullif(sales, 0) AS net_profit_margin,
+  operating_profit / nullif(sales, 0) AS operating_profit_margin,
+  profit_before_tax / nullif(interest, 0) AS interest_coverage_ratio,
+  sales / nullif(total_assets, 0) AS asset_turnover_ratio
+FROM (SELECT p.company_id, p.year, p.sales, p.operating_profit, p.profit_before_tax, p.interest, p.net_profit,
+             b.borrowings, b.total_assets,
+             coalesce(b.equity_capital + b.reserves, b.equity_capital, b.reserves) AS equity
+      FROM l_profitandloss p JOIN l_balancesheet b ON p.company_id = b.company_id AND p.year = b.year)
+"""
+
+SECTOR_COMPANY_COUNTS_SQL = _ctes("sectors") + """
+SELECT broad_sector, market_cap_category, count(*) AS companies FROM l_sectors GROUP BY ALL
+"""
+
+STATEMENT_COVERAGE_SQL = _ctes("profitandloss", "balancesheet", "cashflow", "financial_ratios", "stock_prices") + """
+SELECT c.id AS company_id,
+  (SELECT count(DISTINCT year) FROM l_profitandloss x WHERE x.company_id = c.id) AS pnl_periods,
+  (SELECT count(DISTINCT year) FROM l_balancesheet x WHERE x.company_id = c.id) AS bs_periods,
+  (SELECT count(DISTINCT year) FROM l_cashflow x WHERE x.company_id = c.id) AS cf_periods,
+  (SELECT count(DISTINCT year) FROM l_financial_ratios x WHERE x.company_id = c.id) AS ratio_periods,
+  (SELECT count(DISTINCT date) FROM l_stock_prices x WHERE x.company_id = c.id) AS price_days
+FROM n_companies c
+"""

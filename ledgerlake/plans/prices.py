@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import company_key, price_date
 from ..operators.reconcile import INVALID_FOREIGN_KEY
+from .duckdb_sql import loaded_ctes as _ctes, quote_date as _quote_date
 from .tables import SourceTables
 
 SERIES_COLUMNS = (
@@ -86,3 +87,26 @@ def normalise_dates(spark: SparkSession, root: str) -> DataFrame:
     return distinct.select(
         F.col("raw_date").cast("string").alias("raw_date"), price_date("raw_date", types.get("date")).alias("date")
     )
+
+
+# --------------------------------------------------------------------------- DuckDB reference SQL
+
+DAILY_PRICE_SERIES_SQL = _ctes("stock_prices") + """
+SELECT company_id, date, id, open_price, high_price, low_price, close_price, volume, adjusted_close FROM l_stock_prices
+"""
+
+PRICE_COVERAGE_SQL = _ctes("stock_prices") + """
+SELECT c.id AS company_id, c.company_name, count(*) AS price_records, min(p.date) AS first_price_date,
+       max(p.date) AS last_price_date
+FROM n_companies c JOIN l_stock_prices p ON p.company_id = c.id
+GROUP BY c.id, c.company_name
+"""
+
+COMPANIES_WITHOUT_PRICES_SQL = _ctes("stock_prices") + """
+SELECT c.id AS company_id, c.company_name FROM n_companies c
+WHERE NOT EXISTS (SELECT 1 FROM l_stock_prices p WHERE p.company_id = c.id)
+"""
+
+NORMALISE_DATES_SQL = f"""
+SELECT raw_date, {_quote_date("raw_date")} AS date FROM (SELECT DISTINCT CAST(date AS VARCHAR) AS raw_date FROM stock_prices)
+"""

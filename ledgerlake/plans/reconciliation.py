@@ -20,6 +20,7 @@ from ..operators.reconcile import (
 )
 from ..storage import new_run_folder, write_parquet
 from ..tables import ALL_TABLES, CHILD_TABLES, KEYED_TABLES, STATEMENTS, YEAR_TABLES
+from . import duckdb_sql as _d
 from .tables import SourceTables
 
 
@@ -246,3 +247,44 @@ def column_contract_check(spark: SparkSession, root: str) -> DataFrame:
         rows.append((s.name, missing, not missing))
     return spark.createDataFrame(rows, "table_name string, missing_columns array<string>, ok boolean")
 
+
+
+# --------------------------------------------------------------------------- DuckDB reference SQL
+
+NORMALISE_TICKERS_SQL = "SELECT raw_value, " + _d.ticker("raw_value") + " AS ticker, " + _d.company("raw_value") + (
+    " AS company_id FROM (SELECT DISTINCT raw_value FROM (SELECT CAST(id AS VARCHAR) AS raw_value FROM companies"
+    + "".join(f" UNION ALL SELECT CAST(company_id AS VARCHAR) FROM {s.name}" for s in CHILD_TABLES)
+    + "))"
+)
+
+NORMALISE_PERIODS_SQL = "SELECT raw_year, year FROM " + _d.with_period(
+    "(SELECT DISTINCT raw_year FROM (" + " UNION ALL ".join(
+        f"SELECT CAST(year AS VARCHAR) AS raw_year FROM {s.name}" for s in YEAR_TABLES) + "))",
+    column="raw_year", out="year",
+)
+
+NUMERIC_CELLS_SQL = (
+    "SELECT raw_cell, " + _d.number("raw_cell") + " AS value, (raw_cell IS NOT NULL AND "
+    + _d.number("raw_cell") + " IS NOT NULL) AS numeric FROM (SELECT DISTINCT raw_cell FROM ("
+    + " UNION ALL ".join(f"SELECT CAST({m} AS VARCHAR) AS raw_cell FROM {s.name}" for s in STATEMENTS for m in s.text_measures)
+    + "))"
+)
+
+ORPHAN_QUARANTINE_SQL = _d.loaded_ctes(*[s.name for s in CHILD_TABLES]) + " UNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, company_id, CAST(id AS VARCHAR) AS source_id, 'INVALID_FOREIGN_KEY' AS issue "
+    f"FROM n_{s.name} WHERE company_id NOT IN (SELECT company_id FROM parents)"
+    for s in CHILD_TABLES
+)
+
+INTEGRITY_SCAN_SQL = _d.loaded_ctes(*[s.name for s in CHILD_TABLES]) + " UNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, CAST(id AS VARCHAR) AS id, company_id, 'companies' AS parent_table "
+    f"FROM n_{s.name} WHERE company_id NOT IN (SELECT company_id FROM parents)"
+    for s in CHILD_TABLES
+)
+
+DEDUPE_KEEP_FIRST_SQL = _d.loaded_ctes(*[s.name for s in KEYED_TABLES]) + " UNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, CAST({s.business_key[0]} AS VARCHAR) AS key_1, "
+    + (f"CAST({s.business_key[1]} AS VARCHAR)" if len(s.business_key) > 1 else "CAST(NULL AS VARCHAR)")
+    + f" AS key_2, CAST(id AS VARCHAR) AS kept_id, source_file, source_row FROM l_{s.name}"
+    for s in KEYED_TABLES
+)
