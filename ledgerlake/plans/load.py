@@ -7,8 +7,8 @@ see :mod:`ledgerlake.storage`)::
     runs/<run id>/stage/<table>        normalised rows with an orphan flag
     runs/<run id>/groups/<table>       one row per business key (kept row, conflict flag)
     runs/<run id>/tables/<table>       typed rows as loaded (empty when rejected)
-    runs/<run id>/reports/orphans      quarantined rows
-    runs/<run id>/reports/conflicts    rows of conflicting business keys
+    runs/<run id>/reports/orphans/<table>     quarantined rows
+    runs/<run id>/reports/conflicts/<table>   rows of conflicting business keys
     runs/<run id>/audit, audit_csv     one audit row per table
     published/                         one row per published run (readers take the latest)
 
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,21 +107,54 @@ def _count_rows(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
 
 
-def full_reload(spark: SparkSession, root: str, warehouse: str | None = None, aliases=None) -> DataFrame:
+def _load_child(spark: SparkSession, t: SourceTables, spec: TableSpec, run: str, source_parents: DataFrame,
+                stored_parents: DataFrame) -> tuple:
+    """Stage, report, de-duplicate, gate and write one child table; returns its audit row."""
+    staged = write_parquet(flag_orphans(t.normalised(spec.name), source_parents), f"{run}/stage/{spec.name}")
+    rows = staged.where(~F.col("is_orphan")).drop("is_orphan")
+    orphan_report(staged.where("is_orphan"), spec).write.parquet(f"{run}/reports/orphans/{spec.name}")
+    stats = [staged.agg(F.count(F.lit(1)).alias("source"), F.count_if("is_orphan").alias("orphans"))]
+    if spec.business_key:
+        groups = write_parquet(key_groups(rows, spec.business_key), f"{run}/groups/{spec.name}")
+        kept = groups.select("kept.*")
+        conflict_report(conflict_rows(rows, spec.business_key, groups), spec).write.parquet(
+            f"{run}/reports/conflicts/{spec.name}"
+        )
+        stats.append(groups.agg(F.sum(F.when(F.col("conflicting"), F.col("group_rows"))).alias("conflicts")))
+    else:
+        kept = rows
+    gate = gate_counts(kept, spec, stored_parents)
+    counts = stats[0]
+    for extra in stats[1:]:
+        counts = counts.unionByName(extra, allowMissingColumns=True)
+    summary = counts.agg(*[F.max(c).alias(c) for c in counts.columns]).first()
+    verdict = gate.first()
+    source, orphans_n = summary["source"], summary["orphans"]
+    n_conflicts = int((summary["conflicts"] if "conflicts" in summary else 0) or 0)
+    if verdict["passed"]:
+        written = write_parquet(typed(kept, spec), f"{run}/tables/{spec.name}")
+        loaded = _count_rows(written)
+        return (spec.name, source, loaded, orphans_n, n_conflicts, status_of(orphans_n, n_conflicts))
+    empty_table(spark, spec).write.parquet(f"{run}/tables/{spec.name}")
+    return (spec.name, source, 0, source, 0, REJECTED + verdict["failed_check"])
+
+
+def full_reload(spark: SparkSession, root: str, warehouse: str | None = None, aliases=None,
+                parallel_tables: int = 4) -> DataFrame:
     """Reload all twelve tables from scratch and return the audit (one row per table).
 
     Per table: normalise, flag orphans against the source companies, keep the
     first row per business key, report conflicts, run the constraint gate
     against the companies as stored, and write the typed table (empty when
-    rejected).  The run is published after every table is processed.
+    rejected).  Companies load first; the eleven child tables are independent
+    and load as concurrent Spark jobs (``parallel_tables`` at a time).  The run
+    is published after every table is processed.
     """
     warehouse = warehouse or default_warehouse(spark)
     run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     run = f"{warehouse}/runs/{run_id}"
     t = SourceTables(spark, root, aliases)
 
-    audit: list[tuple] = []
-
     # companies: normalised only, no quarantine or de-duplication
     companies = write_parquet(t.normalised("companies"), f"{run}/stage/companies")
     source_parents = parent_ids(companies)
@@ -129,38 +163,15 @@ def full_reload(spark: SparkSession, root: str, warehouse: str | None = None, al
     if verdict["passed"]:
         typed(companies, COMPANIES).write.parquet(f"{run}/tables/companies")
         stored_parents = source_parents
-        audit.append(("companies", source_rows, source_rows, 0, 0, LOADED))
+        audit = [("companies", source_rows, source_rows, 0, 0, LOADED)]
     else:
         empty_table(spark, COMPANIES).write.parquet(f"{run}/tables/companies")
         stored_parents = source_parents.limit(0)
-        audit.append(("companies", source_rows, 0, source_rows, 0, REJECTED + verdict["failed_check"]))
+        audit = [("companies", source_rows, 0, source_rows, 0, REJECTED + verdict["failed_check"])]
 
-    for spec in ALL_TABLES:
-        if spec.name == "companies":
-            continue
-        staged = write_parquet(flag_orphans(t.normalised(spec.name), source_parents), f"{run}/stage/{spec.name}")
-        counts = staged.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_orphan").alias("orphans")).first()
-        rows = staged.where(~F.col("is_orphan")).drop("is_orphan")
-        orphan_report(staged.where("is_orphan"), spec).write.mode("append").parquet(f"{run}/reports/orphans")
-        n_conflicts = 0
-        if spec.business_key:
-            groups = write_parquet(key_groups(rows, spec.business_key), f"{run}/groups/{spec.name}")
-            kept = groups.select("kept.*")
-            report = conflict_report(conflict_rows(rows, spec.business_key, groups), spec)
-            report.write.mode("append").parquet(f"{run}/reports/conflicts")
-            n_conflicts = _count_rows(spark.read.parquet(f"{run}/reports/conflicts").where(
-                F.col("table_name") == spec.name))
-        else:
-            kept = rows
-        verdict = gate_counts(kept, spec, stored_parents).first()
-        if verdict["passed"]:
-            written = write_parquet(typed(kept, spec), f"{run}/tables/{spec.name}")
-            loaded = _count_rows(written)
-            audit.append((spec.name, counts["rows"], loaded, counts["orphans"], n_conflicts,
-                          status_of(counts["orphans"], n_conflicts)))
-        else:
-            empty_table(spark, spec).write.parquet(f"{run}/tables/{spec.name}")
-            audit.append((spec.name, counts["rows"], 0, counts["rows"], 0, REJECTED + verdict["failed_check"]))
+    children = [s for s in ALL_TABLES if s.name != "companies"]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        audit += list(pool.map(lambda s: _load_child(spark, t, s, run, source_parents, stored_parents), children))
 
     audit_df = write_parquet(spark.createDataFrame(audit, AUDIT_SCHEMA), f"{run}/audit")
     write_csv_report(audit_df.coalesce(1), f"{run}/audit_csv")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import company_key, price_date
 from ..operators.reconcile import INVALID_FOREIGN_KEY
+from ..storage import new_run_folder, write_parquet
 from .duckdb_sql import loaded_ctes as _ctes, quote_date as _quote_date
 from .tables import SourceTables
 
@@ -61,8 +62,8 @@ def companies_without_prices(spark: SparkSession, root: str) -> DataFrame:
     return names.join(daily_series(t).select("company_id"), "company_id", "left_anti")
 
 
-def unloadable_price_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw price rows that cannot enter the daily series: orphans, then unparseable dates."""
+def unloadable_price_rows(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """Raw price rows that cannot enter the daily series (orphans, then unparseable dates); written as a report."""
     t = SourceTables(spark, root)
     raw = t.raw("stock_prices")
     types = {f.name: f.dataType for f in raw.schema.fields}
@@ -76,7 +77,9 @@ def unloadable_price_rows(spark: SparkSession, root: str) -> DataFrame:
     parents = t.parents().withColumn("__listed", F.lit(True))
     flagged = marked.join(parents, "company_id", "left")
     reason = F.when(F.col("__listed").isNull(), F.lit(INVALID_FOREIGN_KEY)).when(F.col("bad_date"), F.lit(INVALID_DATE))
-    return flagged.select("id", "raw_company_id", "raw_date", reason.alias("reason")).where(F.col("reason").isNotNull())
+    rows = flagged.select("id", "raw_company_id", "raw_date", reason.alias("reason")).where(F.col("reason").isNotNull())
+    report_path = report_path or f"{new_run_folder(spark, 'unloadable_price_rows')}/report"
+    return write_parquet(rows, report_path)
 
 
 def normalise_dates(spark: SparkSession, root: str) -> DataFrame:
