@@ -20,11 +20,13 @@ import datetime as _dt
 import io
 import posixpath
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +131,12 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def workbook_cells(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Long-form cells of every ``.xlsx`` file under ``paths`` (folders or globs, non-recursive)."""
+    """Long-form cells of every ``.xlsx`` file under ``paths`` (folders or globs, non-recursive).
+
+    The decoder is shipped to the Python workers by value, so executors need
+    only the standard library, pandas and pyarrow, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
     return files.select("path", "content").mapInPandas(_decode_batches, CELLS_SCHEMA)
 
