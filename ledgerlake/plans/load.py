@@ -239,18 +239,24 @@ def stored_statements(t: SourceTables) -> tuple[DataFrame, DataFrame]:
 
 
 def replace_computed_ratios(ratios: DataFrame, path: str) -> DataFrame:
-    """Replace the computed-ratio table at ``path``; an empty result keeps the old rows.
+    """Replace the computed-ratio table at ``path``; an empty result keeps the current rows.
 
-    The new rows are landed in a fresh version folder first and the table is
-    then rewritten from that copy, so the overwrite never reads its own target.
+    Each refresh lands its rows in a new version folder, and a non-empty
+    version becomes current by appending one pointer row; nothing is
+    overwritten or deleted, so an interrupted refresh leaves the current
+    version intact.  Returns the current rows.
     """
     spark = ratios.sparkSession
-    version = f"{path}_versions/{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    landed = write_parquet(ratios, version)
-    if landed.isEmpty():
-        return spark.read.parquet(path) if exists(spark, path) else landed
-    landed.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    version_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    landed = write_parquet(ratios, f"{path}/versions/{version_id}")
+    if not landed.isEmpty():
+        publish(spark, path, version_id, f"{path}/versions/{version_id}")
+    return read_computed_ratios(spark, path) if published_run(spark, path) else landed
+
+
+def read_computed_ratios(spark: SparkSession, path: str) -> DataFrame:
+    """Current rows of the computed-ratio table at ``path``."""
+    return spark.read.parquet(published_run(spark, path))
 
 
 def ratio_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
