@@ -163,3 +163,21 @@ def latest(table: str, exclude_ttm: bool) -> str:
     return (
         f"(SELECT * FROM l_{table} {where} QUALIFY rank() OVER (PARTITION BY company_id ORDER BY year DESC) = 1)"
     )
+
+
+def shown(x: str) -> str:
+    """Message text of a double: whole numbers without decimals, null as None."""
+    return (
+        f"(CASE WHEN {x} IS NULL THEN 'None' WHEN {x} = round({x}) AND abs({x}) < 1e18 "
+        f"THEN CAST(CAST({x} AS HUGEINT) AS VARCHAR) ELSE CAST({x} AS VARCHAR) END)"
+    )
+
+
+def two_dp(x: str) -> str:
+    return f"(CASE WHEN {x} IS NULL THEN 'None' ELSE printf('%.2f', {x}) END)"
+
+
+def raw_with_context(name: str) -> str:
+    """Raw rows of ``name`` with normalised company and period beside the raw cells."""
+    body = f"SELECT *, {company('company_id')} AS n_company_id FROM {name}"
+    return with_period(f"({body})", column="year", out="n_year")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import quality as Q
 from ..storage import new_run_folder, write_csv_report, write_parquet
 from ..tables import ALL_TABLES, CHILD_TABLES, SPECS, STATEMENTS
+from . import duckdb_sql
 from .tables import SourceTables
 
 
@@ -176,3 +177,121 @@ def validation_report(spark: SparkSession, root: str, report_path: str | None =
     run = new_run_folder(spark, "validation_report")
     report_path = report_path or f"{run}/validation_failures.csv"
     return save_validation_report(validate_all(spark, root), report_path, f"{run}/failures")
+
+
+# --------------------------------------------------------------------------- DuckDB reference SQL
+# The whole suite restated in DuckDB over the raw tables; single rules, the
+# summary and the scorecard follow from it.
+
+
+def _suite_sql() -> str:
+    d = duckdb_sql
+    parts = []
+    none = "CAST(NULL AS VARCHAR)"
+
+    def row(rule, severity, table, company, year, column, message, source, where):
+        col = none if column is None else f"'{column}'"
+        return (f"SELECT '{rule}' AS rule_id, '{severity}' AS severity, '{table}' AS table_name, "
+                f"{company} AS company_id, {year} AS year, {col} AS column_name, {message} AS message "
+                f"FROM {source} WHERE {where}")
+
+    for spec in ALL_TABLES:
+        t = spec.name
+        n = f"n_{t}"
+        company = "company_id" if spec.has_company else none
+        year = "year" if spec.has_year else none
+        nid = "coalesce(CAST(id AS VARCHAR), 'MISSING')"
+        parts.append(row("DQ-01", "CRITICAL", t, company if t != "companies" else none, year, "id",
+                         f"'Duplicate primary key: ' || {nid}", n,
+                         f"{nid} IN (SELECT {nid} FROM {n} GROUP BY 1 HAVING count(*) > 1)"))
+        if t in Q.COMPANY_YEAR_TABLES:
+            parts.append(row("DQ-02", "CRITICAL", t, "company_id", "year", None,
+                             "'Duplicate company/year combination: ' || company_id || ' / ' || year", n,
+                             f"(company_id, year) IN (SELECT (company_id, year) FROM {n} GROUP BY 1 HAVING count(*) > 1)"))
+        if spec.has_company:
+            parts.append(row("DQ-03", "CRITICAL", t, "company_id", year, "company_id",
+                             "'Unknown company_id: ' || company_id", n,
+                             "company_id NOT IN (SELECT company_id FROM parents)"))
+        compared = [c for c in spec.column_names] + (["received_at"] if t == "stock_prices" else [])
+        parts.append(row("DQ-14", "WARNING", t, company if t != "companies" else none, year, None,
+                         "'Exact duplicate record detected.'",
+                         f"(SELECT *, count(*) OVER (PARTITION BY {', '.join(compared)}) AS dup_n FROM {n})", "dup_n > 1"))
+    bs, pnl, cf = "n_balancesheet", "n_profitandloss", "n_cashflow"
+    pct = "abs(total_assets - total_liabilities) / abs(total_assets) * 100"
+    parts.append(row("DQ-04", "WARNING", "balancesheet", "company_id", "year", "total_assets",
+                     f"'Balance-sheet difference is ' || {d.two_dp(pct)} || '% (assets=' || {d.shown('total_assets')} "
+                     f"|| ', liabilities=' || {d.shown('total_liabilities')} || ').'", bs,
+                     f"total_assets IS NOT NULL AND total_liabilities IS NOT NULL AND total_assets <> 0 AND {pct} >= 1.0"))
+    calc = "operating_profit / sales * 100"
+    parts.append(row("DQ-05", "WARNING", "profitandloss", "company_id", "year", "opm_percentage",
+                     f"'OPM mismatch: calculated=' || {d.two_dp(calc)} || '%, source=' || {d.two_dp('opm_percentage')} || '%.'",
+                     pnl, f"sales IS NOT NULL AND operating_profit IS NOT NULL AND opm_percentage IS NOT NULL AND sales <> 0 "
+                          f"AND abs({calc} - opm_percentage) > 1.0"))
+    parts.append(row("DQ-06", "WARNING", "profitandloss", "company_id", "year", "sales",
+                     f"'Sales must be positive: ' || {d.shown('sales')}", pnl, "sales <= 0"))
+    total = "((operating_activity + investing_activity) + financing_activity)"
+    parts.append(row("DQ-07", "WARNING", "cashflow", "company_id", "year", "net_cash_flow",
+                     f"'Net cash mismatch: calculated=' || {d.shown(total)} || ', source=' || {d.shown('net_cash_flow')} || '.'",
+                     cf, f"{total} IS NOT NULL AND net_cash_flow IS NOT NULL AND abs({total} - net_cash_flow) > 0.01"))
+    parts.append(row("DQ-08", "WARNING", "profitandloss", "company_id", "year", "tax_percentage",
+                     f"'Tax percentage outside 0-100: ' || {d.shown('tax_percentage')}", pnl,
+                     "tax_percentage < 0 OR tax_percentage > 100"))
+    parts.append(row("DQ-09", "WARNING", "profitandloss", "company_id", "year", "dividend_payout",
+                     f"'Dividend payout exceeds 100%: ' || {d.shown('dividend_payout')}", pnl, "dividend_payout > 100"))
+    for c in ("website", "nse_profile", "bse_profile", "chart_link"):
+        s = d.strip(c)
+        parts.append(row("DQ-10", "WARNING", "companies", "id", none, c, f"'Invalid URL: ' || {s}", "n_companies",
+                         f"{c} IS NOT NULL AND {s} <> '' AND NOT (starts_with({s}, 'http://') OR starts_with({s}, 'https://'))"))
+    detail = f"'net_profit=' || {d.shown('net_profit')} || ', eps=' || {d.shown('eps')} || '.'"
+    parts.append(row("DQ-11", "WARNING", "profitandloss", "company_id", "year", "eps",
+                     f"'Positive net profit with negative EPS: ' || {detail}", pnl, "net_profit > 0 AND eps < 0"))
+    parts.append(row("DQ-11", "WARNING", "profitandloss", "company_id", "year", "eps",
+                     f"'Negative net profit with positive EPS: ' || {detail}", pnl, "net_profit < 0 AND eps > 0"))
+    parts.append(row("DQ-12", "WARNING", "companies", "id", none, "bse_profile", "'Invalid BSE profile: ' || bse_profile",
+                     "n_companies", f"bse_profile IS NOT NULL AND {d.strip('bse_profile')} <> '' AND NOT "
+                                    "(starts_with(bse_profile, 'http://') OR starts_with(bse_profile, 'https://'))"))
+    parts.append(row("DQ-13", "WARNING", "profitandloss", "company_id", none, None,
+                     "'Only ' || n || ' years of data available; minimum expected is 5.'",
+                     f"(SELECT company_id, count(DISTINCT year) AS n FROM {pnl} GROUP BY company_id)", "n < 5"))
+    for t, cols in Q.REQUIRED_FIELDS.items():
+        company = none if t == "companies" else "company_id"
+        year = none if t == "companies" else "year"
+        for c in cols:
+            parts.append(row("DQ-15", "CRITICAL", t, company, year, c, f"'Required value missing in {c}.'", f"n_{t}",
+                             f"{c} IS NULL"))
+    for spec in (SPECS["profitandloss"], SPECS["balancesheet"], SPECS["cashflow"]):
+        for m in spec.text_measures:
+            raw = f"CAST({m} AS VARCHAR)"
+            parts.append(row("DQ-16", "WARNING", spec.name, "n_company_id", "n_year", m,
+                             f"'Non-numeric value found in numeric column: ' || {raw}", d.raw_with_context(spec.name),
+                             f"{raw} IS NOT NULL AND {d.missing(raw)} IS NOT NULL AND {d.number(raw)} IS NULL"))
+    return d.loaded_ctes(*[s.name for s in ALL_TABLES]) + "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_ALL_SQL = _suite_sql()
+VALIDATION_REPORT_SQL = VALIDATE_ALL_SQL
+FAILURE_SUMMARY_SQL = (
+    "SELECT rule_id, severity, table_name, count(*) AS failures, count(DISTINCT company_id) AS companies "
+    f"FROM ({VALIDATE_ALL_SQL}) GROUP BY ALL"
+)
+COMPANY_QUALITY_SCORECARD_SQL = (
+    "SELECT company_id, count(*) FILTER (WHERE severity = 'CRITICAL') AS critical, "
+    "count(*) FILTER (WHERE severity = 'WARNING') AS warning, count(DISTINCT rule_id) AS rules "
+    f"FROM ({VALIDATE_ALL_SQL}) WHERE company_id IS NOT NULL GROUP BY company_id"
+)
+DQ01_PRIMARY_KEY_UNIQUENESS_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-01'"
+DQ02_COMPANY_YEAR_UNIQUENESS_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-02'"
+DQ03_FOREIGN_KEY_INTEGRITY_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-03'"
+DQ04_BALANCE_SHEET_BALANCE_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-04'"
+DQ05_OPM_CROSS_CHECK_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-05'"
+DQ06_POSITIVE_SALES_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-06'"
+DQ07_NET_CASH_CONSISTENCY_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-07'"
+DQ08_TAX_RATE_VALIDITY_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-08'"
+DQ09_DIVIDEND_PAYOUT_CAP_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-09'"
+DQ10_URL_VALIDITY_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-10'"
+DQ11_EPS_SIGN_CONSISTENCY_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-11'"
+DQ12_BSE_PROFILE_PREFIX_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-12'"
+DQ13_YEAR_COVERAGE_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-13'"
+DQ14_DUPLICATE_RECORDS_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-14'"
+DQ15_REQUIRED_FIELDS_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-15'"
+DQ16_NUMERIC_VALIDITY_SQL = f"SELECT * FROM ({VALIDATE_ALL_SQL}) WHERE rule_id = 'DQ-16'"
