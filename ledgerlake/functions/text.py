@@ -20,6 +20,11 @@ MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "None", "nan", "NaN", "n/a",
 _WS = r"[\s\x1c-\x1f]"
 _MISSING_LIST = ", ".join(lit(t) for t in MISSING_TOKENS)
 
+# Every character Python's str.isspace() accepts: Unicode whitespace plus the
+# ASCII separators \x1c-\x1f (none lies above U+3000).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+_WHITESPACE_LITERAL = "'" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "'"
+
 
 def is_missing_token_sql(x: str) -> str:
     return f"({x} IN ({_MISSING_LIST}))"
@@ -31,8 +36,8 @@ def missing_to_null_sql(x: str) -> str:
 
 
 def strip_ws_sql(x: str) -> str:
-    """Remove Unicode whitespace from both ends (unlike ``trim``, which only removes spaces)."""
-    return f"regexp_replace({x}, {lit(rf'(?U)^{_WS}+|{_WS}+$')}, '')"
+    """Remove Unicode whitespace from both ends (plain ``trim`` only removes spaces)."""
+    return f"trim(BOTH {_WHITESPACE_LITERAL} FROM {x})"
 
 
 def collapse_ws_sql(x: str) -> str:

@@ -24,6 +24,7 @@ from ..functions import ident, is_missing_token_sql, lit, num_sql, show_2dp_sql,
 from ..tables import SPECS, TableSpec
 from .normalise import RAW_PREFIX, normalised_id
 from .reconcile import join_null_safe
+from .union import union_all
 
 FAILURE_COLUMNS = ("rule_id", "severity", "table_name", "company_id", "year", "column_name", "message")
 FAILURE_SCHEMA = StructType([StructField(c, StringType(), True) for c in FAILURE_COLUMNS])
@@ -336,10 +337,7 @@ def table_failures(df: DataFrame, spec: TableSpec, parents: DataFrame, minimum_y
     parts.append(dq14_duplicate_records(df, spec))
     if spec.name in REQUIRED_FIELDS:
         parts.append(dq15_missing_columns(spark, df, spec, REQUIRED_FIELDS[spec.name]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def validate_all(frames: Mapping[str, DataFrame], parents: DataFrame, minimum_years: int = 5,
@@ -352,7 +350,4 @@ def validate_all(frames: Mapping[str, DataFrame], parents: DataFrame, minimum_ye
     ]
     if not parts:
         raise ValueError("no tables to validate")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)

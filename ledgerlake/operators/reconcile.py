@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..functions import MISSING
 from ..tables import SOURCE_COLUMNS, TableSpec
 from .normalise import normalised_id
+from .union import union_all
 
 INVALID_FOREIGN_KEY = "INVALID_FOREIGN_KEY"
 CONFLICTING_DUPLICATE = "CONFLICTING_DUPLICATE"
@@ -173,9 +174,7 @@ def gate_counts(rows: DataFrame, spec: TableSpec, loaded_parents: DataFrame | No
         parts.append(rows.join(loaded_parents, "company_id", "left_anti")
                      .select(F.lit("fk").alias("check"), F.lit(1).cast("bigint").alias("v")))
     parts.append(spark.range(1).select(F.lit("none").alias("check"), F.lit(0).cast("bigint").alias("v")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    union = union_all(parts)
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("check") == name, F.col("v"))), F.lit(0)).cast("bigint")

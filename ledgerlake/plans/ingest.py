@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.union import union_all
 from ..sources.workbook import columns_by_stem, raw_tables, sheet_rows, workbook_cells
 from ..storage import new_run_folder, write_parquet
 from ..tables import ALL_TABLES, SPECS
@@ -56,10 +57,7 @@ def summary(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     ]
     if not parts:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def ingest_workbook_folders(spark: SparkSession, folders: Sequence[str], header_row: int = 0,

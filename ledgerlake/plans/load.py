@@ -27,6 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.union import union_all
 from ..operators.normalise import normalise_table
 from ..operators.ratios import compute_ratios as ratios_from_statements
 from ..operators.reconcile import (
@@ -73,10 +74,7 @@ def status_of(rejected: int, conflicts: int) -> str:
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 # --------------------------------------------------------------------------- constraint gate

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.union import union_all
 from ..operators import quality as Q
 from ..storage import new_run_folder, write_csv_report, write_parquet
 from ..tables import ALL_TABLES, CHILD_TABLES, SPECS, STATEMENTS
@@ -22,10 +23,7 @@ from .tables import SourceTables
 def _union(parts: Sequence[DataFrame], spark: SparkSession) -> DataFrame:
     if not parts:
         return Q.empty_failures(spark)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def _per_table(spark: SparkSession, root: str, names: Sequence[str], rule: Callable) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.union import union_all
 from ..functions import MISSING, MISSING_TOKENS, PARSE_ERROR, company_key, is_numeric_cell, normalise_header, num, ticker
 from ..functions.periods import with_fiscal_period
 from ..operators.normalise import normalised_id
@@ -25,10 +26,7 @@ from .tables import SourceTables
 
 
 def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 # --------------------------------------------------------------------------- value mappings

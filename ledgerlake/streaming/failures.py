@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.union import union_all
 from ..operators.normalise import normalise_table
 from ..operators.quality import table_failures
 from ..operators.reconcile import parent_ids
@@ -48,10 +49,7 @@ def statement_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
             F.col("source_row"),
             F.to_json(F.struct(*[F.col(c) for c in schema.fieldNames()])).alias("row"),
         ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def failure_count_writer(companies: DataFrame, folder: str, schemas: dict):
@@ -80,10 +78,7 @@ def failure_count_writer(companies: DataFrame, folder: str, schemas: dict):
                 failures.append(table_failures(frame, SPECS[spec.name], parents))
         if not failures:
             return
-        union = failures[0]
-        for f in failures[1:]:
-            union = union.unionByName(f)
-        summarise_failures(union).write.mode("append").parquet(counts_target)
+        summarise_failures(union_all(failures)).write.mode("append").parquet(counts_target)
 
     return write
 
