@@ -413,3 +413,44 @@ SELECT c.id AS company_id,
   (SELECT count(DISTINCT date) FROM l_stock_prices x WHERE x.company_id = c.id) AS price_days
 FROM n_companies c
 """
+
+LATEST_PERIOD_ROWS_SQL = _ctes("profitandloss", "financial_ratios") + f"""
+SELECT 'profitandloss' AS table_name, company_id, year, CAST(id AS VARCHAR) AS id FROM {_latest("profitandloss", True)}
+UNION ALL
+SELECT 'financial_ratios', company_id, year, CAST(id AS VARCHAR) FROM {_latest("financial_ratios", False)}
+"""
+
+PEER_GROUP_ROE_RANK_SQL = _ctes("peer_groups", "financial_ratios") + f"""
+, roe AS (SELECT company_id, return_on_equity_pct FROM {_latest("financial_ratios", False)}
+          WHERE return_on_equity_pct IS NOT NULL)
+SELECT p.peer_group_name, p.company_id, p.is_benchmark, r.return_on_equity_pct,
+       CAST(rank() OVER (PARTITION BY p.peer_group_name ORDER BY r.return_on_equity_pct DESC) AS INTEGER) AS roe_rank,
+       count(*) OVER (PARTITION BY p.peer_group_name) AS group_size
+FROM l_peer_groups p JOIN roe r ON r.company_id = p.company_id
+"""
+
+RATIO_RECONCILIATION_SQL = _ctes("profitandloss", "balancesheet", "financial_ratios") + """
+, computed AS (
+  SELECT p.company_id, p.year, p.net_profit / nullif(coalesce(b.equity_capital + b.reserves, b.equity_capital, b.reserves), 0) AS roe,
+         p.net_profit / nullif(p.sales, 0) AS npm,
+         b.borrowings / nullif(coalesce(b.equity_capital + b.reserves, b.equity_capital, b.reserves), 0) AS de
+  FROM l_profitandloss p JOIN l_balancesheet b ON p.company_id = b.company_id AND p.year = b.year)
+SELECT c.company_id, c.year, c.npm * 100 AS computed_net_profit_margin_pct,
+       f.net_profit_margin_pct AS supplied_net_profit_margin_pct, c.roe * 100 AS computed_return_on_equity_pct,
+       f.return_on_equity_pct AS supplied_return_on_equity_pct, c.de AS computed_debt_to_equity,
+       f.debt_to_equity AS supplied_debt_to_equity
+FROM computed c JOIN l_financial_ratios f ON f.company_id = c.company_id AND f.year = c.year
+"""
+
+LATEST_STATEMENT_SNAPSHOT_SQL = _ctes("profitandloss", "balancesheet", "cashflow") + f"""
+SELECT p.company_id, p.year, p.sales, p.net_profit, b.total_assets, b.borrowings, c.net_cash_flow
+FROM {_latest("profitandloss", True)} p
+LEFT JOIN l_balancesheet b ON b.company_id = p.company_id AND b.year = p.year
+LEFT JOIN l_cashflow c ON c.company_id = p.company_id AND c.year = p.year
+"""
+
+NORMALISE_PROFITANDLOSS_SQL = _ctes("profitandloss") + """
+SELECT id, company_id, year, sales, expenses, operating_profit, opm_percentage, other_income, interest, depreciation,
+       profit_before_tax, tax_percentage, net_profit, eps, dividend_payout, source_file, source_row
+FROM n_profitandloss
+"""

@@ -45,6 +45,7 @@ from ..operators.reconcile import (
 )
 from ..storage import base_folder, exists, write_csv_report, write_parquet
 from ..tables import ALL_TABLES, COMPANIES, SPECS, STOCK_PRICES, TableSpec
+from . import duckdb_sql
 from .tables import SourceTables
 
 AUDIT_SCHEMA = (
@@ -325,3 +326,43 @@ def price_history_append(
                          STOCK_PRICES.business_key)
     typed(history, STOCK_PRICES).write.parquet(stored_path)
     return append_price_drop(spark, after, companies, stored_path)
+
+
+# --------------------------------------------------------------------------- DuckDB reference SQL
+
+
+def _gate_sql() -> str:
+    parts = []
+    for spec in ALL_TABLES:
+        rows = "n_companies" if spec.name == "companies" else f"l_{spec.name}"
+        pk = (f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {rows} WHERE id IS NOT NULL GROUP BY id) "
+              f"WHERE n > 1) + (SELECT count(*) FROM {rows} WHERE id IS NULL)")
+        nn = " + ".join(f"(SELECT count(*) FROM {rows} WHERE {c} IS NULL)" for c in spec.required) or "0"
+        if spec.business_key:
+            keys = ", ".join(spec.business_key)
+            uq = f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {rows} GROUP BY {keys}) WHERE n > 1)"
+        else:
+            uq = "0"
+        fk = "0" if not spec.has_company else (
+            f"(SELECT count(*) FROM {rows} WHERE company_id NOT IN (SELECT company_id FROM stored))"
+        )
+        parts.append(
+            f"SELECT '{spec.name}' AS table_name, CAST({pk} AS BIGINT) AS pk_violations, "
+            f"CAST({nn} AS BIGINT) AS not_null_violations, CAST({uq} AS BIGINT) AS unique_violations, "
+            f"CAST({fk} AS BIGINT) AS fk_violations"
+        )
+    stored = (
+        ", companies_ok AS (SELECT (SELECT count(*) FROM (SELECT id FROM n_companies GROUP BY id HAVING count(*) > 1)) = 0 "
+        "AND (SELECT count(*) FROM n_companies WHERE company_name IS NULL) = 0 AS ok), "
+        "stored AS (SELECT company_id FROM parents WHERE (SELECT ok FROM companies_ok))\n"
+    )
+    body = " UNION ALL ".join(parts)
+    return duckdb_sql.loaded_ctes(*[s.name for s in ALL_TABLES]) + stored + (
+        "SELECT *, pk_violations + not_null_violations + unique_violations + fk_violations = 0 AS passed, "
+        "CASE WHEN pk_violations > 0 THEN 'PRIMARY KEY' WHEN not_null_violations > 0 THEN 'NOT NULL' "
+        "WHEN unique_violations > 0 THEN 'UNIQUE' WHEN fk_violations > 0 THEN 'FOREIGN KEY' END AS failed_check "
+        f"FROM ({body})"
+    )
+
+
+CONSTRAINT_GATE_SQL = _gate_sql()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import company_key, price_date
 from ..operators.reconcile import INVALID_FOREIGN_KEY
 from ..storage import new_run_folder, write_parquet
-from .duckdb_sql import loaded_ctes as _ctes, quote_date as _quote_date
+from .duckdb_sql import company as _company, loaded_ctes as _ctes, quote_date as _quote_date
 from .tables import SourceTables
 
 SERIES_COLUMNS = (
@@ -113,3 +113,11 @@ WHERE NOT EXISTS (SELECT 1 FROM l_stock_prices p WHERE p.company_id = c.id)
 NORMALISE_DATES_SQL = f"""
 SELECT raw_date, {_quote_date("raw_date")} AS date FROM (SELECT DISTINCT CAST(date AS VARCHAR) AS raw_date FROM stock_prices)
 """
+
+UNLOADABLE_PRICE_ROWS_SQL = _ctes() + f"""
+SELECT id, CAST(company_id AS VARCHAR) AS raw_company_id, CAST(date AS VARCHAR) AS raw_date,
+       CASE WHEN {_company("company_id")} NOT IN (SELECT company_id FROM parents) THEN 'INVALID_FOREIGN_KEY'
+            ELSE 'INVALID_DATE' END AS reason
+FROM stock_prices
+WHERE {_company("company_id")} NOT IN (SELECT company_id FROM parents) OR {_quote_date("date")} IS NULL
+"""

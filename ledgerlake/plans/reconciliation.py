@@ -20,7 +20,7 @@ from ..operators.reconcile import (
     parent_ids,
 )
 from ..storage import new_run_folder, write_parquet
-from ..tables import ALL_TABLES, CHILD_TABLES, KEYED_TABLES, STATEMENTS, YEAR_TABLES
+from ..tables import ALL_TABLES, CHILD_TABLES, KEYED_TABLES, SPECS, STATEMENTS, YEAR_TABLES
 from . import duckdb_sql as _d
 from .tables import SourceTables
 
@@ -286,3 +286,83 @@ DEDUPE_KEEP_FIRST_SQL = _d.loaded_ctes(*[s.name for s in KEYED_TABLES]) + " UNIO
     + f" AS key_2, CAST(id AS VARCHAR) AS kept_id, source_file, source_row FROM l_{s.name}"
     for s in KEYED_TABLES
 )
+
+
+def _orphan_rows_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{s.name}' AS table_name, company_id, CAST(id AS VARCHAR) AS source_id, 'INVALID_FOREIGN_KEY' AS issue "
+        f"FROM n_{s.name} WHERE company_id NOT IN (SELECT company_id FROM parents)"
+        for s in CHILD_TABLES
+    )
+
+
+ORPHAN_TICKER_SUMMARY_SQL = _d.loaded_ctes(*[s.name for s in CHILD_TABLES]) + (
+    "SELECT company_id, list_sort(list(DISTINCT table_name)) AS tables, count(*) AS rows "
+    f"FROM ({_orphan_rows_sql()}) GROUP BY company_id"
+)
+
+
+def _conflicts_sql(name: str) -> str:
+    spec = SPECS[name]
+    keys = list(spec.business_key)
+    content = [c for c in spec.column_names if c != "id"]
+    kept = f"(SELECT * FROM n_{name} WHERE company_id IN (SELECT company_id FROM parents))"
+    bad = f"(SELECT {', '.join(keys)} FROM {kept} GROUP BY ALL HAVING count(DISTINCT row({', '.join(content)})) > 1)"
+    match = " AND ".join(f"r.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
+    key_2 = f"CAST(r.{keys[1]} AS VARCHAR)" if len(keys) > 1 else "CAST(NULL AS VARCHAR)"
+    return (
+        f"SELECT '{name}' AS table_name, CAST(r.{keys[0]} AS VARCHAR) AS key_1, {key_2} AS key_2, "
+        f"CAST(r.id AS VARCHAR) AS source_id, 'CONFLICTING_DUPLICATE' AS issue "
+        f"FROM {kept} r WHERE EXISTS (SELECT 1 FROM {bad} b WHERE {match})"
+    )
+
+
+CONFLICT_REPORT_SQL = _d.loaded_ctes(*[s.name for s in KEYED_TABLES]) + " UNION ALL ".join(
+    _conflicts_sql(s.name) for s in KEYED_TABLES
+)
+
+DUPLICATE_DROP_COUNTS_SQL = _d.loaded_ctes(*[s.name for s in ALL_TABLES]) + (
+    f", conflicts AS (SELECT table_name, count(*) AS n FROM ({' UNION ALL '.join(_conflicts_sql(s.name) for s in KEYED_TABLES)}) GROUP BY 1)\n"
+    + " UNION ALL ".join(
+        f"SELECT '{s.name}' AS table_name, (SELECT count(*) FROM {s.name}) AS source_rows, "
+        + ("0" if s.name == "companies" else f"(SELECT count(*) FROM n_{s.name} WHERE company_id NOT IN (SELECT company_id FROM parents))")
+        + " AS orphan_rows, "
+        + ("(SELECT count(*) FROM n_companies)" if s.name == "companies" else f"(SELECT count(*) FROM l_{s.name})")
+        + " AS kept_rows, (SELECT count(*) FROM " + s.name + ") - "
+        + ("0" if s.name == "companies" else f"(SELECT count(*) FROM n_{s.name} WHERE company_id NOT IN (SELECT company_id FROM parents))")
+        + " - " + ("(SELECT count(*) FROM n_companies)" if s.name == "companies" else f"(SELECT count(*) FROM l_{s.name})")
+        + f" AS dropped_duplicate_rows, coalesce((SELECT n FROM conflicts WHERE table_name = '{s.name}'), 0) AS conflict_rows"
+        for s in ALL_TABLES
+    )
+)
+
+
+def _restatements_sql(name: str) -> str:
+    spec = SPECS[name]
+    raw = _d.raw_with_context(name)
+    texts = ", ".join(f"{_d.missing(f'CAST({m} AS VARCHAR)')} AS {m}" for m in spec.text_measures)
+    rows = (f"(SELECT {_d.company('id')} AS nid, n_company_id, n_year, source_file, source_row, {texts} FROM {raw} "
+            "WHERE n_company_id IN (SELECT company_id FROM parents))")
+    kept = (f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY n_company_id, n_year "
+            "ORDER BY source_file, source_row) = 1)")
+    parts = [
+        f"SELECT '{name}' AS table_name, o.n_company_id AS company_id, o.n_year AS year, '{m}' AS column_name, "
+        f"k.nid AS kept_id, k.{m} AS kept_value, o.nid AS other_id, o.{m} AS other_value "
+        f"FROM {rows} o JOIN {kept} k ON o.n_company_id = k.n_company_id AND o.n_year = k.n_year "
+        f"WHERE NOT (o.source_file = k.source_file AND o.source_row = k.source_row) AND o.{m} IS DISTINCT FROM k.{m}"
+        for m in spec.text_measures
+    ]
+    return " UNION ALL ".join(parts)
+
+
+RESTATEMENT_DIFFS_SQL = _d.loaded_ctes() + " UNION ALL ".join(_restatements_sql(s.name) for s in STATEMENTS)
+
+PERIOD_PARSE_ERRORS_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, "
+    + (_d.company("id") if s.id_type == "string" else "coalesce(CAST(id AS VARCHAR), 'MISSING')")
+    + f" AS id, {_d.company('company_id')} AS company_id, raw_year FROM "
+    + _d.with_period(f"(SELECT id, company_id, CAST(year AS VARCHAR) AS raw_year FROM {s.name})", column="raw_year",
+                     out="period")
+    + " WHERE period = 'PARSE_ERROR'"
+    for s in YEAR_TABLES
+)

@@ -23,7 +23,7 @@ from ..operators.union import union_all
 from ..operators.normalise import normalise_table
 from ..operators.quality import table_failures
 from ..operators.reconcile import parent_ids
-from ..plans.quality import summarise_failures
+from ..plans.quality import FAILURE_SUMMARY_SQL, summarise_failures
 from ..storage import exists, new_run_folder
 from ..tables import COMPANIES, SPECS, STATEMENTS
 from .batches import committed
@@ -113,3 +113,10 @@ def streaming_failure_counts(spark: SparkSession, root: str) -> DataFrame:
     query = start_failure_counts(spark, root, companies, f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()
     return latest_counts(spark, f"{run}/out")
+
+
+# DuckDB reference SQL: once the stream is consumed, the counts equal the failure
+# summary restricted to the three statement tables.
+STREAMING_FAILURE_COUNTS_SQL = (
+    f"SELECT * FROM ({FAILURE_SUMMARY_SQL}) WHERE table_name IN ('profitandloss', 'balancesheet', 'cashflow')"
+)
