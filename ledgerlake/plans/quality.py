@@ -171,10 +171,18 @@ def save_validation_report(failures: DataFrame, report_path: str, stage_path: st
 
 
 def validation_report(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
-    """Run the suite and save the failures as a CSV report (critical failures block nothing)."""
+    """Run the suite and save the failures as a CSV report (critical failures block nothing).
+
+    Each table is normalised once and landed in the run folder; every rule then
+    reads the landed rows, so the raw tables are scanned and normalised once
+    instead of once per rule.
+    """
     run = new_run_folder(spark, "validation_report")
     report_path = report_path or f"{run}/validation_failures.csv"
-    return save_validation_report(validate_all(spark, root), report_path, f"{run}/failures")
+    t = SourceTables(spark, root)
+    frames = {s.name: write_parquet(t.validation(s.name), f"{run}/normalised/{s.name}") for s in ALL_TABLES}
+    parents = write_parquet(t.parents(), f"{run}/normalised/_parents")
+    return save_validation_report(Q.validate_all(frames, parents), report_path, f"{run}/failures")
 
 
 # --------------------------------------------------------------------------- DuckDB reference SQL

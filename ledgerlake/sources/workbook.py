@@ -40,7 +40,7 @@ _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = _dt.date(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
-CELLS_SCHEMA = "path string, stem string, sheet_row int, cells array<string>"
+CELLS_SCHEMA = "path string, stem string, sheet_row int, cells array<string>, dated array<boolean>"
 
 
 def _column_index(letters: str) -> int:
@@ -84,8 +84,8 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
     return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
 
 
-def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """(1-based sheet row, cell texts) for each row of the first sheet; absent cells are None."""
+def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None], list[bool]]]:
+    """(1-based sheet row, cell texts, date-styled flags) for each row of the first sheet; absent cells are None."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
@@ -97,6 +97,7 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
                 if row.tag != f"{{{_NS['m']}}}row":
                     continue
                 cells: dict[int, str | None] = {}
+                dated: set[int] = set()
                 for c in row.iterfind("m:c", _NS):
                     col = _column_index(_CELL_REF.match(c.get("r")).group(1))
                     kind = c.get("t", "n")
@@ -113,10 +114,13 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
                         text = v.text
                     else:
                         style = int(c.get("s", "0"))
-                        text = _number_text(v.text, style < len(dates) and dates[style])
+                        is_date = style < len(dates) and dates[style]
+                        text = _number_text(v.text, is_date)
+                        if is_date:
+                            dated.add(col)
                     cells[col] = text
                 width = max(cells) + 1 if cells else 0
-                yield int(row.get("r")), [cells.get(i) for i in range(width)]
+                yield int(row.get("r")), [cells.get(i) for i in range(width)], [i in dated for i in range(width)]
                 row.clear()
 
 
@@ -125,9 +129,9 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
             stem = posixpath.splitext(posixpath.basename(path))[0]
-            for row_no, cells in decode_workbook(bytes(content)):
-                out.append((path, stem, row_no, cells))
-        yield pd.DataFrame(out, columns=["path", "stem", "sheet_row", "cells"])
+            for row_no, cells, dated in decode_workbook(bytes(content)):
+                out.append((path, stem, row_no, cells, dated))
+        yield pd.DataFrame(out, columns=["path", "stem", "sheet_row", "cells", "dated"])
 
 
 def workbook_cells(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -166,37 +170,47 @@ def sheet_rows(cells: DataFrame, default_header=0, per_stem: Mapping[str, int] |
         "path", "stem", F.col("sheet_row").alias("header_row"), F.expr(_HEADER).alias("header")
     )
     data = marked.join(headers.drop("stem"), "path").where(F.col("sheet_row") > F.col("header_row"))
+    named = "e.header IS NOT NULL AND e.header != '' AND NOT startswith(e.header, 'unnamed:')"
     rows = data.select(
         "path", "stem", "sheet_row",
-        F.expr(
-            "map_from_entries(filter(arrays_zip(header, cells), "
-            "e -> e.header IS NOT NULL AND e.header != '' AND NOT startswith(e.header, 'unnamed:')))"
-        ).alias("row"),
+        F.expr(f"map_from_entries(transform(filter(arrays_zip(header, cells), e -> {named}), "
+               "e -> struct(e.header, e.cells)))").alias("row"),
+        F.expr(f"map_from_entries(transform(filter(arrays_zip(header, dated), e -> {named}), "
+               "e -> struct(e.header, coalesce(e.dated, false))))").alias("dated"),
     ).where(F.expr(f"exists(map_values(row), v -> v IS NOT NULL AND NOT array_contains({_MISSING}, v))"))
     positions = headers.select("path", "stem", F.posexplode("header").alias("position", "name"))
     return rows, positions
 
 
-def columns_by_stem(rows: DataFrame, headers: DataFrame) -> dict[str, list[str]]:
-    """Per stem, the named columns holding at least one non-missing value, in header order.
+def columns_by_stem(rows: DataFrame, headers: DataFrame) -> dict[str, list[tuple[str, bool]]]:
+    """Per stem, ``(column, all cells are dates)`` for named columns holding a non-missing value, in header order.
 
     The listing is one row per (stem, column), small enough for the driver.
     """
-    filled = rows.select("stem", F.explode("row").alias("name", "v")).where(
+    filled = rows.select("stem", F.explode("row").alias("name", "v"), "dated").where(
         F.expr(f"v IS NOT NULL AND NOT array_contains({_MISSING}, v)")
-    ).select("stem", "name").distinct()
+    ).groupBy("stem", "name").agg(F.bool_and(F.col("dated")[F.col("name")]).alias("all_dates"))
     order = headers.groupBy("stem", "name").agg(F.min("position").alias("position"))
-    out: dict[str, list[str]] = {}
-    for r in order.join(filled, ["stem", "name"], "left_semi").orderBy("stem", "position", "name").collect():
-        out.setdefault(r.stem, []).append(r.name)
+    out: dict[str, list[tuple[str, bool]]] = {}
+    for r in order.join(filled, ["stem", "name"]).orderBy("stem", "position", "name").collect():
+        out.setdefault(r.stem, []).append((r.name, bool(r.all_dates)))
     return out
 
 
-def raw_tables(rows: DataFrame, columns: Mapping[str, list[str]]) -> dict[str, DataFrame]:
-    """One raw string table per stem, combined across files by column name, with lineage columns."""
+def raw_tables(rows: DataFrame, columns: Mapping[str, list[tuple[str, bool]]]) -> dict[str, DataFrame]:
+    """One raw table per stem, combined across files by column name, with lineage columns.
+
+    Cells are text, except that a column whose every filled cell is date-styled
+    becomes a date column (as sheet readers type such columns), so a period
+    column typed as dates keeps its date-ness.
+    """
+    def cell(name: str, all_dates: bool):
+        value = F.col("row").getItem(name)
+        return (F.to_date(value) if all_dates else value).alias(name)
+
     return {
         stem: rows.where(F.col("stem") == stem).select(
-            *[F.col("row").getItem(c).alias(c) for c in names],
+            *[cell(c, d) for c, d in names],
             F.col("path").alias("source_file"),
             F.col("sheet_row").cast("bigint").alias("source_row"),
         )
