@@ -303,7 +303,7 @@ def normalise_profitandloss(spark: SparkSession, root: str) -> DataFrame:
     return _tables(spark, root).normalised("profitandloss")
 
 
-# --------------------------------------------------------------------------- DuckDB reference SQL
+# --------------------------------------------------------------------------- DuckDB restatement
 # Independent restatements of what some queries return, run by the tests over
 # the raw tables registered as DuckDB views under their own names.
 

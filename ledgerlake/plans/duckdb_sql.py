@@ -1,8 +1,8 @@
-"""Building blocks of the DuckDB reference SQL kept beside the queries.
+"""Building blocks of the DuckDB restatements kept beside the queries.
 
-The reference SQL restates what a query returns, independently of the Spark
+Each restatement says what a query returns, independently of the Spark
 code: DuckDB regular expressions (RE2), ``QUALIFY`` for keep-first, plain
-CTE chains for the fiscal-period rule.  Tests run it over the raw tables
+CTE chains for the fiscal-period rule.  Tests run them over the raw tables
 (registered as views under their table names) and compare with the Spark
 result.  Nothing here runs in a Spark job.
 """

@@ -127,15 +127,15 @@ def _load_child(spark: SparkSession, t: SourceTables, spec: TableSpec, run: str,
     for extra in stats[1:]:
         counts = counts.unionByName(extra, allowMissingColumns=True)
     summary = counts.agg(*[F.max(c).alias(c) for c in counts.columns]).first()
-    verdict = gate.first()
+    gate_result = gate.first()
     source, orphans_n = summary["source"], summary["orphans"]
     n_conflicts = int((summary["conflicts"] if "conflicts" in summary else 0) or 0)
-    if verdict["passed"]:
+    if gate_result["passed"]:
         written = write_parquet(typed(kept, spec), f"{run}/tables/{spec.name}")
         loaded = _count_rows(written)
         return (spec.name, source, loaded, orphans_n, n_conflicts, status_of(orphans_n, n_conflicts))
     empty_table(spark, spec).write.parquet(f"{run}/tables/{spec.name}")
-    return (spec.name, source, 0, source, 0, REJECTED + verdict["failed_check"])
+    return (spec.name, source, 0, source, 0, REJECTED + gate_result["failed_check"])
 
 
 def full_reload(spark: SparkSession, root: str, warehouse: str | None = None, aliases=None,
@@ -157,16 +157,16 @@ def full_reload(spark: SparkSession, root: str, warehouse: str | None = None, al
     # companies: normalised only, no quarantine or de-duplication
     companies = write_parquet(t.normalised("companies"), f"{run}/stage/companies")
     source_parents = parent_ids(companies)
-    verdict = gate_counts(companies, COMPANIES, None).first()
+    gate_result = gate_counts(companies, COMPANIES, None).first()
     source_rows = _count_rows(companies)
-    if verdict["passed"]:
+    if gate_result["passed"]:
         typed(companies, COMPANIES).write.parquet(f"{run}/tables/companies")
         stored_parents = source_parents
         audit = [("companies", source_rows, source_rows, 0, 0, LOADED)]
     else:
         empty_table(spark, COMPANIES).write.parquet(f"{run}/tables/companies")
         stored_parents = source_parents.limit(0)
-        audit = [("companies", source_rows, 0, source_rows, 0, REJECTED + verdict["failed_check"])]
+        audit = [("companies", source_rows, 0, source_rows, 0, REJECTED + gate_result["failed_check"])]
 
     children = [s for s in ALL_TABLES if s.name != "companies"]
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
@@ -292,13 +292,13 @@ def append_price_drop(
     source_rows = _count_rows(drop_raw)
     rejected = _count_rows(staged_orphans)
     n_conflicts = _count_rows(conflict_rows(clean, spec.business_key, groups))
-    verdict = gate_counts(kept, spec, parents).first()
+    gate_result = gate_counts(kept, spec, parents).first()
     counts = {
-        "PRIMARY KEY": verdict["pk_violations"] + _count_rows(kept.join(stored.select("id"), "id", "left_semi")),
-        "NOT NULL": verdict["not_null_violations"],
-        "UNIQUE": verdict["unique_violations"]
+        "PRIMARY KEY": gate_result["pk_violations"] + _count_rows(kept.join(stored.select("id"), "id", "left_semi")),
+        "NOT NULL": gate_result["not_null_violations"],
+        "UNIQUE": gate_result["unique_violations"]
         + _count_rows(join_null_safe(kept, stored.select(*spec.business_key), spec.business_key, "left_semi")),
-        "FOREIGN KEY": verdict["fk_violations"],
+        "FOREIGN KEY": gate_result["fk_violations"],
     }
     failed = next((name for name, n in counts.items() if n > 0), None)
     if failed is not None:
@@ -328,7 +328,7 @@ def price_history_append(
     return append_price_drop(spark, after, companies, stored_path)
 
 
-# --------------------------------------------------------------------------- DuckDB reference SQL
+# --------------------------------------------------------------------------- DuckDB restatement
 
 
 def _gate_sql() -> str:

@@ -92,7 +92,7 @@ def normalise_dates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- DuckDB reference SQL
+# --------------------------------------------------------------------------- DuckDB restatement
 
 DAILY_PRICE_SERIES_SQL = _ctes("stock_prices") + """
 SELECT company_id, date, id, open_price, high_price, low_price, close_price, volume, adjusted_close FROM l_stock_prices

@@ -185,7 +185,7 @@ def validation_report(spark: SparkSession, root: str, report_path: str | None =
     return save_validation_report(Q.validate_all(frames, parents), report_path, f"{run}/failures")
 
 
-# --------------------------------------------------------------------------- DuckDB reference SQL
+# --------------------------------------------------------------------------- DuckDB restatement
 # The whole suite restated in DuckDB over the raw tables; single rules, the
 # summary and the scorecard follow from it.
 

@@ -247,7 +247,7 @@ def column_contract_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# --------------------------------------------------------------------------- DuckDB reference SQL
+# --------------------------------------------------------------------------- DuckDB restatement
 
 NORMALISE_TICKERS_SQL = "SELECT raw_value, " + _d.ticker("raw_value") + " AS ticker, " + _d.company("raw_value") + (
     " AS company_id FROM (SELECT DISTINCT raw_value FROM (SELECT CAST(id AS VARCHAR) AS raw_value FROM companies"

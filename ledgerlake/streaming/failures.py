@@ -115,7 +115,7 @@ def streaming_failure_counts(spark: SparkSession, root: str) -> DataFrame:
     return latest_counts(spark, f"{run}/out")
 
 
-# DuckDB reference SQL: once the stream is consumed, the counts equal the failure
+# DuckDB restatement: once the stream is consumed, the counts equal the failure
 # summary restricted to the three statement tables.
 STREAMING_FAILURE_COUNTS_SQL = (
     f"SELECT * FROM ({FAILURE_SUMMARY_SQL}) WHERE table_name IN ('profitandloss', 'balancesheet', 'cashflow')"
