@@ -25,10 +25,6 @@ from . import duckdb_sql as _d
 from .tables import SourceTables
 
 
-def _union(parts):
-    return union_all(parts)
-
-
 # --------------------------------------------------------------------------- value mappings
 
 
@@ -37,21 +33,21 @@ def normalise_tickers(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     raw = [t.raw("companies").select(F.col("id").cast("string").alias("raw_value"))]
     raw += [t.raw(s.name).select(F.col("company_id").cast("string").alias("raw_value")) for s in CHILD_TABLES]
-    values = _union(raw).distinct()
+    values = union_all(raw).distinct()
     return values.select("raw_value", ticker("raw_value").alias("ticker"), company_key("raw_value").alias("company_id"))
 
 
 def normalise_periods(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw period spelling of the tables with a period column, with its canonical period."""
     t = SourceTables(spark, root)
-    values = _union([t.raw(s.name).select(F.col("year").cast("string").alias("raw_year")) for s in YEAR_TABLES])
+    values = union_all([t.raw(s.name).select(F.col("year").cast("string").alias("raw_year")) for s in YEAR_TABLES])
     return with_fiscal_period(values.distinct(), "raw_year", "year")
 
 
 def numeric_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw measure cell of the three statements with its numeric reading."""
     t = SourceTables(spark, root)
-    cells = _union([
+    cells = union_all([
         t.raw(s.name).select(F.col(m).cast("string").alias("raw_cell"))
         for s in STATEMENTS
         for m in s.text_measures
@@ -79,7 +75,7 @@ def period_parse_errors(spark: SparkSession, root: str, report_path: str | None
             )
         )
     report_path = report_path or f"{new_run_folder(spark, 'period_parse_errors')}/report"
-    return write_parquet(_union(parts), report_path)
+    return write_parquet(union_all(parts), report_path)
 
 
 def _normalised_text_id(spec):
@@ -92,7 +88,7 @@ def _normalised_text_id(spec):
 
 
 def orphan_rows(t: SourceTables) -> DataFrame:
-    return _union([orphan_report(orphans(t.normalised(s.name), t.parents()), s) for s in CHILD_TABLES])
+    return union_all([orphan_report(orphans(t.normalised(s.name), t.parents()), s) for s in CHILD_TABLES])
 
 
 def orphan_quarantine(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
@@ -125,7 +121,7 @@ def integrity_scan_of(tables: dict[str, DataFrame]) -> DataFrame:
             F.col("company_id"),
             F.lit("companies").alias("parent_table"),
         ))
-    return _union(parts)
+    return union_all(parts)
 
 
 def integrity_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -140,11 +136,11 @@ def integrity_scan(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_keep_first(spark: SparkSession, root: str) -> DataFrame:
     """Per table and business key, the row the load keeps (first in source order)."""
     t = SourceTables(spark, root)
-    return _union([kept_report(t.groups(s.name), s) for s in KEYED_TABLES])
+    return union_all([kept_report(t.groups(s.name), s) for s in KEYED_TABLES])
 
 
 def conflict_rows_of(t: SourceTables) -> DataFrame:
-    return _union([
+    return union_all([
         conflict_report_rows(conflict_rows(t.non_orphans(s.name), s.business_key, t.groups(s.name)), s)
         for s in KEYED_TABLES
     ])
@@ -179,7 +175,7 @@ def duplicate_drop_counts(spark: SparkSession, root: str) -> DataFrame:
                 F.col("kept").alias("kept_rows"),
             )
         )
-    counts = _union(parts)
+    counts = union_all(parts)
     return counts.join(conflicts, "table_name", "left").select(
         "table_name",
         "source_rows",
@@ -224,7 +220,7 @@ def restatement_diffs(spark: SparkSession, root: str) -> DataFrame:
             F.lit(s.name).alias("table_name"), "company_id", "year", "column_name",
             "kept_id", "kept_value", "other_id", "other_value",
         ))
-    return _union(parts)
+    return union_all(parts)
 
 
 # --------------------------------------------------------------------------- column contracts
