@@ -92,6 +92,36 @@ def normalise_dates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per company with dated quotes: weekdays between its first and last quote that have no quote.
+
+    One aggregate per company (partial aggregation, no per-day calendar is
+    generated): weekdays in the span come from date arithmetic (five per full
+    week plus the weekdays among the remaining one to six days).
+    """
+    t = SourceTables(spark, root)
+    dated = daily_series(t).where(F.col("date").isNotNull())
+    per_company = dated.groupBy("company_id").agg(
+        F.min("date").alias("first_price_date"),
+        F.max("date").alias("last_price_date"),
+        F.count_distinct(F.when(~F.dayofweek("date").isin(1, 7), F.col("date"))).alias("quoted_weekdays"),
+    )
+    span = F.datediff("last_price_date", "first_price_date") + 1
+    start = (F.dayofweek("first_price_date") + 5) % 7  # Monday 0 ... Sunday 6
+    rest = span % 7
+    rest_weekdays = F.expr(
+        "CASE WHEN __rest = 0 THEN 0 ELSE size(filter(sequence(0, __rest - 1), k -> (__start + k) % 7 < 5)) END"
+    )
+    expected = (
+        per_company.withColumn("__rest", rest).withColumn("__start", start)
+        .withColumn("expected_weekdays", (F.floor(span / 7) * 5 + rest_weekdays).cast("bigint"))
+    )
+    return expected.select(
+        "company_id", "first_price_date", "last_price_date", "quoted_weekdays", "expected_weekdays",
+        (F.col("expected_weekdays") - F.col("quoted_weekdays")).alias("missing_weekdays"),
+    )
+
+
 # --------------------------------------------------------------------------- DuckDB restatement
 
 DAILY_PRICE_SERIES_SQL = _ctes("stock_prices") + """
@@ -121,3 +151,17 @@ SELECT id, CAST(company_id AS VARCHAR) AS raw_company_id, CAST(date AS VARCHAR)
 FROM stock_prices
 WHERE {_company("company_id")} NOT IN (SELECT company_id FROM parents) OR {_quote_date("date")} IS NULL
 """
+
+PRICE_GAPS_SQL = _ctes("stock_prices") + """
+, spans AS (
+  SELECT company_id, min(date) AS first_price_date, max(date) AS last_price_date,
+         count(DISTINCT date) FILTER (WHERE dayofweek(date) NOT IN (0, 6)) AS quoted_weekdays
+  FROM l_stock_prices WHERE date IS NOT NULL GROUP BY company_id)
+SELECT s.company_id, s.first_price_date, s.last_price_date, s.quoted_weekdays, c.expected_weekdays,
+       c.expected_weekdays - s.quoted_weekdays AS missing_weekdays
+FROM spans s, LATERAL (
+  SELECT count(*) AS expected_weekdays
+  FROM range(CAST(s.first_price_date AS TIMESTAMP), CAST(s.last_price_date AS TIMESTAMP) + INTERVAL 1 DAY,
+             INTERVAL 1 DAY) t(d)
+  WHERE dayofweek(d) NOT IN (0, 6)) c
+"""

@@ -93,3 +93,21 @@ def test_validation_report_csv(spark, small, tmp_path):
     back = spark.read.option("header", True).option("escape", '"').csv(report)
     assert back.columns == list(quality.Q.FAILURE_COLUMNS)
     assert back.count() == landed.count() == failures.count()
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_price_gaps_by_brute_force(spark, which, request):
+    import pandas as pd
+
+    root = request.getfixturevalue(which)
+    got = {r.company_id: r for r in prices.price_gaps(spark, root).collect()}
+    series = prices.daily_price_series(spark, root).where(F.col("date").isNotNull()).toPandas()
+    assert set(got) == set(series["company_id"])
+    for company, days in series.groupby("company_id")["date"]:
+        dates = pd.to_datetime(days)
+        weekdays = pd.bdate_range(dates.min(), dates.max())
+        quoted = set(dates[dates.dt.dayofweek < 5].dt.normalize())
+        r = got[company]
+        assert r.expected_weekdays == len(weekdays)
+        assert r.quoted_weekdays == len(quoted)
+        assert r.missing_weekdays == len(weekdays) - len(quoted)
