@@ -7,7 +7,7 @@ The daily series keeps the first delivery per (company, day) with a grouped
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import company_key, price_date
@@ -122,6 +122,31 @@ def price_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def price_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Close-to-close return of each quoted day against the company's previous quoted day.
+
+    Built on the daily series (one row per company and day, dated rows with a
+    close only).  The ordered window is partitioned by company over that series,
+    so a partition holds at most one row per calendar day of the company's
+    history, however many raw quotes the company has.  ``gap_days`` shows the
+    calendar distance to the previous quote, so missing days stay visible.
+    """
+    days = daily_series(SourceTables(spark, root)).where(
+        F.col("date").isNotNull() & F.col("close_price").isNotNull()
+    ).select("company_id", "date", "close_price")
+    by_company = Window.partitionBy("company_id").orderBy("date")
+    previous = days.select(
+        "*",
+        F.lag("date").over(by_company).alias("previous_date"),
+        F.lag("close_price").over(by_company).alias("previous_close"),
+    )
+    return previous.select(
+        "company_id", "date", "close_price", "previous_date", "previous_close",
+        (F.try_divide(F.col("close_price"), F.col("previous_close")) - 1).alias("daily_return"),
+        F.datediff("date", "previous_date").alias("gap_days"),
+    )
+
+
 # --------------------------------------------------------------------------- DuckDB restatement
 
 DAILY_PRICE_SERIES_SQL = _ctes("stock_prices") + """
@@ -165,3 +190,12 @@ FROM spans s, LATERAL (
              INTERVAL 1 DAY) t(d)
   WHERE dayofweek(d) NOT IN (0, 6)) c
 """
+
+PRICE_RETURNS_SQL = _ctes("stock_prices") + """
+SELECT company_id, date, close_price,
+       lag(date) OVER w AS previous_date, lag(close_price) OVER w AS previous_close,
+       close_price / nullif(lag(close_price) OVER w, 0) - 1 AS daily_return,
+       CAST(date - lag(date) OVER w AS INTEGER) AS gap_days
+FROM l_stock_prices WHERE date IS NOT NULL AND close_price IS NOT NULL
+WINDOW w AS (PARTITION BY company_id ORDER BY date)
+"""

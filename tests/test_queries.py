@@ -111,3 +111,22 @@ def test_price_gaps_by_brute_force(spark, which, request):
         assert r.expected_weekdays == len(weekdays)
         assert r.quoted_weekdays == len(quoted)
         assert r.missing_weekdays == len(weekdays) - len(quoted)
+
+
+def test_price_returns_by_brute_force(spark, odd):
+    got = {(r.company_id, r.date): r for r in prices.price_returns(spark, odd).collect()}
+    series = prices.daily_price_series(spark, odd).where("date IS NOT NULL AND close_price IS NOT NULL").collect()
+    by_company = {}
+    for r in series:
+        by_company.setdefault(r.company_id, []).append(r)
+    assert len(got) == len(series)
+    for company, rows in by_company.items():
+        rows.sort(key=lambda r: r.date)
+        for prev, cur in zip([None] + rows[:-1], rows):
+            g = got[(company, cur.date)]
+            if prev is None:
+                assert g.previous_date is None and g.daily_return is None
+            else:
+                assert g.previous_date == prev.date and g.gap_days == (cur.date - prev.date).days
+                expected = None if prev.close_price == 0 else cur.close_price / prev.close_price - 1
+                assert (g.daily_return is None and expected is None) or abs(g.daily_return - expected) < 1e-12
