@@ -130,3 +130,41 @@ def test_price_returns_by_brute_force(spark, odd):
                 assert g.previous_date == prev.date and g.gap_days == (cur.date - prev.date).days
                 expected = None if prev.close_price == 0 else cur.close_price / prev.close_price - 1
                 assert (g.daily_return is None and expected is None) or abs(g.daily_return - expected) < 1e-12
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_approximate_queries_stay_within_their_error(spark, which, request):
+    import math
+
+    root = request.getfixturevalue(which)
+    series = prices.daily_price_series(spark, root).collect()
+    exact_days = {}
+    for r in series:
+        if r.date is not None:
+            exact_days.setdefault(r.company_id, set()).add(r.date)
+    approx = {r.company_id: r.approx_trading_days for r in prices.price_coverage_approx(spark, root).collect()}
+    assert set(approx) == {r.company_id for r in series}
+    for company, estimate in approx.items():
+        exact = len(exact_days.get(company, ()))
+        assert abs(estimate - exact) <= 0.05 * exact
+
+    t = analytics.SourceTables(spark, root)
+    latest = {}
+    for r in t.loaded("financial_ratios").collect():
+        if r.company_id not in latest or r.year > latest[r.company_id].year:
+            latest[r.company_id] = r
+    members = {}
+    for s in t.loaded("sectors").collect():
+        roe = latest.get(s.company_id)
+        if roe is not None and roe.return_on_equity_pct is not None:
+            members.setdefault(s.broad_sector, []).append(roe.return_on_equity_pct)
+    got = {r.broad_sector: r for r in analytics.sector_roe_quantiles(spark, root).collect()}
+    assert set(got) == set(members)
+    for sector, values in members.items():
+        values.sort()
+        n = len(values)
+        assert got[sector].companies == n
+        for q, v in ((0.5, got[sector].median_roe), (0.9, got[sector].p90_roe)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
