@@ -362,3 +362,16 @@ PERIOD_PARSE_ERRORS_SQL = " UNION ALL ".join(
     + " WHERE period = 'PARSE_ERROR'"
     for s in YEAR_TABLES
 )
+
+
+def _contract_sql(name: str) -> str:
+    expected = "[" + ", ".join(f"'{c}'" for c in SPECS[name].column_names) + "]"
+    missing = f"list_filter({expected}, lambda c: NOT list_contains(p.cols, c))"
+    return (
+        f"SELECT '{name}' AS table_name, {missing} AS missing_columns, len({missing}) = 0 AS ok FROM "
+        "(SELECT coalesce(list(replace(lower(trim(column_name)), ' ', '_')), []) AS cols "
+        f"FROM information_schema.columns WHERE table_name = '{name}') p"
+    )
+
+
+COLUMN_CONTRACT_CHECK_SQL = " UNION ALL ".join(_contract_sql(s.name) for s in ALL_TABLES)
