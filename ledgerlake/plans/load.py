@@ -362,3 +362,14 @@ def _gate_sql() -> str:
 
 
 CONSTRAINT_GATE_SQL = _gate_sql()
+
+
+def _list_sql(values) -> str:
+    return "[" + ", ".join(f"'{v}'" for v in values) + "]::VARCHAR[]"
+
+
+SCHEMA_BOOTSTRAP_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, {_list_sql(s.column_names)} AS columns, "
+    f"{_list_sql(t for _, t in s.columns)} AS types, {_list_sql(s.business_key)} AS business_key"
+    for s in ALL_TABLES
+)
