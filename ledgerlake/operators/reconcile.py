@@ -90,10 +90,17 @@ def key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def keep_first(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """First row per business key in source order (``source_file``, then ``source_row``)."""
+    """First row per business key in source order (``source_file``, then ``source_row``).
+
+    Each column is an aggregate of its own beside the plain keys, so Spark reads only
+    the columns that a query uses and filters on keys before it groups.  Rows with the
+    same source position must be copies of each other.
+    """
     if not keys:
         return df
-    return key_groups(df, keys).select("kept.*")
+    firsts = [F.min_by(c, source_order()).alias(c) for c in df.columns if c not in keys]
+    grouped = df.groupBy(*keys).agg(*firsts) if firsts else df.select(*keys).distinct()
+    return grouped.select(*df.columns)
 
 
 def conflict_rows(df: DataFrame, keys: Sequence[str], groups: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ result.  Nothing here runs in a Spark job.
 
 from __future__ import annotations
 
-from ..functions.periods import MONTH_ABBREVIATIONS, MONTH_ENDINGS, MONTH_NAMES
+from ..functions.periods import MONTH_ABBREVIATIONS, MONTH_NAMES
 from ..functions.text import MISSING_TOKENS
 from ..tables import SPECS
 
@@ -97,7 +97,7 @@ def _dated(s: str) -> str:
 def with_period(source: str, column: str = "year", out: str = "year") -> str:
     """``source`` (a FROM item) with its period column replaced by the canonical period, as a subquery."""
     stub = "'(?i)^(.+?) ([0-9]+)m?$'"
-    stub_base = f"'(?i)^({_ABBR})({'|'.join(MONTH_ENDINGS)})?[- ]([0-9]{{2}}|[0-9]{{4}})$'"
+    stub_base = f"'(?i)^({_ABBR}|{_FULL})[- ]([0-9]{{2}}|[0-9]{{4}})$'"
     raw = missing(f"CAST({column} AS VARCHAR)")
     cleaned = f"CASE WHEN {raw} IS NULL THEN NULL ELSE regexp_replace({strip(raw)}, '{_WS}+', ' ', 'g') END"
     dropped = "p_t, p_base, p_months, p_src, p_dated" + (f", {column}" if out == column else "")

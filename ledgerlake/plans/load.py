@@ -234,19 +234,19 @@ def stored_statements(t: SourceTables) -> tuple[DataFrame, DataFrame]:
 
 
 def replace_computed_ratios(ratios: DataFrame, path: str) -> DataFrame:
-    """Replace the computed-ratio table at ``path``; an empty result keeps the current rows.
+    """Replace the computed-ratio table at ``path`` and return the new rows; an empty result leaves the stored rows.
 
     Each refresh lands its rows in a new version folder, and a non-empty
     version becomes current by appending one pointer row; nothing is
     overwritten or deleted, so an interrupted refresh leaves the current
-    version intact.  Returns the current rows.
+    version intact.
     """
     spark = ratios.sparkSession
     version_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     landed = write_parquet(ratios, f"{path}/versions/{version_id}")
     if not landed.isEmpty():
         publish(spark, path, version_id, f"{path}/versions/{version_id}")
-    return read_computed_ratios(spark, path) if published_run(spark, path) else landed
+    return landed
 
 
 def read_computed_ratios(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.normalise import normalise_table
-from ..operators.reconcile import key_groups, non_orphans, parent_ids
+from ..operators.reconcile import keep_first, key_groups, non_orphans, parent_ids
 from ..sources.parquet import read_raw
 from ..tables import SPECS, TableSpec
 
@@ -56,7 +56,7 @@ class SourceTables:
         """Rows a full reload writes for ``name`` (constraint gate not applied)."""
         if not SPECS[name].business_key:
             return self.non_orphans(name)
-        return self._get("loaded", name, lambda: self.groups(name).select("kept.*"))
+        return self._get("loaded", name, lambda: keep_first(self.non_orphans(name), SPECS[name].business_key))
 
     def validation(self, name: str) -> DataFrame:
         """Normalised rows plus the raw text of statement measures, as the quality rules read them."""

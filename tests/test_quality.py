@@ -55,13 +55,13 @@ def test_unknown_company(spark):
 
 def test_balance_sheet_tolerance_is_inclusive(spark):
     df = frame(spark, BALANCESHEET, [
-        ("1", "A", "2024", "1000", "900"), ("2", "A", "2023", "1000", "990"), ("3", "A", "2022", "0", "5"),
-        ("4", "A", "2021", "1000", "995"), ("5", "A", "2020", None, "1"),
+        ("1", "A", "2024", "400", "350"), ("2", "A", "2023", "400", "396"), ("3", "A", "2022", "0", "7"),
+        ("4", "A", "2021", "400", "396.5"), ("5", "A", "2020", None, "3"),
     ], ["id", "company_id", "year", "total_assets", "total_liabilities"])
     out = Q.apply_checks(df, Q.dq04_checks(df, BALANCESHEET))
     assert [m[-1] for m in messages(out)] == [
-        "Balance-sheet difference is 1.00% (assets=1000, liabilities=990).",
-        "Balance-sheet difference is 10.00% (assets=1000, liabilities=900).",
+        "Balance-sheet difference is 1.00% (assets=400, liabilities=396).",
+        "Balance-sheet difference is 12.50% (assets=400, liabilities=350).",
     ]
 
 
@@ -69,11 +69,11 @@ def test_margin_sales_tax_payout_and_eps_rules(spark):
     cols = ["id", "company_id", "year", "sales", "operating_profit", "opm_percentage", "tax_percentage",
             "dividend_payout", "net_profit", "eps"]
     df = frame(spark, PROFITANDLOSS, [
-        ("1", "A", "2024", "1000", "200", "10", "20", "20", "100", "-5"),
-        ("2", "A", "2023", "1000", "250", "24", "150", "100", "-100", "5"),
-        ("3", "A", "2022", "-50", "1", "1", "-5", "120", "0", "-5"),
-        ("4", "A", "2021", "0", "1", "1", "0", "-5", None, "1"),
-        ("5", "A", "2020", "text", "1", "1", "100", "nil", "1", "1"),
+        ("1", "A", "2024", "800", "120", "9", "35", "15", "64", "-2"),
+        ("2", "A", "2023", "800", "121", "14.125", "100.5", "100", "-64", "2"),
+        ("3", "A", "2022", "-40", "2", "3", "-0.5", "100.25", "0", "-2"),
+        ("4", "A", "2021", "0", "2", "3", "0", "-1", None, "2"),
+        ("5", "A", "2020", "words", "2", "3", "100", "nil", "3", "2"),
     ], cols)
     got = messages(Q.apply_checks(df, Q.row_checks(df, PROFITANDLOSS)))
     rules = [(r, y) for r, _, y, _, _ in got]
@@ -83,40 +83,40 @@ def test_margin_sales_tax_payout_and_eps_rules(spark):
     assert [y for r, y in rules if r == "DQ-09"] == ["2022-03"]
     dq11 = [m for r, _, _, _, m in got if r == "DQ-11"]
     assert sorted(dq11) == [
-        "Negative net profit with positive EPS: net_profit=-100, eps=5.",
-        "Positive net profit with negative EPS: net_profit=100, eps=-5.",
+        "Negative net profit with positive EPS: net_profit=-64, eps=2.",
+        "Positive net profit with negative EPS: net_profit=64, eps=-2.",
     ]
     assert [m for r, _, _, _, m in got if r == "DQ-16"] == [
         "Non-numeric value found in numeric column: nil",
-        "Non-numeric value found in numeric column: text",
+        "Non-numeric value found in numeric column: words",
     ]
     opm = [m for r, _, _, _, m in got if r == "DQ-05"]
     assert sorted(opm) == [
-        "OPM mismatch: calculated=-2.00%, source=1.00%.",
-        "OPM mismatch: calculated=20.00%, source=10.00%.",
+        "OPM mismatch: calculated=-5.00%, source=3.00%.",
+        "OPM mismatch: calculated=15.00%, source=9.00%.",
     ]
 
 
 def test_net_cash_rule_skips_missing_operands(spark):
     cols = ["id", "company_id", "year", "operating_activity", "investing_activity", "financing_activity", "net_cash_flow"]
     df = frame(spark, CASHFLOW, [
-        ("1", "A", "2024", "100", "-50", "-10", "100"), ("2", "A", "2023", "100", "-50", "-10", "40"),
-        ("3", "A", "2022", "100", None, "-10", "1"),
+        ("1", "A", "2024", "75", "-30", "-5", "75"), ("2", "A", "2023", "75", "-30", "-5", "40"),
+        ("3", "A", "2022", "75", None, "-5", "1"),
     ], cols)
     assert [m[-1] for m in messages(Q.apply_checks(df, Q.dq07_checks(df, CASHFLOW)))] == [
-        "Net cash mismatch: calculated=40, source=100."
+        "Net cash mismatch: calculated=40, source=75."
     ]
 
 
 def test_url_rules(spark):
     cols = ["id", "company_name", "website", "bse_profile"]
     df = frame(spark, COMPANIES, [
-        ("A", "a", "https://example.com", " https://x.example"), ("B", "b", "not-a-url", "ftp://x"),
+        ("A", "a", "https://shop.example/in", " https://x.example"), ("B", "b", "shop.example", "ftp://x"),
         ("C", "c", "HTTP://x", ""), ("D", "d", "   ", None),
     ], cols)
     dq10 = messages(Q.apply_checks(df, Q.dq10_checks(df, COMPANIES)))
     assert [(c, col, m) for _, c, _, col, m in dq10] == [
-        ("B", "bse_profile", "Invalid URL: ftp://x"), ("B", "website", "Invalid URL: not-a-url"),
+        ("B", "bse_profile", "Invalid URL: ftp://x"), ("B", "website", "Invalid URL: shop.example"),
         ("C", "website", "Invalid URL: HTTP://x"),
     ]
     dq12 = messages(Q.apply_checks(df, Q.dq12_checks(df, COMPANIES)))

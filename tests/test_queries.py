@@ -82,8 +82,20 @@ def test_ratio_refresh_keeps_old_rows_when_empty(spark, small, tmp_path):
     path = str(tmp_path / "computed_ratios")
     first = load.replace_computed_ratios(analytics.compute_ratios(spark, small), path)
     n = first.count()
-    kept = load.replace_computed_ratios(analytics.compute_ratios(spark, small).limit(0), path)
-    assert kept.count() == n
+    assert load.replace_computed_ratios(analytics.compute_ratios(spark, small).limit(0), path).count() == 0
+    assert load.read_computed_ratios(spark, path).count() == n
+
+
+def test_price_coverage_reads_two_columns(spark, small):
+    plan = prices.price_coverage(spark, small)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    assert schemas and not any("close_price" in line.split("ReadSchema")[-1] for line in schemas)
+
+
+def test_excluded_periods_are_filtered_before_grouping(spark, small):
+    plan = analytics.loss_makers(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    grouping = plan.index("min_by")
+    assert "TTM" in plan[grouping:]
 
 
 def test_validation_report_csv(spark, small, tmp_path):
