@@ -26,22 +26,23 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A figure, as SQL over the columns that ``text_figures`` adds, and the bounds in which a kept text lies."""
+    """One of the figures that ``text_figures`` adds, divided by another if ``per`` names one, and its bounds in a kept text."""
 
     name: str
     figure: str
+    per: str | None = None
     least: float | None = None
     most: float | None = None
 
 
 RULES = (
     Rule("words", "n_words", least=50),
-    Rule("repeated_words", "n_repeat_words / n_words", most=0.5),
-    Rule("mean_word_length", "word_chars / n_words", least=2, most=14),
-    Rule("symbols", "n_symbols / n_words", most=0.3),
-    Rule("stop_words", "n_stop_words / n_words", least=0.06),
-    Rule("capitals", "n_capitals / word_chars", most=0.4),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", most=0.5),
+    Rule("repeated_words", "n_repeat_words", "n_words", most=0.5),
+    Rule("mean_word_length", "word_chars", "n_words", least=2, most=14),
+    Rule("symbols", "n_symbols", "n_words", most=0.3),
+    Rule("stop_words", "n_stop_words", "n_words", least=0.06),
+    Rule("capitals", "n_capitals", "word_chars", most=0.4),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", most=0.5),
 )
 
 
@@ -87,10 +88,10 @@ def repeated_window_words(words: Column) -> Column:
     return bound(bound(twos, lambda twos: neighbours(twos, lambda a, b: F.xxhash64(a, b))), within)
 
 
-def text_figures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the figures that rules use, all ``long``; a null text counts as empty.
+def text_figures(text_col: str = "text") -> Column:
+    """A struct of the figures that rules use, all ``long``; a null text counts as empty.
 
-    Words are runs of characters other than blanks, tabs and line ends.  Added
+    Words are runs of characters other than blanks, tabs and line ends.  The fields
     are ``n_words``, ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_stop_words``,
     ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an earlier
     line) and ``n_repeat_words``.
@@ -114,20 +115,24 @@ def text_figures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         )
 
-    figures = docs.withColumns(
-        {
-            "_words": bound(words, of_words),
-            "_lines": bound(lines, of_lines),
-            "n_symbols": removed(r"[#*$%&|<>]+").cast("long"),
-            "n_capitals": removed(r"\p{Lu}+").cast("long"),
-        }
-    )
-    return figures.select("*", "_words.*", "_lines.*").drop("_words", "_lines")
+    symbols, capitals = removed(r"[#*$%&|<>]+").cast("long"), removed(r"\p{Lu}+").cast("long")
+    both = F.struct(bound(words, of_words).alias("words"), bound(lines, of_lines).alias("lines"))
+    names = ("n_words", "word_chars", "n_stop_words", "n_repeat_words")
+    return bound(
+        both,
+        lambda both: F.struct(
+            *[both["words"][name].alias(name) for name in names],
+            *[both["lines"][name].alias(name) for name in ("n_lines", "n_dup_lines")],
+            symbols.alias("n_symbols"), capitals.alias("n_capitals"),
+        ),
+    )
 
 
-def rule_passed(rule: Rule) -> Column:
+def rule_passed(rule: Rule, figures: Column) -> Column:
     """True where the rule's figure lies within its bounds; a ratio over nothing passes."""
-    figure, passed = F.expr(f"try_divide({rule.figure.replace(' / ', ', ')})" if " / " in rule.figure else rule.figure), F.lit(True)
+    figure, passed = figures[rule.figure], F.lit(True)
+    if rule.per:
+        figure = F.try_divide(figure, figures[rule.per])
     if rule.least is not None:
         passed = passed & (figure >= rule.least)
     if rule.most is not None:
@@ -139,8 +144,14 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: st
     """``docs`` with its text's figures, ``failed_rules`` (names, in the table's order) and ``kept`` (no rule failed).
 
     Null and empty texts have no words and fail a rule for a least number of words.
-    Columns of ``docs`` that have the name of a figure or verdict are replaced.
+    Columns of ``docs`` that have the name of a figure or verdict are replaced.  The
+    verdict refers to the figures once, so a filter on it works them out only once.
     """
-    figures = text_figures(docs, text_col)
-    failed = F.array_compact(F.array(*[F.when(~rule_passed(rule), F.lit(rule.name)) for rule in rules]))
-    return figures.withColumn("failed_rules", failed).withColumn("kept", F.size("failed_rules") == 0)
+
+    def failed(figures: Column) -> Column:
+        return F.array_compact(F.array(*[F.when(~rule_passed(rule, figures), F.lit(rule.name)) for rule in rules]))
+
+    judged = docs.withColumn("_figures", text_figures(text_col)).withColumn("failed_rules", bound(F.col("_figures"), failed))
+    judged = judged.withColumn("kept", F.size("failed_rules") == 0)
+    names = ("n_words", "word_chars", "n_stop_words", "n_repeat_words", "n_lines", "n_dup_lines", "n_symbols", "n_capitals")
+    return judged.withColumns({name: F.col("_figures")[name] for name in names}).drop("_figures")
