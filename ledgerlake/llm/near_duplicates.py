@@ -142,49 +142,20 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(similar(F.size("members_a"), F.size("members_b"), shared)).select("a", "b")
 
 
-def dealt_to_blocks(rows: DataFrame) -> DataFrame:
-    """Rows of each ``bucket`` dealt to blocks of about ``BLOCK`` documents, once for every block that theirs meets.
-
-    Added are ``own``, the row's block, and the two blocks that meet, ``first`` and ``second``.
-    """
-    counts = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = rows.join(counts, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")}).drop("other", "blocks")
-
-
-def likely_partners(registers: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
-    """Rows before row ``k`` that may be similar to it."""
-    near = likely_similarity(registers[:k], registers[k][None, :], sizes[:k], np.full(k, sizes[k])) >= LIKELY
-    return np.flatnonzero(near)
-
-
-def open_cases(rows: DataFrame) -> DataFrame:
-    """Of ``rows`` with ``bucket``, ``id``, ``component``, ``n`` and ``registers``, the bucket and id of those that may
-    be similar to a document of another component in the same bucket."""
-    dealt = dealt_to_blocks(rows)
-
-    def found(table: pa.Table) -> pa.Table:
-        parts = np.unique(table.column("component").to_numpy(zero_copy_only=False), return_inverse=True)[1]
-        registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        sizes, open_rows = table.column("n").to_numpy().astype(float), np.zeros(len(parts), bool)
-        for k in range(1, len(parts)):
-            near = [j for j in likely_partners(registers, sizes, k) if parts[j] != parts[k]]
-            open_rows[near] = True
-            open_rows[k] |= bool(near)
-        return table.select(["bucket", "id"]).filter(pa.array(open_rows))
-
-    return dealt.groupBy("bucket", "first", "second").applyInArrow(found, schema_of(rows, ["bucket", "id"], "_ int")[:2]).distinct()
-
-
 def links_in_blocks(rows: DataFrame) -> DataFrame:
     """All remaining links inside buckets, one link for each two components that meet.
 
-    ``rows`` has ``bucket``, ``id``, ``component``, ``registers`` and ``members``.  A
-    task compares one block of a bucket with itself or with another, and returns
-    fewer links than it has rows.
+    ``rows`` has ``bucket``, ``id``, ``component``, ``registers`` and ``members``.
+    A bucket is cut into blocks of about ``BLOCK`` documents, and a task compares
+    one block with itself or with another.  It returns fewer links than it has rows.
     """
-    dealt = dealt_to_blocks(rows)
+    counts = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(counts, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = dealt.withColumn("other", other).select(
+        "bucket", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+        "own", "id", "component", "registers", "members",
+    )
     schema = schema_of(dealt.select(F.col("id").alias("a"), F.col("id").alias("b")), ["a", "b"], "_ int")[:2]
 
     def linked(table: pa.Table) -> pa.Table:
@@ -202,7 +173,8 @@ def links_in_blocks(rows: DataFrame) -> DataFrame:
         apart = table.column("first")[0].as_py() != table.column("second")[0].as_py()
         found = []
         for k in range(1, len(ids)):
-            for j in likely_partners(registers, sizes, k):
+            near = likely_similarity(registers[:k], registers[k][None, :], sizes[:k], np.full(k, sizes[k])) >= LIKELY
+            for j in np.flatnonzero(near):
                 if (apart and own[j] == own[k]) or top(parts[j]) == top(parts[k]):
                     continue
                 shared = len(np.intersect1d(sets[j], sets[k], assume_unique=True))
@@ -255,13 +227,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Buckets of three or more in which documents other than the first one may still be linked.
     placed = met.where("n_rows > 2").join(parts.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    marks = [F.sum(F.xxhash64("id", F.lit(k)).cast("decimal(20,0)")).alias(f"ids_{k}") for k in (1, 2)]
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), *marks)
+    # Close copies meet in many buckets; one bucket of each set of documents is enough.
+    mixed = mixed.where("low != high").groupBy("n", "ids_1", "ids_2").agg(F.min("bucket").alias("bucket"))
     rest = placed.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "id", "component")
-    sketched = distinct.select("id", "n", "registers")
-    rest = write_parquet(rest.join(open_cases(rest.join(sketched, "id")), ["bucket", "id"]), f"{folder}/rest")
+    rest = write_parquet(rest, f"{folder}/rest")
     if not rest.isEmpty():
-        texts = full_sets(rows.join(rest.select("id").distinct(), "id", "left_semi"), "id", "text").dropDuplicates(["id"])
-        more = write_parquet(links_in_blocks(rest.join(sketched, "id").join(texts, "id")), f"{folder}/more")
+        meant = rest.select("id").distinct()
+        texts = full_sets(rows.join(meant, "id", "left_semi"), "id", "text").dropDuplicates(["id"])
+        more = links_in_blocks(rest.join(distinct.select("id", "registers"), "id").join(texts, "id"))
+        more = write_parquet(more, f"{folder}/more")
         if not more.isEmpty():
             parts = connected_components(links.unionByName(more))
 
