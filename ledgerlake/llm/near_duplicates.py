@@ -33,8 +33,8 @@ REGISTERS = BANDS * BAND_ROWS
 REGISTER_BASE, RATE = 1.001, 20.0
 #: Pairs whose most likely similarity is lower than this (over five standard errors below the threshold) are not compared.
 LIKELY = 0.55
-#: Documents of one bucket that a task compares with each other at once.
-BLOCK = 256
+#: Weight of the documents that a task compares at once; one weighs its number of shingles plus ``EACH``.
+BLOCK, EACH = 1 << 20, 512
 
 _RNG = np.random.default_rng(11)
 _SEEDS = _RNG.integers(0, 1 << 63, REGISTERS, dtype=np.uint64)
@@ -142,20 +142,21 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(similar(F.size("members_a"), F.size("members_b"), shared)).select("a", "b")
 
 
-def links_in_blocks(rows: DataFrame) -> DataFrame:
-    """All remaining links inside buckets, one link for each two components that meet.
+def links_in_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """All remaining links inside groups, one link for each two components that meet.
 
-    ``rows`` has ``bucket``, ``id``, ``component``, ``registers`` and ``members``.
-    A bucket is cut into blocks of about ``BLOCK`` documents, and a task compares
-    one block with itself or with another.  It returns fewer links than it has rows.
+    ``rows`` has ``head`` (the group), ``id``, ``component``, ``n`` (the set's size) and
+    ``registers``; ``sets`` has the ``members`` of each id.  A group is cut into blocks
+    of about the weight ``BLOCK``, and a task compares one block with itself or with
+    another.  It returns fewer links than it has rows.
     """
-    counts = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = rows.join(counts, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    counts = rows.groupBy("head").agg(F.ceil(F.sum(F.col("n") + EACH) / BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(counts, "head").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = dealt.withColumn("other", other).select(
-        "bucket", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
-        "own", "id", "component", "registers", "members",
-    )
+        "head", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+        "own", "id", "component", "registers",
+    ).join(sets, "id")
     schema = schema_of(dealt.select(F.col("id").alias("a"), F.col("id").alias("b")), ["a", "b"], "_ int")[:2]
 
     def linked(table: pa.Table) -> pa.Table:
@@ -173,8 +174,10 @@ def links_in_blocks(rows: DataFrame) -> DataFrame:
         apart = table.column("first")[0].as_py() != table.column("second")[0].as_py()
         found = []
         for k in range(1, len(ids)):
-            near = likely_similarity(registers[:k], registers[k][None, :], sizes[:k], np.full(k, sizes[k])) >= LIKELY
-            for j in np.flatnonzero(near):
+            # About as many registers are equal as the sets are similar; the likelihood is worked out only where that is near enough.
+            some = np.flatnonzero((registers[:k] == registers[k]).sum(axis=1) >= LIKELY * REGISTERS)
+            near = likely_similarity(registers[some], registers[k][None, :], sizes[some], np.full(len(some), sizes[k])) >= LIKELY
+            for j in some[near]:
                 if (apart and own[j] == own[k]) or top(parts[j]) == top(parts[k]):
                     continue
                 shared = len(np.intersect1d(sets[j], sets[k], assume_unique=True))
@@ -184,7 +187,7 @@ def links_in_blocks(rows: DataFrame) -> DataFrame:
         kind = table.schema.field("id").type
         return pa.table([pa.array([a for a, _ in found], kind), pa.array([b for _, b in found], kind)], ["a", "b"])
 
-    return dealt.groupBy("bucket", "first", "second").applyInArrow(linked, schema)
+    return dealt.groupBy("head", "first", "second").applyInArrow(linked, schema)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,7 +200,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets count once in all that follows.  In every bucket the
     document with the smallest id is compared with the others; buckets that still
-    hold several components are then compared block by block, so groups of any
+    hold several components are then compared, in blocks, so groups of any
     size lose no link and no task gets a whole group.
     """
     spark = docs.sparkSession
@@ -227,16 +230,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Buckets of three or more in which documents other than the first one may still be linked.
     placed = met.where("n_rows > 2").join(parts.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "id"))
-    marks = [F.sum(F.xxhash64("id", F.lit(k)).cast("decimal(20,0)")).alias(f"ids_{k}") for k in (1, 2)]
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), *marks)
-    # Close copies meet in many buckets; one bucket of each set of documents is enough.
-    mixed = mixed.where("low != high").groupBy("n", "ids_1", "ids_2").agg(F.min("bucket").alias("bucket"))
-    rest = placed.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "id", "component")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    # Close copies meet in many buckets; those with the same first document are compared as one group, each document once.
+    rest = placed.join(mixed.select("bucket"), "bucket", "left_semi").select("head", "id", "component").distinct()
+    rest = rest.join(distinct.select("id", "n", "registers"), "id")
     rest = write_parquet(rest, f"{folder}/rest")
     if not rest.isEmpty():
         meant = rest.select("id").distinct()
         texts = full_sets(rows.join(meant, "id", "left_semi"), "id", "text").dropDuplicates(["id"])
-        more = links_in_blocks(rest.join(distinct.select("id", "registers"), "id").join(texts, "id"))
+        more = links_in_blocks(rest, texts)
         more = write_parquet(more, f"{folder}/more")
         if not more.isEmpty():
             parts = connected_components(links.unionByName(more))

@@ -61,15 +61,15 @@ def test_near_duplicates_match_all_pairs(spark):
 
 
 def test_blocks_find_links_that_bucket_heads_miss(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4 * (56 + near_duplicates.EACH))
     draw = random.Random(2)
     words = [str(draw.random()) for _ in range(100)]
     texts = {k: " ".join(words[3 * k : 3 * k + 60]) for k in range(12)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     sets = near_duplicates.full_sets(docs, "doc_id", "text")
-    rows = near_duplicates.sketch_documents(docs, "doc_id", "text").join(sets, "id")
-    rows = rows.withColumns({"bucket": F.lit(1).cast("long"), "component": F.col("id")})
-    links = near_duplicates.links_in_blocks(rows.select("bucket", "id", "component", "registers", "members"))
+    rows = near_duplicates.sketch_documents(docs, "doc_id", "text").withColumnRenamed("n_shingles", "n")
+    rows = rows.withColumns({"head": F.lit(0).cast("long"), "component": F.col("id")})
+    links = near_duplicates.links_in_blocks(rows.select("head", "id", "component", "n", "registers"), sets)
     parts = {row.node: row.component for row in connected_components(links).collect()}
     _, groups = plain_groups(texts)
     assert {k: parts.get(k, k) for k in texts} == groups and len(set(groups.values())) < 12
