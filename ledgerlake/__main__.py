@@ -17,13 +17,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import analytics, load, prices, quality, reconciliation
+from .plans import analytics, history, load, prices, quality, reconciliation
 from .streaming import failures, prices as price_stream
 
 
 def jobs() -> dict:
     out = {}
-    for module in (analytics, prices, quality, reconciliation, load, failures, price_stream):
+    for module in (analytics, history, prices, quality, reconciliation, load, failures, price_stream):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
