@@ -2,14 +2,14 @@
 
 Profit-and-loss, balance-sheet and cash-flow rows arrive as one stream (each
 row carried as JSON with its table name, so the three schemas share a stream);
-companies is a static table.  Every micro-batch lands its rows per table in
-``received/<table>/batch_id=N`` and then publishes ``counts/batch_id=N``: the
-failure summary over everything received so far.  Rules over several rows
+companies is a static table.  Every micro-batch lands its rows per table under
+``received/<table>`` and then publishes under ``counts`` the failure summary
+over everything received so far.  Rules over several rows
 (duplicate keys, coverage, exact copies) therefore see all rows received, so a
 count may fall as well as rise between batches.
 
-Replays after a restart find committed batch folders and skip them, so rows
-are never counted twice.  The recount reads the landed statement rows, which
+A batch is committed as a whole (see :mod:`.batches`), so rows are never counted
+twice, whenever a run stops.  The recount reads the landed statement rows, which
 are small next to the price feed (one row per company and period).
 """
 
@@ -24,30 +24,28 @@ from ..operators.normalise import normalise_table
 from ..operators.quality import table_failures
 from ..operators.reconcile import parent_ids
 from ..plans.quality import FAILURE_SUMMARY_SQL, summarise_failures
-from ..storage import exists, new_run_folder
+from ..storage import new_run_folder
 from ..tables import COMPANIES, SPECS, STATEMENTS
-from .batches import committed
+from .batches import attempt_folder, commit, committed_rows, file_stream, is_committed
 
 SUMMARY_COLUMNS = ("rule_id", "severity", "table_name", "failures", "companies")
 
 
+def statement_path(folder: str, name: str) -> str:
+    """Files, or folders of part files, that hold the table's rows."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
 def statement_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The three statement tables of ``folder`` as one stream of (table_name, source order, row JSON)."""
     parts = []
     for spec in STATEMENTS:
-        glob = f"{spec.name}*.parquet"
-        schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-        stream = (
-            spark.readStream.schema(schema)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder)
-        )
+        stream = file_stream(spark, statement_path(folder, spec.name), max_files_per_trigger)
         parts.append(stream.select(
             F.lit(spec.name).alias("table_name"),
             F.col("source_file"),
             F.col("source_row"),
-            F.to_json(F.struct(*[F.col(c) for c in schema.fieldNames()])).alias("row"),
+            F.to_json(F.struct(*stream.columns)).alias("row"),
         ))
     return union_all(parts)
 
@@ -55,39 +53,32 @@ def statement_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 def failure_count_writer(companies: DataFrame, folder: str, schemas: dict):
     """foreachBatch function: land the batch's rows, then publish the recount."""
     parents = parent_ids(normalise_table(companies, COMPANIES))
+    log = f"{folder}/commits"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for spec in STATEMENTS:
-            target = f"{folder}/received/{spec.name}/batch_id={batch_id}"
-            if committed(spark, target):
-                continue
-            rows = batch.where(F.col("table_name") == spec.name).select(
-                F.from_json("row", schemas[spec.name]).alias("r")
-            ).select("r.*")
-            rows.write.mode("append").parquet(target)
-        counts_target = f"{folder}/counts/batch_id={batch_id}"
-        if committed(spark, counts_target):
+        if is_committed(spark, log, batch_id):
             return
-        failures = []
+        attempt, failures = attempt_folder(batch_id), []
         for spec in STATEMENTS:
-            path = f"{folder}/received/{spec.name}"
-            if exists(spark, path):
-                received = spark.read.parquet(path).drop("batch_id")
-                frame = normalise_table(received, SPECS[spec.name], keep_raw_measures=True)
-                failures.append(table_failures(frame, SPECS[spec.name], parents))
-        if not failures:
-            return
-        summarise_failures(union_all(failures)).write.mode("append").parquet(counts_target)
+            table = f"{folder}/received/{spec.name}"
+            earlier = committed_rows(spark, log, table)
+            rows = batch.where(F.col("table_name") == spec.name).select(F.from_json("row", schemas[spec.name]).alias("r"))
+            rows.select("r.*").write.parquet(f"{table}/{attempt}")
+            received = spark.read.schema(schemas[spec.name]).parquet(f"{table}/{attempt}")
+            if earlier is not None:
+                received = received.unionByName(earlier.drop("batch_id"))
+            frame = normalise_table(received, SPECS[spec.name], keep_raw_measures=True)
+            failures.append(table_failures(frame, SPECS[spec.name], parents))
+        summarise_failures(union_all(failures)).write.parquet(f"{folder}/counts/{attempt}")
+        commit(spark, log, attempt)
 
     return write
 
 
 def start_failure_counts(spark: SparkSession, folder: str, companies: DataFrame, out: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    schemas = {
-        s.name: spark.read.option("pathGlobFilter", f"{s.name}*.parquet").parquet(folder).schema for s in STATEMENTS
-    }
+    schemas = {s.name: spark.read.parquet(statement_path(folder, s.name)).schema for s in STATEMENTS}
     writer = statement_stream(spark, folder).writeStream.foreachBatch(failure_count_writer(companies, out, schemas))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -96,12 +87,11 @@ def start_failure_counts(spark: SparkSession, folder: str, companies: DataFrame,
 
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
     """Counts published by the latest batch."""
-    path = f"{out}/counts"
-    if not exists(spark, path):
+    counts = committed_rows(spark, f"{out}/commits", f"{out}/counts")
+    if counts is None:
         return spark.createDataFrame(
             [], "rule_id string, severity string, table_name string, failures bigint, companies bigint"
         )
-    counts = spark.read.parquet(path)
     last = counts.agg(F.max("batch_id").alias("batch_id"))
     return counts.join(last, "batch_id", "left_semi").select(*SUMMARY_COLUMNS)
 

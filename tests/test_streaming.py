@@ -57,7 +57,7 @@ def test_price_stream_restarts_without_loss_or_doubles(spark, odd, tmp_path):
     expected = prices.daily_price_series(spark, odd)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    orphans = spark.read.parquet(str(out / "orphans"))
+    orphans = price_stream.read_orphans(spark, str(out / "daily"), str(out / "orphans"))
     raw_orphans = spark.read.parquet(f"{odd}/stock_prices.parquet").count() - spark.read.parquet(
         str(out / "daily")).count()
     assert orphans.count() <= raw_orphans
@@ -73,3 +73,46 @@ def test_failure_counts_stream_matches_summary(spark, odd, tmp_path):
         F.col("table_name").isin("profitandloss", "balancesheet", "cashflow")
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def _same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_price_stream_reads_shuffled_part_files(spark, odd, tmp_path):
+    raw = spark.read.parquet(f"{odd}/stock_prices.parquet")
+    raw.repartition(3, F.xxhash64("id", "source_row")).write.parquet(str(tmp_path / "stock_prices.parquet"))
+    spark.read.parquet(f"{odd}/companies.parquet").write.parquet(str(tmp_path / "companies.parquet"))
+    assert _same(price_stream.streaming_price_ingest(spark, str(tmp_path)), prices.daily_price_series(spark, odd))
+
+
+def test_replayed_price_batch_counts_once(spark, odd, tmp_path, monkeypatch):
+    companies = spark.read.parquet(f"{odd}/companies.parquet")
+    batch = spark.read.parquet(f"{odd}/stock_prices.parquet")
+    table, orphans = str(tmp_path / "daily"), str(tmp_path / "orphans")
+    write = price_stream.daily_batch_writer(companies, table, orphans)
+    with monkeypatch.context() as stopped:  # a run that ends after its files appeared, before its commit
+        stopped.setattr(price_stream, "commit", lambda *_: None)
+        write(batch, 0)
+    assert price_stream.read_daily_table(spark, table).isEmpty()
+    write(batch, 0)
+    write(batch, 0)
+    assert _same(price_stream.read_daily_table(spark, table), prices.daily_price_series(spark, odd))
+    assert price_stream.read_orphans(spark, table, orphans).select("batch_id").distinct().count() == 1
+
+
+def test_replayed_statement_batch_counts_once(spark, odd, tmp_path, monkeypatch):
+    schemas = {s: spark.read.parquet(f"{odd}/{s}.parquet").schema for s in ("profitandloss", "balancesheet", "cashflow")}
+    rows = [
+        spark.read.parquet(f"{odd}/{s}.parquet").select(F.lit(s).alias("table_name"), F.to_json(F.struct("*")).alias("row"))
+        for s in schemas
+    ]
+    batch = rows[0].union(rows[1]).union(rows[2])
+    write = failure_stream.failure_count_writer(spark.read.parquet(f"{odd}/companies.parquet"), str(tmp_path), schemas)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(failure_stream, "commit", lambda *_: None)
+        write(batch, 0)
+    write(batch, 0)
+    write(batch.limit(0), 1)
+    expected = quality.failure_summary(spark, odd).where(F.col("table_name").isin(*schemas))
+    assert _same(failure_stream.latest_counts(spark, str(tmp_path)), expected)
