@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ from ..operators.reconcile import (
     orphans,
     parent_ids,
 )
-from ..storage import base_folder, exists, write_csv_report, write_parquet
+from ..storage import base_folder, exists, new_run_folder, write_csv_report, write_parquet
 from ..tables import ALL_TABLES, COMPANIES, SPECS, STOCK_PRICES, TableSpec
 from . import duckdb_sql
 from .tables import SourceTables
@@ -134,9 +135,15 @@ def _load_child(spark: SparkSession, t: SourceTables, spec: TableSpec, run: str,
     return (spec.name, source, 0, source, 0, REJECTED + gate_result["failed_check"])
 
 
+def new_run(warehouse: str) -> tuple[str, str]:
+    """Id and folder of a new run."""
+    run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    return run_id, f"{warehouse}/runs/{run_id}"
+
+
 def full_reload(spark: SparkSession, root: str, warehouse: str | None = None, aliases=None,
-                parallel_tables: int = 4) -> DataFrame:
-    """Reload all twelve tables from scratch and return the audit (one row per table).
+                parallel_tables: int = 4, tables: Sequence[str] | None = None) -> DataFrame:
+    """Reload all twelve tables (or companies and the named ``tables``) from scratch and return the audit, a row per table.
 
     Per table: normalise, flag orphans against the source companies, keep the
     first row per business key, report conflicts, run the constraint gate
@@ -146,8 +153,7 @@ def full_reload(spark: SparkSession, root: str, warehouse: str | None = None, al
     is published after every table is processed.
     """
     warehouse = warehouse or default_warehouse(spark)
-    run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    run = f"{warehouse}/runs/{run_id}"
+    run_id, run = new_run(warehouse)
     t = SourceTables(spark, root, aliases)
 
     # companies: normalised only, no quarantine or de-duplication
@@ -164,7 +170,7 @@ def full_reload(spark: SparkSession, root: str, warehouse: str | None = None, al
         stored_parents = source_parents.limit(0)
         audit = [("companies", source_rows, 0, source_rows, 0, REJECTED + gate_result["failed_check"])]
 
-    children = [s for s in ALL_TABLES if s.name != "companies"]
+    children = [s for s in ALL_TABLES if s.name != "companies" and (tables is None or s.name in tables)]
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
         audit += list(pool.map(lambda s: _load_child(spark, t, s, run, source_parents, stored_parents), children))
 
@@ -199,19 +205,24 @@ def stored_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 # --------------------------------------------------------------------------- schema bootstrap
 
 
-def schema_bootstrap(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def schema_bootstrap(spark: SparkSession, root: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Create an empty typed stored table for each dataset that has none; describe all twelve.
 
-    ``root`` is only checked for the raw tables' presence; no rows are read.
+    Before the first load this publishes a run of empty tables, so readers of stored
+    tables work from the start.  Reads no rows, and nothing from ``root``.
     """
-    del root
     warehouse = warehouse or default_warehouse(spark)
+    run, run_id = published_run(spark, warehouse), None
+    if run is None:
+        run_id, run = new_run(warehouse)
     rows = []
     for spec in ALL_TABLES:
-        path = f"{warehouse}/tables/{spec.name}"
+        path = f"{run}/tables/{spec.name}"
         if not exists(spark, path):
             empty_table(spark, spec).write.mode("errorifexists").parquet(path)
         rows.append((spec.name, list(spec.column_names), [t for _, t in spec.columns], list(spec.business_key)))
+    if run_id is not None:
+        publish(spark, warehouse, run_id, run)
     return spark.createDataFrame(
         rows, "table_name string, columns array<string>, types array<string>, business_key array<string>"
     )
@@ -220,19 +231,6 @@ def schema_bootstrap(spark: SparkSession, root: str, warehouse: str | None = Non
 # --------------------------------------------------------------------------- computed ratios
 
 
-def stored_statements(t: SourceTables) -> tuple[DataFrame, DataFrame]:
-    """P&L and balance-sheet rows a full reload stores (empty when the gate rejects a table)."""
-    companies = t.loaded("companies")
-    companies_ok = gate_counts(companies, COMPANIES, None).first()["passed"]
-    parents = parent_ids(companies) if companies_ok else parent_ids(companies).limit(0)
-    out = []
-    for name in ("profitandloss", "balancesheet"):
-        rows = t.loaded(name)
-        ok = gate_counts(rows, SPECS[name], parents).first()["passed"]
-        out.append(rows if ok else rows.limit(0))
-    return out[0], out[1]
-
-
 def replace_computed_ratios(ratios: DataFrame, path: str) -> DataFrame:
     """Replace the computed-ratio table at ``path`` and return the new rows; an empty result leaves the stored rows.
 
@@ -254,13 +252,19 @@ def read_computed_ratios(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(published_run(spark, path))
 
 
-def ratio_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Recompute ratios from the stored statements and replace ``computed_ratios`` (vendor ratios untouched)."""
-    warehouse = warehouse or default_warehouse(spark)
-    pnl, bs = stored_statements(SourceTables(spark, root))
+def refresh_ratios(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Recompute ratios from the warehouse's stored statements and replace ``computed_ratios`` (vendor ratios untouched)."""
+    pnl, bs = (stored_table(spark, warehouse, name) for name in ("profitandloss", "balancesheet"))
     return replace_computed_ratios(ratios_from_statements(pnl, bs), f"{warehouse}/computed_ratios")
 
 
+def ratio_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load the statements of ``root`` into a warehouse of their own and compute the ratios from what was stored."""
+    warehouse = new_run_folder(spark, "ratio_refresh")
+    full_reload(spark, root, warehouse, tables=("profitandloss", "balancesheet"))
+    return refresh_ratios(spark, warehouse)
+
+
 # --------------------------------------------------------------------------- price drops
 
 

@@ -54,14 +54,26 @@ def test_price_drop_is_appended_when_it_passes(spark, tmp_path):
     assert stored == {1: 10.0, 2: 11.0}
 
 
-def test_schema_bootstrap_leaves_existing_tables(spark, small, tmp_path):
+def test_bootstrap_reload_and_refresh_share_stored_tables(spark, odd, tmp_path):
     warehouse = str(tmp_path / "warehouse")
-    spark.createDataFrame([("X", "kept")], "id string, company_name string").write.parquet(f"{warehouse}/tables/companies")
-    rows = {r.table_name: r for r in load.schema_bootstrap(spark, small, warehouse=warehouse).collect()}
+    rows = {r.table_name: r for r in load.schema_bootstrap(spark, warehouse=warehouse).collect()}
     assert set(rows) == {s.name for s in ALL_TABLES}
     assert rows["stock_prices"].types[2] == "date" and rows["stock_prices"].business_key == ["company_id", "date"]
-    assert spark.read.parquet(f"{warehouse}/tables/companies").count() == 1
-    assert spark.read.parquet(f"{warehouse}/tables/profitandloss").count() == 0
+    assert all(load.stored_table(spark, warehouse, name).isEmpty() for name in rows)
+    assert load.refresh_ratios(spark, warehouse).isEmpty()
+
+    audit = load.full_reload(spark, odd, warehouse, tables=("profitandloss", "balancesheet")).collect()
+    stored = {r.table_name: load.stored_table(spark, warehouse, r.table_name).count() for r in audit}
+    assert stored == {r.table_name: r.loaded_rows for r in audit}
+    load.schema_bootstrap(spark, warehouse=warehouse)  # adds the tables that this load left out, and changes no other
+    assert load.stored_table(spark, warehouse, "stock_prices").isEmpty()
+    assert {name: load.stored_table(spark, warehouse, name).count() for name in stored} == stored
+
+    pnl, bs = (load.stored_table(spark, warehouse, name) for name in ("profitandloss", "balancesheet"))
+    expected = pnl.join(bs, ["company_id", "year"]).count()
+    assert load.refresh_ratios(spark, warehouse).count() == expected
+    if expected:
+        assert load.read_computed_ratios(spark, f"{warehouse}/computed_ratios").count() == expected
 
 
 def test_command_line_writes_a_result(spark, small, tmp_path):
