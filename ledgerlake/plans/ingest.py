@@ -8,7 +8,6 @@ counts reach the driver.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -66,9 +65,13 @@ def ingest_workbook_folders(spark: SparkSession, folders: Sequence[str], header_
 
     Same-stem files from different drops are combined by column name; lineage
     columns ``source_file`` and ``source_row`` record where each row was read.
+    Raises when there is no workbook.
     """
     run = run or new_run_folder(spark, "workbook_ingest")
-    return _tables(_land_cells(spark, folders, run), header_row, header_rows)
+    tables = _tables(_land_cells(spark, folders, run), header_row, header_rows)
+    if not tables:
+        raise MissingWorkbooks(f"no workbooks in {', '.join(folders)}")
+    return tables
 
 
 def _present(spark: SparkSession, path: str) -> bool:
@@ -107,8 +110,9 @@ def ingest_manifest(spark: SparkSession, core_folder: str, supporting_folder: st
 
 def stems_in(spark: SparkSession, folder: str) -> set[str]:
     """File stems of the ``.xlsx`` files directly in ``folder`` (file listing only; contents are not read)."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path")
-    return {posixpath.splitext(posixpath.basename(r.path))[0] for r in listing.collect()}
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    stems = listing.select(F.regexp_extract("path", r"([^/]*)\.xlsx$", 1).alias("stem")).distinct()
+    return {r.stem for r in stems.collect()}
 
 
 def ingest_two_roots(spark: SparkSession, raw_root: str, supporting_root: str,

@@ -165,8 +165,7 @@ def company_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def save_validation_report(failures: DataFrame, report_path: str, stage_path: str) -> DataFrame:
     """Land the failures once as Parquet, write the CSV report from it, return the landed rows."""
     landed = write_parquet(failures, stage_path)
-    ordered = landed.select(*Q.FAILURE_COLUMNS).orderBy(*Q.FAILURE_COLUMNS)
-    write_csv_report(ordered, report_path)
+    write_csv_report(landed.select(*Q.FAILURE_COLUMNS), report_path)
     return landed
 
 

@@ -12,7 +12,3 @@ def table_path(root: str, name: str) -> str:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Lazy scan of one raw table; projections and filters downstream reach the Parquet reader."""
     return spark.read.parquet(table_path(root, name))
-
-
-def read_raw_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return {n: read_raw(spark, root, n) for n in names}

@@ -154,6 +154,11 @@ def header_offsets(cells: DataFrame, default, per_stem: Mapping[str, int] | None
 
 
 _HEADER = f"transform(cells, h -> replace(lower({strip_ws_sql('h')}), ' ', '_'))"
+#: A name that an earlier column of the sheet has gets the number of the repeat.
+_UNIQUE_HEADER = (
+    "transform(header, (h, i) -> CASE WHEN h != '' AND array_contains(slice(header, 1, i), h) "
+    "THEN concat(h, '.', size(filter(slice(header, 1, i), e -> e = h))) ELSE h END)"
+)
 _MISSING = "array(" + ", ".join(lit(t) for t in MISSING_TOKENS) + ")"
 
 
@@ -162,13 +167,13 @@ def sheet_rows(cells: DataFrame, default_header=0, per_stem: Mapping[str, int] |
 
     Returns ``(rows, headers)``: rows as ``(path, stem, sheet_row, row map<header, text>)``
     with unnamed columns (blank or ``unnamed:``) left out and rows whose cells are
-    all missing dropped; headers as ``(path, stem, position, name)``.  The header
+    all missing, unnamed ones included, dropped; headers as ``(path, stem, position, name)``.  The header
     is sheet row ``header_at + 1``, so a title row above it is skipped.
     """
     marked = header_offsets(cells, default_header, per_stem)
     headers = marked.where(F.col("sheet_row") == F.col("header_at") + 1).select(
         "path", "stem", F.col("sheet_row").alias("header_row"), F.expr(_HEADER).alias("header")
-    )
+    ).withColumn("header", F.expr(_UNIQUE_HEADER))
     data = marked.join(headers.drop("stem"), "path").where(F.col("sheet_row") > F.col("header_row"))
     named = "e.header IS NOT NULL AND e.header != '' AND NOT startswith(e.header, 'unnamed:')"
     rows = data.select(
@@ -177,7 +182,7 @@ def sheet_rows(cells: DataFrame, default_header=0, per_stem: Mapping[str, int] |
                "e -> struct(e.header, e.cells)))").alias("row"),
         F.expr(f"map_from_entries(transform(filter(arrays_zip(header, dated), e -> {named}), "
                "e -> struct(e.header, coalesce(e.dated, false))))").alias("dated"),
-    ).where(F.expr(f"exists(map_values(row), v -> v IS NOT NULL AND NOT array_contains({_MISSING}, v))"))
+    ).where(F.expr(f"exists(cells, v -> v IS NOT NULL AND NOT array_contains({_MISSING}, v))"))
     positions = headers.select("path", "stem", F.posexplode("header").alias("position", "name"))
     return rows, positions
 
@@ -202,10 +207,13 @@ def raw_tables(rows: DataFrame, columns: Mapping[str, list[tuple[str, bool]]]) -
 
     Cells are text, except that a column whose every filled cell is date-styled
     becomes a date column (as sheet readers type such columns), so a period
-    column typed as dates keeps its date-ness.
+    column typed as dates keeps its date-ness.  In a period column that also holds
+    text, a date cell stands for its month.
     """
     def cell(name: str, all_dates: bool):
         value = F.col("row").getItem(name)
+        if name == "year" and not all_dates:
+            value = F.when(F.col("dated").getItem(name), F.substring(value, 1, 7)).otherwise(value)
         return (F.to_date(value) if all_dates else value).alias(name)
 
     return {

@@ -58,9 +58,6 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType([StructField(c, _spark_type(t), True) for c, t in self.columns])
 
-    def key_columns(self) -> tuple[str, ...]:
-        return self.business_key
-
 
 def _spark_type(name: str) -> DataType:
     return {
