@@ -35,6 +35,8 @@ REGISTER_BASE, RATE = 1.001, 20.0
 LIKELY = 0.55
 #: Weight of the documents that a task compares at once; one weighs its number of shingles plus ``EACH``.
 BLOCK, EACH = 1 << 20, 512
+#: Ids are sent to every task if they take at most so many bytes there; one takes its length plus ``EACH_ID``.
+SENT, EACH_ID = 64 << 20, 48
 
 _RNG = np.random.default_rng(11)
 _SEEDS = _RNG.integers(0, 1 << 63, REGISTERS, dtype=np.uint64)
@@ -85,7 +87,6 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         sets = shingle_sets(batch.column("text"))
         registers = sketches(sets)
         digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        bands = registers.reshape(len(sets), BANDS, BAND_ROWS).astype(np.uint64)
         return pa.record_batch(
             [
                 batch.column("id"),
@@ -100,6 +101,16 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_slices(rows, "text", sketched, schema_of(rows, ["id"], "n_shingles long, digest binary, registers binary"))
 
 
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``id`` is one of ``ids``.
+
+    Few ids go to the texts.  Texts are shuffled to the ids only where these take
+    more than ``SENT`` bytes.
+    """
+    weight = ids.agg(F.sum(F.octet_length(F.col("id").cast("string")) + EACH_ID)).first()[0] or 0
+    return rows.join(F.broadcast(ids) if weight <= SENT else ids, "id", "left_semi")
+
+
 def full_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id`` and the full sorted set of shingles (``members``) of every document."""
 
@@ -223,7 +234,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = write_parquet(likely_pairs(pairs.join(side("b"), "b").join(side("a"), "a")), f"{folder}/pairs")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     meant = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = write_parquet(full_sets(rows.join(meant, "id", "left_semi"), "id", "text").dropDuplicates(["id"]), f"{folder}/sets")
+    sets = write_parquet(full_sets(with_ids(rows, meant), "id", "text").dropDuplicates(["id"]), f"{folder}/sets")
     links = write_parquet(confirmed(pairs, sets), f"{folder}/links")
     parts = connected_components(links)
 
@@ -237,7 +248,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = write_parquet(rest, f"{folder}/rest")
     if not rest.isEmpty():
         meant = rest.select("id").distinct()
-        texts = full_sets(rows.join(meant, "id", "left_semi"), "id", "text").dropDuplicates(["id"])
+        texts = full_sets(with_ids(rows, meant), "id", "text").dropDuplicates(["id"])
         more = links_in_blocks(rest, texts)
         more = write_parquet(more, f"{folder}/more")
         if not more.isEmpty():

@@ -75,6 +75,16 @@ def test_blocks_find_links_that_bucket_heads_miss(spark, monkeypatch):
     assert {k: parts.get(k, k) for k in texts} == groups and len(set(groups.values())) < 12
 
 
+@pytest.mark.parametrize("sent", [0, 1 << 20])
+def test_rows_of_ids_however_many_they_are(spark, monkeypatch, sent):
+    monkeypatch.setattr(near_duplicates, "SENT", sent)
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")], "id long, text string")
+    ids = rows.select("id").where("id != 3").distinct()
+    found = near_duplicates.with_ids(rows, ids)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a"), (1, "b"), (2, None)]
+    assert near_duplicates.with_ids(rows, ids.where("false")).collect() == []
+
+
 def test_registers_merge_and_estimate():
     draw = np.random.default_rng(4)
     members = draw.integers(0, 1 << 63, 3000, dtype=np.uint64)
