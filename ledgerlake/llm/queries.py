@@ -28,10 +28,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """Text of every document without the passages of several lines that an earlier document has, and what was removed."""
+    """Text of every document without the passages that an earlier document has, and what was removed."""
     found = line_chunks.remove_repeated_chunks(documents(spark, folder).select("doc_id", "text"))
-    lines = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["begin"])
-    return found.select("doc_id", "text", "removed", lines.cast("long").alias("n_removed_lines"))
+    return found.select("doc_id", "text", "removed", "n_removed_lines")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,25 +105,58 @@ def test_components_of_a_long_chain(spark):
 def test_repeated_chunks_are_removed_once(spark):
     draw = random.Random(6)
     line = lambda: " ".join("".join(draw.choices("abcdef", k=4)) for _ in range(8))
-    passage = [line() for _ in range(12)]
+    passage, short = [line() for _ in range(12)], [line() for _ in range(5)]
     texts = {k: "\n".join([line(), line(), *passage, line()]) for k in range(6)}
     texts |= {6: None, 7: "", 8: "single line", 9: texts[0]}
+    # Too few words to be found whole; chunks inside them are removed.
+    texts |= {k: "\n".join([line(), *short, line()]) for k in range(10, 13)}
     docs = spark.createDataFrame([(k, t, "x") for k, t in texts.items()], "doc_id long, text string, removed string")
     found = {row.doc_id: row for row in line_chunks.remove_repeated_chunks(docs.repartition(3)).collect()}
     assert sorted(found) == sorted(texts)
     seen: set[str] = set()
     for k in sorted(texts):
-        lines, gone = (texts[k] or "").split("\n"), set()
-        for begin, end, _ in line_chunks.line_chunks(texts[k]):
-            piece = "\n".join(lines[begin:end])
-            gone |= set(range(begin, end)) if piece in seen else set()
-            seen.add(piece)
+        text = texts[k] or ""
+        lines, gone = text.split("\n"), set()
+        for begin, end in line_chunks.line_chunks(text):
+            first = text.count("\n", 0, begin)
+            gone |= set(range(first, first + text.count("\n", begin, end) + 1)) if text[begin:end] in seen else set()
+            seen.add(text[begin:end])
+        if 0 < k < 6:
+            gone |= set(range(2, 14))
+        if k == 9:
+            gone = set(range(15))
         left = None if texts[k] is None else "\n".join(text for place, text in enumerate(lines) if place not in gone)
-        assert found[k].text == left
-    assert found[0].text == texts[0] and sum(text in found[3].text for text in passage) < 8
+        assert found[k].text == left and found[k].n_removed_lines == len(gone)
+    assert found[0].text == texts[0] and not any(text in found[3].text for text in passage)
     assert line_chunks.remove_repeated_chunks(docs.where("false")).collect() == []
 
 
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_passages_of_few_lines_are_removed_whole(spark, monkeypatch, sent):
+    monkeypatch.setattr(line_chunks, "SENT", sent)
+    draw = random.Random(7)
+    words = lambda n: " ".join("".join(draw.choices("abcdef", k=5)) for _ in range(n)) + "."
+    texts, expected = {}, {}
+    for n in range(1, 6):
+        passage = "\n".join(words(60 // n) for _ in range(n))
+        for copy in range(3):
+            before, after = words(9), words(9)
+            texts[10 * n + copy] = f"{before}\n{passage}\n{after}"
+            expected[10 * n + copy] = texts[10 * n + copy] if copy == 0 else f"{before}\n{after}"
+    # Sentences inside longer lines, with a short one at each end, and a passage from the middle of a line to that of another.
+    inside = " ".join([words(2), words(55), words(3)])
+    across = f"{words(30)}\n{words(30)}"
+    for k, passage in ((100, inside), (200, across)):
+        for copy in range(3):
+            before, after = words(9), words(9)
+            texts[k + copy] = f"{before} {passage} {after}"
+            expected[k + copy] = texts[k + copy] if copy == 0 else before + ("\n" if "\n" in passage else " ") + after
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {row.doc_id: row for row in line_chunks.remove_repeated_chunks(docs.repartition(3)).collect()}
+    assert {k: row.text for k, row in found.items()} == expected
+    assert [texts[101][span.begin : span.end] for span in found[101].removed] == [inside]
+
+
 def test_flow_is_cheapest():
     arcs = [("s", "a", 5, 0), ("s", "b", 4, 0), ("a", "x", 9, 1), ("a", "y", 9, 3), ("b", "x", 9, 1), ("b", "y", 9, 1), ("x", "t", 5, 0), ("y", "t", 4, 0)]
     assert flow.min_cost_flow(arcs, "s", "t") == [5, 4, 5, 0, 0, 4, 5, 4]
