@@ -35,8 +35,10 @@ INLINE = frozenset(
 )
 #: Blocks of text themselves; what holds them is a part of the page.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr td th caption".split())
-#: Elements, and words in a class, id or role, that hold everything but the article.
-FURNITURE = frozenset("head title nav header footer aside form button select option dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold everything but the article.
+FURNITURE = frozenset("head title nav header footer aside button select option dialog menu".split())
+#: Words in a class, id or role that furniture often has, but also what surrounds an article, as forms do.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|dialog|disqus|footer|header|masthead|menu|modal|nav\w*"
     r"|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
@@ -44,39 +46,69 @@ FURNITURE_NAMES = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。，]")
+#: An element with such a name is no furniture if it has the lower share of the text and an element that articles have,
+#: or the higher one in a page whose article is not marked elsewhere.
+MOST, MUCH = 2 / 3, 1 / 3
+ARTICLE = frozenset("article main h1".split())
 #: Share of the highest score from which a path is content.
 THRESHOLD = 0.3
 
 
 @dataclass
 class Block:
-    """A stretch of text between two block boundaries: its tag path, the part of the page that it lies in, and its text."""
+    """A stretch of text between two block boundaries: its tag path, the part of the page that it lies in, its text, and the doubtful elements around it."""
 
     path: tuple[str, ...]
     part: tuple[str, ...]
     text: str
+    doubtful: tuple[int, ...] = ()
+
+
+def without_furniture(blocks: list[Block], with_article: set[int], marked: bool) -> list[Block]:
+    """``blocks`` without those in doubtful elements that hold little of the text or, if the article is ``marked`` outside them all, no article.
+
+    The largest elements come first.  What is in one that stays counts as text of the
+    page for those after it, such as a sidebar inside a wrapper.
+    """
+    sizes: dict[int, int] = {}
+    for block in blocks:
+        for k in block.doubtful:
+            sizes[k] = sizes.get(k, 0) + len(block.text)
+    stay: set[int] = set()
+    for k in sorted(sizes, key=lambda k: (-sizes[k], k)):
+        plain = sum(len(block.text) for block in blocks if stay.issuperset(block.doubtful))
+        share = sizes[k] / (sizes[k] + plain)
+        if share < MUCH:
+            break
+        if k in with_article or (share >= MOST and not marked):
+            stay.add(k)
+    return [block for block in blocks if stay.issuperset(block.doubtful)]
 
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, without those in furniture; entities are decoded and white space is squeezed."""
     blocks: list[Block] = []
     stack: list[tuple[str, str, bool]] = []  # tag, name in the path, furniture
+    around: list[tuple[int, ...]] = []  # for each element of the stack, the doubtful ones that it lies in
+    with_article: set[int] = set()
+    n_doubtful, marked = 0, False
     open_text: list[str] = []
     at: tuple[str, ...] = ()
+    inside: tuple[int, ...] = ()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(open_text)).split())
         open_text.clear()
         if text:
             depth = next((k for k, name in enumerate(at) if name.partition(".")[0] in TEXT_BLOCKS | INLINE), len(at))
-            blocks.append(Block(at, at[:depth], text))
+            blocks.append(Block(at, at[:depth], text, inside))
 
     for token in TOKENS.finditer(page):
         tag = (token["tag"] or "").lower()
         if token["text"]:
             if not (stack and stack[-1][2]):
                 if not open_text or not "".join(open_text).strip():
-                    at = tuple(name for _, name, _ in stack)
+                    at, inside = tuple(name for _, name, _ in stack), around[-1] if around else ()
                 open_text.append(token["text"])
         elif tag in INLINE and tag == "br":
             open_text.append(" ")
@@ -85,7 +117,7 @@ def page_blocks(page: str) -> list[Block]:
                 close()
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             if depth is not None:
-                del stack[depth:]
+                del stack[depth:], around[depth:]
         elif tag:
             if tag not in INLINE:
                 close()
@@ -93,13 +125,23 @@ def page_blocks(page: str) -> list[Block]:
                 ends = tag if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else "p"
                 depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == ends), None)
                 if depth is not None and all(name in INLINE | {ends} for name, _, _ in stack[depth:]):
-                    del stack[depth:]
+                    del stack[depth:], around[depth:]
             if tag not in VOID:
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(token["attributes"]))
-                aside = (bool(stack) and stack[-1][2]) or tag in FURNITURE or (tag not in ("html", "body") and bool(FURNITURE_NAMES.search(names)))
+                aside = (bool(stack) and stack[-1][2]) or tag in FURNITURE
+                doubtful = tag == "form" or (tag not in HEADINGS | {"html", "body"} and bool(FURNITURE_NAMES.search(names)))
+                outer = around[-1] if around else ()
+                if doubtful and tag in INLINE:
+                    aside = True  # part of a block, so too small to hold an article
+                elif doubtful and not aside:
+                    outer, n_doubtful = (*outer, n_doubtful), n_doubtful + 1
+                if tag in ARTICLE and not aside:
+                    with_article.update(outer)
+                    marked |= not outer and tag != "h1"
                 stack.append((tag, f"{tag}.{names}" if names else tag, aside))
+                around.append(outer)
     close()
-    return blocks
+    return without_furniture(blocks, with_article, marked)
 
 
 def content_parts(blocks: list[Block]) -> set[tuple[str, ...]]:

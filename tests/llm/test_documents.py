@@ -142,6 +142,28 @@ PAGES = {
         "<div class='comments'><p>A reader says, at length, that this is wrong, wrong, wrong.</p></div><script>var a='<p>no</p>'</script>",
         "Some long text, which goes on, and on.",
     ),
+    "article in a wrapper": (
+        "<body><p>A blog.</p><div class='content-sidebar-wrap'><div><h2 id='related-work'>Related work</h2><p>Some long text, which goes on, and on,"
+        " and on.</p><p>More of it follows here, as one would expect, and then it ends.</p></div><div class='sidebar'><p>Other posts, by others.</p></div></div>",
+        "Related work\nSome long text, which goes on, and on, and on.\nMore of it follows here, as one would expect, and then it ends.",
+    ),
+    "article with a name": (
+        "<body><article class='post has-comments'><h1>A title</h1><p>Some long text, which goes on, and on.</p><div class='share'>Share it, now.</div></article>"
+        "<div id='comments'><p>A reader says, at length, that it is wrong.</p></div>",
+        "A title\nSome long text, which goes on, and on.",
+    ),
+    "page in a form": (
+        "<body><form id='aspnetForm'><div class='menu'>Home, news, contact.</div><div><h1>A title</h1><p>Some long text, which goes on, and on.</p></div></form>",
+        "A title\nSome long text, which goes on, and on.",
+    ),
+    "notice longer than the article": (
+        "<body><div class='ad'><p>Buy this, and that, and all of those, now, today, here.</p></div><article><p>A short text.</p></article>",
+        "A short text.",
+    ),
+    "small form": (
+        "<body><div><p>Some long text, which goes on, and on.</p><form><p>Your name, please.</p></form></div>",
+        "Some long text, which goes on, and on.",
+    ),
     "no markup": ("Just text, no tags < at all.", "Just text, no tags < at all."),
     "nothing": ("<html><nav>Menu</nav></html>", ""),
     "empty": ("", ""),
