@@ -1,12 +1,13 @@
 """From raw documents to packed training sequences, in stages that each write a table.
 
 Every stage takes (spark, docs, folder of tables) and works on all that the stage
-before it kept.
+before it kept.  Ids may be missing or repeated: documents are told apart by all
+their columns, and rows that are equal in all of them are copies of one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.line_chunks import remove_repeated_chunks
@@ -18,6 +19,12 @@ from ledgerlake.llm.queries import documents, vocabulary_file
 from ledgerlake.storage import new_run_folder, write_parquet
 
 
+def document_key(docs: DataFrame) -> Column:
+    """A number that tells documents apart, whatever their ids are."""
+    # Hashes pass over nulls, so where these stand is hashed too.
+    return F.xxhash64(*docs.columns, *[F.col(name).isNull() for name in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return judge_quality(docs).where("kept").select(*docs.columns)
@@ -30,15 +37,23 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Of every group of near copies the document with the smallest id; one without an id only if none has one.
+
+    Documents without words, such as those whose passages all stand in others, are left out.
+    """
+    # In the order of the ids: the first of many copies is often the one that all others are like.
+    named = F.col("doc_id").cast("decimal(19,0)") * F.expr("10000000000BD") + F.pmod(document_key(docs), F.lit(10**10)).cast("decimal(10,0)")
+    unnamed = F.expr("1000000000000000000000000000000BD") + document_key(docs).cast("decimal(19,0)")
+    keyed = docs.withColumn("_key", F.coalesce(named.cast("decimal(38,0)"), unnamed.cast("decimal(38,0)")))
+    kept = near_duplicates(keyed, "_key").where("kept and n_shingles > 0").select("_key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    mixed = mixed_documents(docs, mix_sources(docs, F.array("source")))
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    keyed = docs.withColumn("_key", document_key(docs))
+    mixed = mixed_documents(keyed, mix_sources(keyed, F.array("source"), id_col="_key"), "_key")
+    return mixed.select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -103,10 +103,11 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` as the mix takes them: left out, once, or repeated, and the last one of a set cut short.
 
-    Ids must tell documents apart.
+    Rows that share an id are copies of one document, and the mix takes as many words
+    from them as from all copies together.
     """
-    amounts = mix.where("taken > 0").select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    rows = docs.join(amounts, docs[id_col].eqNullSafe(amounts["_id"]))
+    amounts = mix.where("taken > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max("size").alias("_size"), F.sum("taken").alias("_taken"))
+    rows = docs.join(amounts, docs[id_col].eqNullSafe(amounts["_id"])).dropDuplicates(["_id"])
     rows = rows.withColumn("_left", F.explode(F.sequence(F.col("_taken"), F.lit(1), -F.col("_size"))))
     text = F.when(F.col("_left") >= F.col("_size"), F.col(text_col)).otherwise(first_words(F.col(text_col), F.col("_left")))
     return rows.withColumn(text_col, text).select(*docs.columns)

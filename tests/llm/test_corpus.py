@@ -220,6 +220,20 @@ def test_packing_returns_every_token_once(spark):
     assert packing.pack_documents(docs.where("false"), vocabulary).collect() == []
 
 
+def test_stages_take_missing_and_repeated_ids(spark):
+    draw = random.Random(15)
+    prose = lambda: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(60))
+    alone, copied, again = [prose() for _ in range(12)], prose(), prose()
+    rows = [(None, text, None, "s", 9) for text in alone] + [(None, copied, "en", "s", 9), (7, copied, "en", "s", 9)]
+    rows += [(8, again, "en", "s", 9)] * 20 + [(9, prose(), "en", "s", 9), (9, prose(), "en", "s", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({row for row in rows if row[:2] != (None, copied)}, key=str)
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "").select(mixing.n_words("text").alias("n"), "text").toPandas()
+    assert mixed.n.sum() == 60 * len(rows) * 3 // 2
+    assert (mixed.text == again).sum() <= 40 and mixed.text.value_counts().drop(again, errors="ignore").max() <= 4
+
+
 def test_pipeline_stages_keep_columns_and_pack_what_is_left(spark, tmp_path):
     draw = random.Random(14)
     prose = lambda: " ".join(f"{draw.choice(['the', 'of', 'and'])} {''.join(draw.choices('abcdefgh', k=6))}" for _ in range(60))
