@@ -67,3 +67,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(places, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def as_bytes(numbers: np.ndarray) -> bytes:
+    """Whole numbers that are never negative in as few bytes as they need; the first byte says how many each takes."""
+    numbers = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return bytes([numbers.itemsize]) + numbers.tobytes()
+
+
+def as_numbers(data: bytes) -> np.ndarray:
+    """What ``as_bytes`` wrote."""
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)

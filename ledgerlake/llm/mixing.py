@@ -69,10 +69,11 @@ def mix_sources(
     enough for the driver.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.array_sort(F.array_distinct(sources)).alias("sources"), n_words(text_col).alias("size"))
+    sources = F.coalesce(F.array_sort(F.array_distinct(sources)), F.array().cast("array<string>"))
+    rows = docs.select(F.col(id_col).alias("id"), sources.alias("sources"), n_words(text_col).alias("size"))
     rows = rows.withColumns({"order": F.xxhash64(F.lit(seed), "id"), "part": salt("id", parts=PARTS)})
     rows = write_parquet(rows, new_run_folder(spark, "mixing"))
-    sets = [(tuple(row.sources or ()), row.size) for row in rows.groupBy("sources").agg(F.sum("size").alias("size")).collect()]
+    sets = [(tuple(row.sources), row.size) for row in rows.groupBy("sources").agg(F.sum("size").alias("size")).collect()]
     sets.sort(key=repr)
     sizes: dict[str | None, int] = {}
     for names, size in sets:
@@ -86,7 +87,7 @@ def mix_sources(
         plan.append((list(names), uses, rest, sizes[names[0]] if names else None, target))
     table = spark.createDataFrame(plan, "names array<string>, uses long, rest long, source_size long, target double")
     before = running_total(rows, ["sources"], ["part"], ["order", "id", "size"], "size", "before")
-    chosen = before.join(F.broadcast(table), F.coalesce("sources", F.array().cast("array<string>")).eqNullSafe(F.col("names")), "left")
+    chosen = before.join(F.broadcast(table), F.col("sources") == F.col("names"), "left")
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("before")))
     return chosen.select(
         F.col("id").alias(id_col), "sources", "size", "source_size", "target", (F.col("size") * F.col("uses") + part).alias("taken")

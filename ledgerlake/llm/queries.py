@@ -7,16 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import extraction, fingerprints, language, line_chunks, mixing, near_duplicates, packing, quality_rules, sharding, token_counts
+from ledgerlake.llm import alignment, centroids, extraction, fingerprints, language, line_chunks, mixing, near_duplicates, packing, quality_rules
+from ledgerlake.llm import sharding, token_counts, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def vocabulary_file() -> str:
-    """The byte-level vocabulary in the folder of tokenizers that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, the byte-level one unless named, in the folder of tokenizers that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,11 +51,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1,024 tokens."""
-    run = packing.new_run_folder(spark, "packed-documents")
-    pieces = packing.cut_documents(documents(spark, folder), vocabulary_file())
-    pieces = packing.write_parquet(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), run)
-    packed = packing.pack_pieces(pieces, ["doc_id", "start"])
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    packed = packing.pack_documents(documents(spark, folder), vocabulary_file())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +86,23 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than 512 tokens."""
     counts = token_counts.count_tokens(documents(spark, folder), vocabulary_file())
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of those that are not held out, and its toxic passages."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.fit_toxicity_model(docs, labels.where(~language.held_out()))
+    found = toxicity.find_toxic_passages(docs, model)
+    return found.select("doc_id", language.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def aligned_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens and the sentence pieces of every document lie on each other."""
+    return alignment.align_tokens(documents(spark, folder), vocabulary_file(), vocabulary_file("piece_bpe_32k.model"), keep_groups=False)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with a checksum of each one's centroid."""
+    found = centroids.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)

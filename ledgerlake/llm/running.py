@@ -17,7 +17,9 @@ def running_total(df: DataFrame, group: list[str], blocks: list[str], order: lis
     Rows of a group are ordered by ``blocks``, then ``order``.  Each block is
     summed on its own, so a group of any size is spread over as many tasks as it
     has blocks; only one total per block is then added up within the group.
-    ``df`` is read twice and must return the same rows each time.
+    Groups and blocks must not be null: plain equality lets the rows stay where the
+    sums within blocks have put them, so they are shuffled once.  ``df`` is read twice
+    and must return the same rows each time.
     """
     keys = [*group, *blocks]
     in_group = Window.partitionBy(*group).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
@@ -27,5 +29,5 @@ def running_total(df: DataFrame, group: list[str], blocks: list[str], order: lis
         *[F.col(key).alias(f"_{key}") for key in keys], F.coalesce(F.sum("_sum").over(in_group), F.lit(0)).alias("_start")
     )
     inner = df.withColumn("_inner", F.coalesce(F.sum(value).over(in_block), F.lit(0)))
-    matched = [inner[key].eqNullSafe(starts[f"_{key}"]) for key in keys]
+    matched = [inner[key] == starts[f"_{key}"] for key in keys]
     return inner.join(starts, matched, "left").withColumn(name, F.col("_start") + F.col("_inner")).select(*df.columns, name)
