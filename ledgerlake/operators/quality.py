@@ -8,7 +8,8 @@ the suite can evaluate all of a table's row rules in one projection over one
 scan (``inline`` of an array of optional failure structs).  Set rules
 (duplicates, coverage, parent membership) need a grouping or a join; they
 group with partial aggregation and join back, so a hot key is combined
-map-side instead of being gathered into one task.
+map-side instead of being gathered into one task.  The suite serves all
+duplicate rules of all tables from one table of repeated keys.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import ident, is_missing_token_sql, lit, num_sql, show_2dp_sql, show_number_sql, strip_ws_sql
+from ..storage import write_parquet
 from ..tables import SPECS, TableSpec
 from .normalise import RAW_PREFIX, normalised_id
-from .reconcile import join_null_safe
+from .reconcile import flag_orphans, join_null_safe
 from .union import union_all
 
 FAILURE_COLUMNS = ("rule_id", "severity", "table_name", "company_id", "year", "column_name", "message")
@@ -274,12 +276,16 @@ def dq15_checks(df: DataFrame, spec: TableSpec, required: Sequence[str]) -> list
     company, year = context(df, spec)
     if spec.name == "companies":
         company = "CAST(NULL AS STRING)"
-    return [
-        Check(f"{ident(c)} IS NULL", failure_sql("DQ-15", CRITICAL, spec.name, company, year, c,
-                                                 lit(f"Required value missing in {c}.")))
-        for c in required
-        if c in df.columns
-    ]
+    checks = []
+    for c in required:
+        if c not in df.columns:
+            continue
+        # A measure that holds text is not missing; the numeric-text rule reports it.
+        raw = ident(f"{RAW_PREFIX}{c}")
+        fails = f"{raw} IS NULL OR {is_missing_token_sql(raw)}" if f"{RAW_PREFIX}{c}" in df.columns else f"{ident(c)} IS NULL"
+        checks.append(Check(fails, failure_sql("DQ-15", CRITICAL, spec.name, company, year, c,
+                                               lit(f"Required value missing in {c}."))))
+    return checks
 
 
 def dq16_checks(df: DataFrame, spec: TableSpec) -> list[Check]:
@@ -340,14 +346,103 @@ def table_failures(df: DataFrame, spec: TableSpec, parents: DataFrame, minimum_y
     return union_all(parts)
 
 
-def validate_all(frames: Mapping[str, DataFrame], parents: DataFrame, minimum_years: int = 5,
-                 tolerance_pct: float = 1.0) -> DataFrame:
-    """Bag union of every rule over every table present in ``frames`` (validation frames)."""
-    parts = [
-        table_failures(frames[name], SPECS[name], parents, minimum_years, tolerance_pct)
-        for name in SPECS
-        if name in frames
+def digest_sql(columns: Sequence[str], mark: str) -> str:
+    """SQL of a 128-bit digest (``a``, ``b``) of a row's values, nulls included; ``mark`` keeps kinds of keys apart."""
+    cells = ", ".join(f"{ident(c)}, {ident(c)} IS NULL" for c in columns)
+    return f"named_struct('a', xxhash64({lit(mark)}, {cells}), 'b', xxhash64(1, {lit(mark)}, {cells}))"
+
+
+def unique_keys(df: DataFrame, spec: TableSpec) -> dict[str, list[str]]:
+    """Columns that must not repeat in the table, by the rule that says so."""
+    keys = {"DQ-01": ["id"]} | ({"DQ-02": ["company_id", "year"]} if spec.name in COMPANY_YEAR_TABLES else {})
+    return {rule: columns for rule, columns in keys.items() if set(columns) <= set(df.columns)}
+
+
+def repeated_keys(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Keys of all tables that two or more rows share: table_name, rule_id, digest (``a``, ``b``) and number of rows.
+
+    Reads the key columns alone and groups the keys of all rules and tables once.
+    """
+    parts = []
+    for name, df in frames.items():
+        keys = [
+            f"named_struct('table_name', {lit(name)}, 'rule_id', {lit(rule)}, 'key', {digest_sql(columns, f'{name} {rule}')})"
+            for rule, columns in unique_keys(df, SPECS[name]).items()
+        ]
+        if keys:
+            parts.append(df.select(F.expr(f"inline(array({', '.join(keys)}))")))
+    counted = union_all(parts).groupBy("table_name", "rule_id", "key.a", "key.b").agg(F.count(F.lit(1)).alias("rows"))
+    return counted.where("rows > 1")
+
+
+def candidate_failures(df: DataFrame, spec: TableSpec, parents: DataFrame | None, tolerance_pct: float) -> DataFrame:
+    """Failures of the row rules, and for each key of a row the failure that it is if the key repeats.
+
+    ``key`` is null for certain failures.  ``content`` is a digest of the whole row,
+    by which exact copies are told among the rows that share an id.
+    """
+    company, year = context(df, spec)
+    checks = row_checks(df, spec, tolerance_pct)
+    if parents is not None and "company_id" in df.columns:
+        df = flag_orphans(df, parents, "__unknown")
+        message = "concat('Unknown company_id: ', company_id)"
+        checks.append(Check("`__unknown` AND company_id IS NOT NULL",
+                            failure_sql("DQ-03", CRITICAL, spec.name, company, year, "company_id", message)))
+    compared = [c for c in df.columns if c not in ("source_file", "source_row", "__unknown") and not c.startswith(RAW_PREFIX)]
+    messages = {
+        "DQ-01": "concat('Duplicate primary key: ', coalesce(CAST(id AS STRING), 'MISSING'))",
+        "DQ-02": "concat('Duplicate company/year combination: ', coalesce(company_id, 'None'), ' / ', coalesce(year, 'None'))",
+    }
+    none = "CAST(NULL AS STRUCT<a: BIGINT, b: BIGINT>)"
+    found = [
+        f"CASE WHEN coalesce({c.fails}, false) THEN named_struct('key', {none}, 'content', {none}, 'failure', {c.record}) END"
+        for c in checks
     ]
-    if not parts:
+    for rule, columns in unique_keys(df, spec).items():
+        record = failure_sql(rule, CRITICAL, spec.name, "CAST(NULL AS STRING)" if spec.name == "companies" else company, year,
+                             "id" if rule == "DQ-01" else None, messages[rule])
+        content = digest_sql(compared, spec.name) if rule == "DQ-01" else none
+        found.append(f"named_struct('key', {digest_sql(columns, f'{spec.name} {rule}')}, 'content', {content}, 'failure', {record})")
+    return df.select(F.expr(f"inline(array_compact(array({', '.join(found)})))"))
+
+
+def exact_copies(repeated_ids: DataFrame) -> DataFrame:
+    """A failure for every row that equals another, from the failures of rows whose id repeats."""
+    groups = repeated_ids.groupBy("content", "failure.table_name", "failure.company_id", "failure.year")
+    groups = groups.agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Copies are written out in steps, so a group of any size fits into memory.
+    steps = groups.withColumn("first", F.explode(F.expr("sequence(1, n, 100000)")))
+    rows = steps.withColumn("copy", F.explode(F.expr("sequence(first, least(first + 99999, n))")))
+    return rows.select(
+        F.lit("DQ-14").alias("rule_id"), F.lit(WARNING).alias("severity"), "table_name", "company_id", "year",
+        F.lit(None).cast("string").alias("column_name"), F.lit("Exact duplicate record detected.").alias("message"),
+    )
+
+
+def validate_all(frames: Mapping[str, DataFrame], parents: DataFrame | None, folder: str, minimum_years: int = 5,
+                 tolerance_pct: float = 1.0) -> DataFrame:
+    """Bag union of every rule over every table present in ``frames`` (validation frames).
+
+    Every table is scanned twice: for its keys, and for everything else.  The keys that
+    repeat, of all tables together, are joined once to the rows' keys.  What fails is
+    written to ``folder``, a new one, and exact copies are looked for among its rows,
+    since copies share their id.  Without ``parents`` no company is judged as unknown.
+    """
+    if not frames:
         raise ValueError("no tables to validate")
+    spark = next(iter(frames.values())).sparkSession
+    found = union_all([candidate_failures(df, SPECS[name], parents, tolerance_pct) for name, df in frames.items()])
+    repeated = repeated_keys(frames).select("a", "b", F.lit(True).alias("repeats"))
+    # Certain failures get keys of their own, which spread them over the tasks of a shuffled join.
+    keyed = found.select("*", *[F.coalesce(f"key.{part}", F.xxhash64("failure")).alias(part) for part in ("a", "b")])
+    failed = keyed.join(repeated, ["a", "b"], "left").where("key IS NULL OR repeats").select("content", "failure")
+    failed = write_parquet(failed, folder)
+    parts = [failed.select("failure.*"), exact_copies(failed.where("content IS NOT NULL"))]
+    if "profitandloss" in frames:
+        parts.append(dq13_year_coverage(frames["profitandloss"], SPECS["profitandloss"], minimum_years))
+    for name, df in frames.items():
+        if "id" not in df.columns:
+            parts.append(dq01_primary_key_uniqueness(df, SPECS[name]))
+        if set(REQUIRED_FIELDS.get(name, ())) - set(df.columns):
+            parts.append(dq15_missing_columns(spark, df, SPECS[name], REQUIRED_FIELDS[name]))
     return union_all(parts)

@@ -128,8 +128,10 @@ def dq16_numeric_validity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failures_of(t: SourceTables, minimum_years: int = 5, tolerance_pct: float = 1.0) -> DataFrame:
-    frames = {s.name: t.validation(s.name) for s in ALL_TABLES}
-    return Q.validate_all(frames, t.parents(), minimum_years, tolerance_pct)
+    """Failures of all tables that the folder has; absent ones report nothing."""
+    frames = {s.name: t.validation(s.name) for s in ALL_TABLES if t.has(s.name)}
+    parents = t.parents() if "companies" in frames else None
+    return Q.validate_all(frames, parents, new_run_folder(t.spark, "quality_suite"), minimum_years, tolerance_pct)
 
 
 def validate_all(spark: SparkSession, root: str, minimum_years: int = 5, tolerance_pct: float = 1.0) -> DataFrame:
@@ -172,16 +174,11 @@ def save_validation_report(failures: DataFrame, report_path: str, stage_path: st
 def validation_report(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     """Run the suite and save the failures as a CSV report (critical failures block nothing).
 
-    Each table is normalised once and landed in the run folder; every rule then
-    reads the landed rows, so the raw tables are scanned and normalised once
-    instead of once per rule.
+    The failures are landed once; the report and the returned rows are read from there.
     """
     run = new_run_folder(spark, "validation_report")
     report_path = report_path or f"{run}/validation_failures.csv"
-    t = SourceTables(spark, root)
-    frames = {s.name: write_parquet(t.validation(s.name), f"{run}/normalised/{s.name}") for s in ALL_TABLES}
-    parents = write_parquet(t.parents(), f"{run}/normalised/_parents")
-    return save_validation_report(Q.validate_all(frames, parents), report_path, f"{run}/failures")
+    return save_validation_report(failures_of(SourceTables(spark, root)), report_path, f"{run}/failures")
 
 
 # --------------------------------------------------------------------------- DuckDB restatement
@@ -258,10 +255,12 @@ def _suite_sql() -> str:
     parts.append(row("DQ-13", "WARNING", "profitandloss", "company_id", none, None,
                      "'Only ' || n || ' years of data available; minimum expected is 5.'",
                      f"(SELECT company_id, count(DISTINCT year) AS n FROM {pnl} GROUP BY company_id)", "n < 5"))
+    parts.append(row("DQ-15", "CRITICAL", "profitandloss", "n_company_id", "n_year", "sales", "'Required value missing in sales.'",
+                     d.raw_with_context("profitandloss"), f"sales IS NULL OR {d.missing('CAST(sales AS VARCHAR)')} IS NULL"))
     for t, cols in Q.REQUIRED_FIELDS.items():
         company = none if t == "companies" else "company_id"
         year = none if t == "companies" else "year"
-        for c in cols:
+        for c in (c for c in cols if c != "sales"):
             parts.append(row("DQ-15", "CRITICAL", t, company, year, c, f"'Required value missing in {c}.'", f"n_{t}",
                              f"{c} IS NULL"))
     for spec in (SPECS["profitandloss"], SPECS["balancesheet"], SPECS["cashflow"]):

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.normalise import normalise_table
 from ..operators.reconcile import keep_first, key_groups, non_orphans, parent_ids
-from ..sources.parquet import read_raw
+from ..sources.parquet import read_raw, table_path
+from ..storage import exists
 from ..tables import SPECS, TableSpec
 
 
@@ -34,6 +35,9 @@ class SourceTables:
     def spec(name: str) -> TableSpec:
         return SPECS[name]
 
+    def has(self, name: str) -> bool:
+        return exists(self.spark, table_path(self.root, name))
+
     def raw(self, name: str) -> DataFrame:
         return self._get("raw", name, lambda: read_raw(self.spark, self.root, name))
 

@@ -6,6 +6,7 @@ from ledgerlake.operators import quality as Q
 from ledgerlake.operators.normalise import normalise_table
 from ledgerlake.operators.reconcile import parent_ids
 from ledgerlake.plans import quality as plans
+from ledgerlake.plans.tables import SourceTables
 from ledgerlake.tables import BALANCESHEET, CASHFLOW, COMPANIES, PROFITANDLOSS
 
 
@@ -142,16 +143,43 @@ def test_exact_duplicates_include_id(spark):
 
 
 def test_required_fields(spark):
-    df = frame(spark, PROFITANDLOSS, [("1", "TCS", "2024", "5"), ("2", None, None, ""), ("3", "", "x", None)],
-               ["id", "company_id", "year", "sales"])
+    sales = ["5", "", None, "1,556", "-", "#REF!", "N/A"]
+    df = frame(spark, PROFITANDLOSS, [(str(k), None, None, cell) for k, cell in enumerate(sales)], ["id", "company_id", "year", "sales"])
     out = Q.apply_checks(df, Q.dq15_checks(df, PROFITANDLOSS, Q.REQUIRED_FIELDS["profitandloss"]))
-    assert [(c, m) for _, c, _, c2, m in messages(out) for c in [c2]] == [
-        ("sales", "Required value missing in sales."), ("sales", "Required value missing in sales."),
+    assert [m[-1] for m in messages(out)] == ["Required value missing in sales."] * 3
+    assert [m[-1] for m in messages(Q.apply_checks(df, Q.dq16_checks(df, PROFITANDLOSS)))] == [
+        "Non-numeric value found in numeric column: #REF!", "Non-numeric value found in numeric column: -",
+        "Non-numeric value found in numeric column: 1,556",
     ]
     missing = Q.dq15_missing_columns(spark, df.drop("sales"), PROFITANDLOSS, Q.REQUIRED_FIELDS["profitandloss"])
     assert [r.message for r in missing.collect()] == ["Required column missing: sales"]
 
 
+def test_suite_finds_repeated_keys_and_copies_of_any_number(spark, tmp_path):
+    columns = ["id", "company_id", "year", "sales"]
+    rows = [("1", "TCS", "2024", "5")] * 3 + [("1", "TCS", "2023", "5"), ("2", "TCS", "2022", "5"), ("3", "TCS", "FY22", "6"), (None, "X", "2020", "1")]
+    frames = {"profitandloss": frame(spark, PROFITANDLOSS, rows, columns), "companies": frame(spark, COMPANIES, [("TCS", "T")], ["id", "company_name"])}
+    got = messages(Q.validate_all(frames, parent_ids(frames["companies"]), str(tmp_path / "failures")))
+    count = lambda rule: sum(row[0] == rule for row in got)
+    assert (count("DQ-01"), count("DQ-02"), count("DQ-03"), count("DQ-14")) == (4, 5, 1, 3)
+    assert {row[-1] for row in got if row[0] == "DQ-01"} == {"Duplicate primary key: 1"}
+    bare = {"profitandloss": frames["profitandloss"].drop("id", "sales")}
+    assert {(r, m) for r, _, _, _, m in messages(Q.validate_all(bare, None, str(tmp_path / "bare"))) if "column" in m} == {
+        ("DQ-01", "Required primary-key column 'id' is missing."), ("DQ-15", "Required column missing: id"), ("DQ-15", "Required column missing: sales"),
+    }
+
+
+def test_suite_scans_each_table_twice_and_skips_absent_ones(spark, odd, tmp_path):
+    t = SourceTables(spark, odd)
+    frames = {"stock_prices": t.validation("stock_prices")}
+    plan = Q.repeated_keys(frames)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "close_price" not in plan
+    for name in ("companies", "cashflow", "sectors"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    some = plans.validate_all(spark, str(tmp_path))
+    assert {row.table_name for row in some.select("table_name").distinct().collect()} == {"cashflow", "sectors"}
+
+
 def test_suite_is_the_union_of_single_rules(spark, odd):
     suite = plans.validate_all(spark, odd)
     by_rule = {r["rule_id"]: r["n"] for r in suite.groupBy("rule_id").agg(F.count("*").alias("n")).collect()}
