@@ -31,7 +31,9 @@ from ledgerlake.storage import new_run_folder, write_parquet
 #: Bytes after which a long text is walked by another pointer pair.
 STRIDE = 512
 #: Bytes of text that go through the work together.
-SLICE = 4 << 20
+SLICE = 2 << 20
+#: Words that a Python worker remembers for each vocabulary.
+WORDS = 100_000
 
 
 class ByteTokens(TokenIds):
