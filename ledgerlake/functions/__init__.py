@@ -3,7 +3,7 @@
 from .dates import price_date, price_date_sql
 from .numbers import is_numeric_cell, is_numeric_sql, nan_to_null, num, num_sql, show_2dp, show_2dp_sql, show_number, show_number_sql
 from .periods import PARSE_ERROR, TTM, fiscal_period, fiscal_period_sql, with_fiscal_period
-from .sql import ident, lit
+from .sql import digest_sql, ident, lit
 from .text import MISSING_TOKENS, collapse_ws, is_missing_token_sql, missing_to_null, missing_to_null_sql, normalise_header, strip_ws, strip_ws_sql
 from .tickers import DEFAULT_ALIASES, MISSING, company_key, company_key_sql, ticker, ticker_sql
 
@@ -16,6 +16,7 @@ __all__ = [
     "collapse_ws",
     "company_key",
     "company_key_sql",
+    "digest_sql",
     "fiscal_period",
     "fiscal_period_sql",
     "ident",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..functions import ident, is_missing_token_sql, lit, num_sql, show_2dp_sql, show_number_sql, strip_ws_sql
+from ..functions import digest_sql, ident, is_missing_token_sql, lit, num_sql, show_2dp_sql, show_number_sql, strip_ws_sql
 from ..storage import write_parquet
 from ..tables import SPECS, TableSpec
 from .normalise import RAW_PREFIX, normalised_id
@@ -346,12 +346,6 @@ def table_failures(df: DataFrame, spec: TableSpec, parents: DataFrame, minimum_y
     return union_all(parts)
 
 
-def digest_sql(columns: Sequence[str], mark: str) -> str:
-    """SQL of a 128-bit digest (``a``, ``b``) of a row's values, nulls included; ``mark`` keeps kinds of keys apart."""
-    cells = ", ".join(f"{ident(c)}, {ident(c)} IS NULL" for c in columns)
-    return f"named_struct('a', xxhash64({lit(mark)}, {cells}), 'b', xxhash64(1, {lit(mark)}, {cells}))"
-
-
 def unique_keys(df: DataFrame, spec: TableSpec) -> dict[str, list[str]]:
     """Columns that must not repeat in the table, by the rule that says so."""
     keys = {"DQ-01": ["id"]} | ({"DQ-02": ["company_id", "year"]} if spec.name in COMPANY_YEAR_TABLES else {})

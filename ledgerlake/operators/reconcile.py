@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import MISSING
+from ..functions import MISSING, digest_sql, ident, lit
 from ..tables import SOURCE_COLUMNS, TableSpec
 from .normalise import normalised_id
 from .union import union_all
@@ -89,15 +89,20 @@ def key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def keep_first(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], wanted: Sequence[str] | None = None) -> DataFrame:
     """First row per business key in source order (``source_file``, then ``source_row``).
 
-    Each column is an aggregate of its own beside the plain keys, so Spark reads only
-    the columns that a query uses and filters on keys before it groups.  Rows with the
-    same source position must be copies of each other.
+    With ``wanted`` only these columns are returned, taken together, so the source
+    position is shuffled once.  Without it each column is an aggregate of its own
+    beside the plain keys, so Spark reads only the columns that a query uses.  Either
+    way filters on keys apply before the grouping.  Rows with the same source position
+    must be copies of each other.
     """
     if not keys:
-        return df
+        return df if wanted is None else df.select(*wanted)
+    if wanted is not None and set(wanted) - set(keys):
+        first = F.min_by(F.struct(*[c for c in wanted if c not in keys]), source_order()).alias("first")
+        return df.groupBy(*keys).agg(first).select(*[c if c in keys else f"first.{c}" for c in wanted])
     firsts = [F.min_by(c, source_order()).alias(c) for c in df.columns if c not in keys]
     grouped = df.groupBy(*keys).agg(*firsts) if firsts else df.select(*keys).distinct()
     return grouped.select(*df.columns)
@@ -146,59 +151,47 @@ def kept_report(groups: DataFrame, spec: TableSpec) -> DataFrame:
 GATE_CHECKS = ("PRIMARY KEY", "NOT NULL", "UNIQUE", "FOREIGN KEY")
 
 
-def repeated_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One-row frame: number of rows whose key (null-safe) occurs two or more times."""
-    return (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("v"))
-    )
+def gate_keys(rows: DataFrame, spec: TableSpec, loaded_parents: DataFrame | None) -> DataFrame:
+    """What the gate has to count: one row for the id of each row to be written, one for its business key.
+
+    The id's row also says how many required cells are null and whether the company
+    is unknown, so all checks come from one pass over ``rows``.
+    """
+    with_company = loaded_parents is not None and spec.has_company
+    rows = flag_orphans(rows, loaded_parents, "__unknown") if with_company else rows.withColumn("__unknown", F.lit(False))
+    nulls = " + ".join(["0", *[f"CAST({ident(c)} IS NULL AS BIGINT)" for c in spec.required if c in rows.columns]])
+    name = f"'table_name', {lit(spec.name)}"
+    keys = [
+        f"named_struct({name}, 'kind', CASE WHEN id IS NULL THEN 'no id' ELSE 'id' END, 'key', {digest_sql(['id'], spec.name)}, "
+        f"'null_cells', {nulls}, 'unknown', CAST(`__unknown` AS BIGINT))"
+    ]
+    if spec.business_key:
+        keys.append(f"named_struct({name}, 'kind', 'key', 'key', {digest_sql(spec.business_key, spec.name)}, 'null_cells', 0L, 'unknown', 0L)")
+    return rows.select(F.expr(f"inline(array({', '.join(keys)}))"))
 
 
-def gate_counts(rows: DataFrame, spec: TableSpec, loaded_parents: DataFrame | None) -> DataFrame:
-    """Constraint checks of the rows about to be written, as one row of counts.
+def gate_counts(tables: Sequence[tuple[DataFrame, TableSpec]], loaded_parents: DataFrame | None) -> DataFrame:
+    """Constraint checks of the rows about to be written, a row of counts for each table.
 
     ``loaded_parents`` are the company ids as stored; ``None`` means the check
-    does not apply, an empty frame means no company is stored.
+    does not apply, an empty frame means no company is stored.  The keys of all
+    tables are grouped once.
     """
-    spark = rows.sparkSession
-    ids = rows.where(F.col("id").isNotNull()).select(F.col("id"))
-    required = [c for c in spec.required if c in rows.columns]
-    null_cells = [F.count_if(F.col(c).isNull()) for c in required] or [F.lit(0)]
-    per_row = rows.agg(
-        F.count_if(F.col("id").isNull()).cast("bigint").alias("null_ids"),
-        sum(null_cells[1:], null_cells[0]).cast("bigint").alias("null_cells"),
+    spark = tables[0][0].sparkSession
+    keys = union_all([gate_keys(rows, spec, loaded_parents) for rows, spec in tables])
+    groups = keys.groupBy("table_name", "kind", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("null_cells").alias("null_cells"), F.sum("unknown").alias("unknown")
     )
-    parts = [
-        repeated_rows(ids, ["id"]).select(F.lit("pk").alias("check"), "v"),
-        per_row.select(F.lit("pk").alias("check"), F.col("null_ids").alias("v")),
-        per_row.select(F.lit("not_null").alias("check"), F.col("null_cells").alias("v")),
-    ]
-    if spec.business_key:
-        parts.append(repeated_rows(rows.select(*spec.business_key), list(spec.business_key))
-                     .select(F.lit("unique").alias("check"), "v"))
-    if loaded_parents is not None and spec.has_company:
-        parts.append(rows.join(loaded_parents, "company_id", "left_anti")
-                     .select(F.lit("fk").alias("check"), F.lit(1).cast("bigint").alias("v")))
-    parts.append(spark.range(1).select(F.lit("none").alias("check"), F.lit(0).cast("bigint").alias("v")))
-    union = union_all(parts)
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("check") == name, F.col("v"))), F.lit(0)).cast("bigint")
-
-    counts = union.agg(
-        total("pk").alias("pk_violations"),
-        total("not_null").alias("not_null_violations"),
-        total("unique").alias("unique_violations"),
-        total("fk").alias("fk_violations"),
-    )
-    checks = [F.col(c) for c in ("pk_violations", "not_null_violations", "unique_violations", "fk_violations")]
+    violations = {
+        "pk_violations": F.when((F.col("kind") == "no id") | ((F.col("kind") == "id") & (F.col("n") > 1)), F.col("n")),
+        "not_null_violations": F.col("null_cells"),
+        "unique_violations": F.when((F.col("kind") == "key") & (F.col("n") > 1), F.col("n")),
+        "fk_violations": F.col("unknown"),
+    }
+    counts = groups.groupBy("table_name").agg(*[F.sum(v).alias(name) for name, v in violations.items()])
+    names = spark.createDataFrame([(spec.name,) for _, spec in tables], "table_name string")
+    counts = names.join(counts, "table_name", "left").fillna(0)  # a table without rows breaks no constraint
     failed = F.lit(None).cast("string")
-    for name, c in reversed(list(zip(GATE_CHECKS, checks))):
-        failed = F.when(c > 0, F.lit(name)).otherwise(failed)
-    return counts.select(
-        F.lit(spec.name).alias("table_name"),
-        *checks,
-        ((checks[0] + checks[1] + checks[2] + checks[3]) == 0).alias("passed"),
-        failed.alias("failed_check"),
-    )
+    for check, name in reversed(list(zip(GATE_CHECKS, violations))):
+        failed = F.when(F.col(name) > 0, F.lit(check)).otherwise(failed)
+    return counts.select("table_name", *violations, failed.isNull().alias("passed"), failed.alias("failed_check"))

@@ -25,10 +25,9 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.union import union_all
 from ..operators.normalise import normalise_table
 from ..operators.ratios import compute_ratios as ratios_from_statements
 from ..operators.reconcile import (
@@ -41,10 +40,9 @@ from ..operators.reconcile import (
     keep_first,
     non_orphans,
     orphan_report,
-    orphans,
     parent_ids,
 )
-from ..storage import base_folder, exists, new_run_folder, write_csv_report, write_parquet
+from ..storage import base_folder, exists, new_run_folder, write_counted, write_csv_report, write_parquet
 from ..tables import ALL_TABLES, COMPANIES, SPECS, STOCK_PRICES, TableSpec
 from . import duckdb_sql
 from .tables import SourceTables
@@ -86,14 +84,10 @@ def constraint_gate(spark: SparkSession, root: str) -> DataFrame:
     """
     t = SourceTables(spark, root)
     companies = t.loaded("companies")
-    companies_gate = gate_counts(companies, COMPANIES, None)
     stored = parent_ids(companies)
-    if not companies_gate.first()["passed"]:
+    if not gate_counts([(companies, COMPANIES)], None).first()["passed"]:
         stored = stored.limit(0)
-    parts = [companies_gate] + [
-        gate_counts(t.loaded(s.name), s, stored) for s in ALL_TABLES if s.name != "companies"
-    ]
-    return union_all(parts)
+    return gate_counts([(t.loaded(s.name), s) for s in ALL_TABLES], stored)
 
 
 # --------------------------------------------------------------------------- full reload
@@ -106,33 +100,24 @@ def _count_rows(df: DataFrame) -> int:
 def _load_child(spark: SparkSession, t: SourceTables, spec: TableSpec, run: str, source_parents: DataFrame,
                 stored_parents: DataFrame) -> tuple:
     """Stage, report, de-duplicate, gate and write one child table; returns its audit row."""
-    staged = write_parquet(flag_orphans(t.normalised(spec.name), source_parents), f"{run}/stage/{spec.name}")
-    rows = staged.where(~F.col("is_orphan")).drop("is_orphan")
+    staged, source = write_counted(flag_orphans(t.normalised(spec.name), source_parents), f"{run}/stage/{spec.name}",
+                                   rows=F.count(F.lit(1)), orphans=F.count_if("is_orphan"))
+    rows, conflicts = staged.where(~F.col("is_orphan")).drop("is_orphan"), 0
     orphan_report(staged.where("is_orphan"), spec).write.parquet(f"{run}/reports/orphans/{spec.name}")
-    stats = [staged.agg(F.count(F.lit(1)).alias("source"), F.count_if("is_orphan").alias("orphans"))]
+    kept = rows
     if spec.business_key:
-        groups = write_parquet(key_groups(rows, spec.business_key), f"{run}/groups/{spec.name}")
-        kept = groups.select("kept.*")
+        groups, found = write_counted(key_groups(rows, spec.business_key), f"{run}/groups/{spec.name}",
+                                      conflicts=F.sum(F.when(F.col("conflicting"), F.col("group_rows"))))
+        kept, conflicts = groups.select("kept.*"), found["conflicts"]
         conflict_report(conflict_rows(rows, spec.business_key, groups), spec).write.parquet(
             f"{run}/reports/conflicts/{spec.name}"
         )
-        stats.append(groups.agg(F.sum(F.when(F.col("conflicting"), F.col("group_rows"))).alias("conflicts")))
-    else:
-        kept = rows
-    gate = gate_counts(kept, spec, stored_parents)
-    counts = stats[0]
-    for extra in stats[1:]:
-        counts = counts.unionByName(extra, allowMissingColumns=True)
-    summary = counts.agg(*[F.max(c).alias(c) for c in counts.columns]).first()
-    gate_result = gate.first()
-    source, orphans_n = summary["source"], summary["orphans"]
-    n_conflicts = int((summary["conflicts"] if "conflicts" in summary else 0) or 0)
-    if gate_result["passed"]:
-        written = write_parquet(typed(kept, spec), f"{run}/tables/{spec.name}")
-        loaded = _count_rows(written)
-        return (spec.name, source, loaded, orphans_n, n_conflicts, status_of(orphans_n, n_conflicts))
+    gate = gate_counts([(kept, spec)], stored_parents).first()
+    if gate["passed"]:
+        _, loaded = write_counted(typed(kept, spec), f"{run}/tables/{spec.name}", rows=F.count(F.lit(1)))
+        return (spec.name, source["rows"], loaded["rows"], source["orphans"], conflicts, status_of(source["orphans"], conflicts))
     empty_table(spark, spec).write.parquet(f"{run}/tables/{spec.name}")
-    return (spec.name, source, 0, source, 0, REJECTED + gate_result["failed_check"])
+    return (spec.name, source["rows"], 0, source["rows"], 0, REJECTED + gate["failed_check"])
 
 
 def new_run(warehouse: str) -> tuple[str, str]:
@@ -157,10 +142,10 @@ def full_reload(spark: SparkSession, root: str, warehouse: str | None = None, al
     t = SourceTables(spark, root, aliases)
 
     # companies: normalised only, no quarantine or de-duplication
-    companies = write_parquet(t.normalised("companies"), f"{run}/stage/companies")
+    companies, seen = write_counted(t.normalised("companies"), f"{run}/stage/companies", rows=F.count(F.lit(1)))
     source_parents = parent_ids(companies)
-    gate_result = gate_counts(companies, COMPANIES, None).first()
-    source_rows = _count_rows(companies)
+    gate_result = gate_counts([(companies, COMPANIES)], None).first()
+    source_rows = seen["rows"]
     if gate_result["passed"]:
         typed(companies, COMPANIES).write.parquet(f"{run}/tables/companies")
         stored_parents = source_parents
@@ -281,33 +266,31 @@ def append_price_drop(
     company or date (NOT NULL), a repeated or already stored key (UNIQUE) or an
     unknown company (FOREIGN KEY).  Stored rows never change.
     """
-    spec = STOCK_PRICES
+    spec, folder = STOCK_PRICES, new_run_folder(spark, "price_drop")
     parents = parent_ids(companies)
-    rows = normalise_table(drop_raw, spec, aliases)
-    staged_orphans = orphans(rows, parents)
-    clean = non_orphans(rows, parents)
-    groups = key_groups(clean, spec.business_key)
+    staged, source = write_counted(flag_orphans(normalise_table(drop_raw, spec, aliases), parents), f"{folder}/stage",
+                                   rows=F.count(F.lit(1)), orphans=F.count_if("is_orphan"))
+    clean = staged.where(~F.col("is_orphan")).drop("is_orphan")
+    groups, found = write_counted(key_groups(clean, spec.business_key), f"{folder}/groups",
+                                  conflicts=F.sum(F.when(F.col("conflicting"), F.col("group_rows"))))
     kept = groups.select("kept.*")
     stored = spark.read.parquet(stored_path)
-    source_rows = _count_rows(drop_raw)
-    rejected = _count_rows(staged_orphans)
-    n_conflicts = _count_rows(conflict_rows(clean, spec.business_key, groups))
-    gate_result = gate_counts(kept, spec, parents).first()
+    gate = gate_counts([(kept, spec)], parents).first()
     counts = {
-        "PRIMARY KEY": gate_result["pk_violations"] + _count_rows(kept.join(stored.select("id"), "id", "left_semi")),
-        "NOT NULL": gate_result["not_null_violations"],
-        "UNIQUE": gate_result["unique_violations"]
+        "PRIMARY KEY": gate["pk_violations"] + _count_rows(kept.join(stored.select("id"), "id", "left_semi")),
+        "NOT NULL": gate["not_null_violations"],
+        "UNIQUE": gate["unique_violations"]
         + _count_rows(join_null_safe(kept, stored.select(*spec.business_key), spec.business_key, "left_semi")),
-        "FOREIGN KEY": gate_result["fk_violations"],
+        "FOREIGN KEY": gate["fk_violations"],
     }
     failed = next((name for name, n in counts.items() if n > 0), None)
     if failed is not None:
-        row = ("stock_prices", source_rows, 0, source_rows, 0, REJECTED + failed)
+        row = ("stock_prices", source["rows"], 0, source["rows"], 0, REJECTED + failed)
     else:
-        appended = typed(kept, spec)
-        appended.write.mode("append").parquet(stored_path)
-        loaded = _count_rows(kept)
-        row = ("stock_prices", source_rows, loaded, rejected, n_conflicts, status_of(rejected, n_conflicts))
+        seen = Observation()
+        typed(kept, spec).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(stored_path)
+        status = status_of(source["orphans"], found["conflicts"])
+        row = ("stock_prices", source["rows"], seen.get["rows"], source["orphans"], found["conflicts"], status)
     return spark.createDataFrame([row], AUDIT_SCHEMA)
 
 

@@ -23,7 +23,7 @@ INVALID_DATE = "INVALID_DATE"
 
 
 def daily_series(t: SourceTables) -> DataFrame:
-    return t.loaded("stock_prices").select(*SERIES_COLUMNS)
+    return t.loaded("stock_prices", *SERIES_COLUMNS)
 
 
 def daily_price_series(spark: SparkSession, root: str) -> DataFrame:

@@ -56,11 +56,14 @@ class SourceTables:
         keys = SPECS[name].business_key
         return self._get("groups", name, lambda: key_groups(self.non_orphans(name), keys))
 
-    def loaded(self, name: str) -> DataFrame:
-        """Rows a full reload writes for ``name`` (constraint gate not applied)."""
-        if not SPECS[name].business_key:
-            return self.non_orphans(name)
-        return self._get("loaded", name, lambda: keep_first(self.non_orphans(name), SPECS[name].business_key))
+    def loaded(self, name: str, *wanted: str) -> DataFrame:
+        """Rows a full reload writes for ``name`` (constraint gate not applied), with the ``wanted`` columns or all.
+
+        Name the columns where several are read from a large table: their rows' source
+        positions are then compared once for all of them.
+        """
+        columns = wanted or None
+        return self._get(f"loaded {wanted}", name, lambda: keep_first(self.non_orphans(name), SPECS[name].business_key, columns))
 
     def validation(self, name: str) -> DataFrame:
         """Normalised rows plus the raw text of statement measures, as the quality rules read them."""

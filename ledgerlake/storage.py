@@ -12,7 +12,8 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.ledgerlake.warehouse"
 
@@ -36,6 +37,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Write ``df`` as Parquet and return the written table with counts taken while the rows went through.
+
+    Each count is an aggregate; one that finds nothing is 0.
+    """
+    seen = Observation()
+    observed = df.observe(seen, *[F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()])
+    return write_parquet(observed, path), seen.get
+
+
 def write_csv_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header line; quotes inside values doubled, padding kept, null as an empty field."""
     (

@@ -84,10 +84,10 @@ def test_gate_counts(spark):
         "id string, company_id string, year string, sales string, source_file string, source_row bigint"),
         PROFITANDLOSS)
     parents = spark.createDataFrame([("TEST",)], "company_id string")
-    g = gate_counts(rows, PROFITANDLOSS, parents).first()
+    g = gate_counts([(rows, PROFITANDLOSS)], parents).first()
     assert (g.unique_violations, g.passed, g.failed_check) == (2, False, "UNIQUE")
     none = spark.createDataFrame([], "company_id string")
-    g = gate_counts(rows.limit(1), PROFITANDLOSS, none).first()
+    g = gate_counts([(rows.limit(1), PROFITANDLOSS)], none).first()
     assert (g.fk_violations, g.failed_check) == (1, "FOREIGN KEY")
 
 
