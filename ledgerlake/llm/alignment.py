@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlake.llm.batches import as_bytes, as_numbers, map_slices
-from ledgerlake.llm.vocabulary import REMEMBERED, RUN_OF_SPACE, TokenIds, byte_letters, read_vocabulary
+from ledgerlake.llm.vocabulary import RUN_OF_SPACE, TokenIds, byte_letters, read_vocabulary
 from ledgerlake.storage import new_run_folder, write_parquet
 
 #: Bytes after which a long text is walked by another pointer pair.
@@ -51,6 +51,8 @@ class ByteTokens(TokenIds):
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def of(self, text: str) -> bytes:
+        if len(self) > WORDS:
+            self.clear()
         return self.encode(f" {text}")
 
 
@@ -81,7 +83,7 @@ class PieceTokens(dict):
         return np.array(self.model.encode(text), "<u4").tobytes()
 
     def of(self, text: str) -> bytes:
-        if len(self) > REMEMBERED // 2:
+        if len(self) > WORDS:
             self.clear()
             self[""] = self.blank
         if not self.parted or RUN_OF_SPACE.search(f" {text}"):
