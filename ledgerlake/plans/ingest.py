@@ -86,6 +86,7 @@ def ingest_manifest(spark: SparkSession, core_folder: str, supporting_folder: st
                     run: str | None = None) -> dict[str, DataFrame]:
     """Exactly the seven core and five supporting workbooks, each checked against its column contract.
 
+    The folders may be globs; a workbook found in several of them is one table in parts.
     Raises when a workbook is absent or a table lacks expected columns; other
     files in the folders are ignored.
     """
@@ -118,13 +119,10 @@ def stems_in(spark: SparkSession, folder: str) -> set[str]:
 def ingest_two_roots(spark: SparkSession, raw_root: str, supporting_root: str,
                      run: str | None = None) -> dict[str, DataFrame]:
     """All workbooks of two roots, headers on the second row under ``raw_root`` and the first under
-    ``supporting_root``; a stem found in both roots is refused."""
+    ``supporting_root`` (each a folder or a glob); a stem found in both roots is refused."""
     both = stems_in(spark, raw_root) & stems_in(spark, supporting_root)
     if both:
         raise ValueError(f"table stems found in both roots: {', '.join(sorted(both))}")
     run = run or new_run_folder(spark, "multi_root_ingest")
-    cells = _land_cells(spark, [raw_root, supporting_root], run)
-    parent = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
-    under_raw = parent.endswith(raw_root.rstrip("/"))
-    offset = F.when(under_raw, F.lit(CORE_HEADER_ROW)).otherwise(F.lit(SUPPORTING_HEADER_ROW))
-    return _tables(cells, offset)
+    first = _tables(_land_cells(spark, [raw_root], f"{run}/raw"), CORE_HEADER_ROW)
+    return first | _tables(_land_cells(spark, [supporting_root], f"{run}/supporting"), SUPPORTING_HEADER_ROW)

@@ -12,11 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.union import union_all
 from ..operators import quality as Q
+from ..operators.normalise import normalise_table
+from ..operators.reconcile import parent_ids
+from ..operators.union import union_all
 from ..storage import new_run_folder, write_csv_report, write_parquet
 from ..tables import ALL_TABLES, CHILD_TABLES, SPECS, STATEMENTS
 from . import duckdb_sql
+from .ingest import CORE_HEADER_ROW, SUPPORTING_HEADER_ROW, ingest_workbook_folders
 from .tables import SourceTables
 
 
@@ -139,6 +142,21 @@ def validate_all(spark: SparkSession, root: str, minimum_years: int = 5, toleran
     return failures_of(SourceTables(spark, root), minimum_years, tolerance_pct)
 
 
+def delivery_failures(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Failures of a delivery of workbooks, before anything of it is loaded.
+
+    All workbooks of a table, whichever of ``folders`` (globs allowed) they lie in,
+    count as one table.  Companies are judged as unknown only if the delivery brings
+    the companies.  Raises when there is no workbook.
+    """
+    run = new_run_folder(spark, "delivery_check")
+    headers = {s.name: CORE_HEADER_ROW if s.core else SUPPORTING_HEADER_ROW for s in ALL_TABLES}
+    tables = ingest_workbook_folders(spark, folders, header_rows=headers, run=f"{run}/ingest")
+    frames = {name: normalise_table(df, SPECS[name], keep_raw_measures=True) for name, df in tables.items() if name in SPECS}
+    parents = parent_ids(frames["companies"]) if "companies" in frames else None
+    return Q.validate_all(frames, parents, f"{run}/failures")
+
+
 def summarise_failures(failures: DataFrame) -> DataFrame:
     return failures.groupBy("rule_id", "severity", "table_name").agg(
         F.count(F.lit(1)).alias("failures"), F.count_distinct("company_id").alias("companies")

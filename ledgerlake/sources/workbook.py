@@ -24,6 +24,7 @@ import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -40,6 +41,8 @@ _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = _dt.date(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
+#: Sheet rows that a task hands over together.
+ROWS_AT_ONCE = 5000
 CELLS_SCHEMA = "path string, stem string, sheet_row int, cells array<string>, dated array<boolean>"
 
 
@@ -84,26 +87,44 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
     return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
 
 
+def _elements(file, tag: str) -> Iterator[ET.Element]:
+    """Elements named ``tag`` one by one; each is freed when the next is asked for."""
+    open_elements: list[ET.Element] = []
+    for event, element in ET.iterparse(file, ("start", "end")):
+        if event == "start":
+            open_elements.append(element)
+            continue
+        open_elements.pop()
+        if element.tag == f"{{{_NS['m']}}}{tag}":
+            yield element
+            open_elements[-1].clear()
+
+
 def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None], list[bool]]]:
-    """(1-based sheet row, cell texts, date-styled flags) for each row of the first sheet; absent cells are None."""
+    """(1-based sheet row, cell texts, date-styled flags) for each row of the first sheet; absent cells are None.
+
+    Rows are decoded as they are asked for.  Besides the file itself only its table of
+    shared texts is held.  Rows and cells without a place follow those before them.
+    """
+    text_tag = f"{{{_NS['m']}}}t"
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        dates = _date_styles(z)
+            with z.open("xl/sharedStrings.xml") as texts:
+                shared = ["".join(t.text or "" for t in item.iter(text_tag)) for item in _elements(texts, "si")]
+        dates, place = _date_styles(z), 0
         with z.open(_first_sheet(z)) as sheet:
-            for _, row in ET.iterparse(sheet):
-                if row.tag != f"{{{_NS['m']}}}row":
-                    continue
+            for row in _elements(sheet, "row"):
+                place = int(row.get("r", place + 1))
                 cells: dict[int, str | None] = {}
                 dated: set[int] = set()
+                col = -1
                 for c in row.iterfind("m:c", _NS):
-                    col = _column_index(_CELL_REF.match(c.get("r")).group(1))
+                    col = _column_index(_CELL_REF.match(c.get("r")).group(1)) if c.get("r") else col + 1
                     kind = c.get("t", "n")
                     v = c.find("m:v", _NS)
                     if kind == "inlineStr":
-                        text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                        text = "".join(t.text or "" for t in c.iter(text_tag))
                     elif v is None or v.text is None:
                         text = None
                     elif kind == "s":
@@ -120,18 +141,16 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None], lis
                             dated.add(col)
                     cells[col] = text
                 width = max(cells) + 1 if cells else 0
-                yield int(row.get("r")), [cells.get(i) for i in range(width)], [i in dated for i in range(width)]
-                row.clear()
+                yield place, [cells.get(i) for i in range(width)], [i in dated for i in range(width)]
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
             stem = posixpath.splitext(posixpath.basename(path))[0]
-            for row_no, cells, dated in decode_workbook(bytes(content)):
-                out.append((path, stem, row_no, cells, dated))
-        yield pd.DataFrame(out, columns=["path", "stem", "sheet_row", "cells", "dated"])
+            rows = decode_workbook(bytes(content))
+            while chunk := list(islice(rows, ROWS_AT_ONCE)):
+                yield pd.DataFrame([(path, stem, *row) for row in chunk], columns=["path", "stem", "sheet_row", "cells", "dated"])
 
 
 def workbook_cells(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -1,6 +1,13 @@
 """Sheet clean-up on cells made up for the tests."""
 
-from ledgerlake.sources.workbook import CELLS_SCHEMA, columns_by_stem, raw_tables, sheet_rows
+import io
+import tracemalloc
+import zipfile
+
+from ledgerlake.sources.workbook import CELLS_SCHEMA, columns_by_stem, decode_workbook, raw_tables, sheet_rows
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def _table(spark, files):
@@ -21,3 +28,33 @@ def test_repeated_and_missing_headers(spark):
     table = _table(spark, {"a": [["Sales", "sales", None], ["1", "2", None], [None, None, "note"], [None, "", None]]})
     assert table.columns == ["sales", "sales.1", "source_file", "source_row"]
     assert [tuple(r)[:2] + (r.source_row,) for r in table.orderBy("source_row").collect()] == [("1", "2", 2), (None, None, 3)]
+
+
+def _workbook(sheet: str) -> bytes:
+    """A workbook with one sheet (its rows as XML) and two shared texts."""
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets><sheet name="a" sheetId="1" r:id="r1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="r1" Target="sheet.xml"/></Relationships>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}"><si><t>plain</t></si><si><r><t>in </t></r><r><t>parts</t></r></si></sst>',
+        "xl/sheet.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{sheet}</sheetData></worksheet>',
+    }
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in parts.items():
+            archive.writestr(name, text)
+    return out.getvalue()
+
+
+def test_cells_without_places_follow_each_other():
+    sheet = '<row r="3"><c t="s"><v>1</v></c><c r="C3" t="b"><v>1</v></c><c><v>2.50</v></c></row><row><c t="s"><v>0</v></c></row><row r="9"/>'
+    assert [(place, cells) for place, cells, _ in decode_workbook(_workbook(sheet))] == [(3, ["in parts", None, "TRUE", "2.5"]), (4, ["plain"]), (9, [])]
+
+
+def test_a_large_sheet_is_decoded_in_little_memory():
+    content = _workbook("".join(f'<row r="{k}"><c r="A{k}"><v>{k}</v></c><c r="B{k}" t="s"><v>0</v></c></row>' for k in range(1, 40_001)))
+    tracemalloc.start()
+    assert sum(int(cells[0]) for _, cells, _ in decode_workbook(content)) == 40_000 * 40_001 // 2
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_000_000
