@@ -24,6 +24,8 @@ from ledgerlake.llm.batches import map_slices, schema_of
 SLOT_BITS = 16
 LONGEST_GRAM = 4
 UNKNOWN = "und"
+#: Documents of each language that are learned from, whatever the size of the sample.
+LEAST = 20
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 #: Characters looked at together; longer texts are read piece by piece.
 PIECE = 1 << 20
@@ -63,15 +65,18 @@ def presence(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def labelled_sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, size: int) -> tuple[list[bytes], list[str]]:
-    """Packed n-gram slots and language of at most ``size`` documents, as many of each language where there are enough."""
-    counts = labelled.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count()
-    languages = [row[0] for row in counts.orderBy(F.desc("count"), lang_col).limit(max(1, size // 20)).collect()]
+    """Packed n-gram slots and language of at most ``size`` documents, as many of each language where there are enough.
+
+    With so many languages that this would be fewer than ``LEAST`` of each, the sample grows with them.
+    """
+    languages = [row[0] for row in labelled.where(F.col(lang_col).isNotNull()).select(lang_col).distinct().collect()]
     if not languages:
         return [], []
+    each = max(size // len(languages), LEAST)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    rows = rows.where(F.col("lang").isin(languages) & F.col("text").isNotNull())
-    chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= size // len(languages))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= each)
 
     def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
         slots = np.zeros((batch.num_rows, 1 << SLOT_BITS), np.uint8)
@@ -82,7 +87,7 @@ def labelled_sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: s
 
     texts = rows.join(F.broadcast(chosen), ["id", "lang"])
     found = map_slices(texts, "text", packed, "bits binary, lang string, place int", 1 << 17).collect()
-    found = sorted(found, key=lambda row: (row.place, row.lang, row.bits))[:size]
+    found = sorted(found, key=lambda row: (row.place, row.lang, row.bits))
     return [bytes(row.bits) for row in found], [row.lang for row in found]
 
 
@@ -97,7 +102,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from a sample of at most ``sample_size`` labelled documents, chosen by a hash of their ids.
 
-    At most ``sample_size`` / 20 languages are learned, the most frequent first.
+    All languages are learned: the sample has at least ``LEAST`` documents of each that
+    has so many, and there are at least two landmarks for each.
     Rows without a language or text are left out; without any row the model knows no language.
     """
     bits, langs = labelled_sample(labelled, id_col, text_col, lang_col, sample_size)
@@ -109,7 +115,7 @@ def fit_language_model(
         rows = np.unpackbits(np.frombuffer(b"".join(some), np.uint8).reshape(len(some), -1), axis=1).astype(np.float32)
         return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
-    marks = unpacked(bits[:landmarks])
+    marks = unpacked(bits[: max(landmarks, 2 * len(languages))])
     kernel = np.vstack([unpacked(bits[k : k + 128]) @ marks.T for k in range(0, len(bits), 128)]).astype(np.float64)
     targets = np.where(np.array(langs)[:, None] == np.array(languages), 1.0, -1.0)
     among = (marks @ marks.T).astype(np.float64)

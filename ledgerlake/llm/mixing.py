@@ -62,8 +62,8 @@ def mix_sources(
     ``sources`` is an array of the names that a document belongs to; null is a name
     too, and a document without any is never taken.  All targets add up to ``share``
     times the words of all documents, and no document is taken more than ``most``
-    times.  ``taken`` counts its words in the mix with repeats; the last document
-    chosen for a set of sources is taken in part, so that targets are met exactly.
+    times.  ``taken`` counts its words in the mix with repeats; of the last document
+    chosen for a set of sources only a part counts, so that targets are met exactly.
     ``source_size`` and ``target`` are those of the first source.  The choice depends
     on ids and ``seed`` alone.  The number of different sets of sources must be small
     enough for the driver.
@@ -94,21 +94,14 @@ def mix_sources(
     )
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its ``n``-th word, white space as it is."""
-    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), F.lit(1)).otherwise(F.lit(0))
-    return F.rtrim(F.array_join(F.slice(pieces, 1, (n + lead).cast("int")), ""))
+def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` as the mix takes them: left out, once, or repeated, always whole.
 
-
-def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: left out, once, or repeated, and the last one of a set cut short.
-
-    Rows that share an id are copies of one document, and the mix takes as many words
-    from them as from all copies together.
+    A document of which the mix takes a part is taken whole if that part is at least
+    half of it, and left out otherwise.  Rows that share an id are copies of one
+    document, and the mix takes as many words from them as from all copies together.
     """
     amounts = mix.where("taken > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max("size").alias("_size"), F.sum("taken").alias("_taken"))
+    amounts = amounts.select("_id", F.round(F.col("_taken") / F.col("_size")).cast("int").alias("_times")).where("_times > 0")
     rows = docs.join(amounts, docs[id_col].eqNullSafe(amounts["_id"])).dropDuplicates(["_id"])
-    rows = rows.withColumn("_left", F.explode(F.sequence(F.col("_taken"), F.lit(1), -F.col("_size"))))
-    text = F.when(F.col("_left") >= F.col("_size"), F.col(text_col)).otherwise(first_words(F.col(text_col), F.col("_left")))
-    return rows.withColumn(text_col, text).select(*docs.columns)
+    return rows.withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)

@@ -191,8 +191,14 @@ def test_mix_meets_its_targets(spark):
     assert len(found) == len(rows) and (found.taken <= 2 * found["size"]).all()
     assert (sums["size"] == sums.source_size).all() and ((sums.taken - sums.target).abs() <= 1).all()
     assert abs(sums.target.sum() - 1.5 * found["size"].sum()) < 1e-6 and (sums.target <= 2 * sums["size"] + 1e-9).all()
-    texts = mixing.mixed_documents(docs, mix).withColumn("n", mixing.n_words("text")).groupBy("doc_id").agg(F.sum("n").alias("n")).toPandas()
-    assert dict(zip(texts.doc_id, texts.n)) == {k: n for k, n in zip(found.doc_id, found.taken) if n}
+    texts = mixing.mixed_documents(docs, mix).toPandas()
+    whole = {row[0]: row[1] for row in rows}
+    assert all(whole[row.doc_id] == row.text for row in texts.itertuples())
+    times, parted = texts.doc_id.value_counts(), 0
+    for k, n, size in zip(found.doc_id, found.taken, found["size"]):
+        assert abs(times.get(k, 0) * size - n) <= size / 2
+        parted += n % size > 0 if size else 0
+    assert parted <= 4  # one for each source
     assert mixing.mix_sources(docs.where("false"), F.array("source")).collect() == []
 
 
@@ -230,7 +236,7 @@ def test_stages_take_missing_and_repeated_ids(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted({row for row in rows if row[:2] != (None, copied)}, key=str)
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "").select(mixing.n_words("text").alias("n"), "text").toPandas()
-    assert mixed.n.sum() == 60 * len(rows) * 3 // 2
+    assert abs(mixed.n.sum() - 60 * len(rows) * 3 // 2) <= 30 and set(mixed.n) == {60}
     assert (mixed.text == again).sum() <= 40 and mixed.text.value_counts().drop(again, errors="ignore").max() <= 4
 
 

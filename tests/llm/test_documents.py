@@ -175,3 +175,14 @@ def test_main_text_of_pages(spark):
     rows = [(name, page, "clash") for name, (page, _) in PAGES.items()]
     found = extraction.extract_main_text(spark.createDataFrame(rows, "page_id string, html string, text string")).collect()
     assert {row.page_id: row.text for row in found} == {name: text for name, (_, text) in PAGES.items()}
+
+
+def test_every_language_is_learned_however_many_there_are(spark):
+    draw = random.Random(21)
+    words = {f"l{k}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(30)] for k in range(130)}
+    rows = [(k, " ".join(draw.choices(words[f"l{k % 130}"], k=25)), f"l{k % 130}") for k in range(130 * 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs.where("doc_id < 650"), sample_size=200, landmarks=16)
+    assert len(model.languages) == 130
+    found = language.identify_language(docs.where("doc_id >= 650"), model).collect()
+    assert np.mean([row.lang_pred == f"l{row.doc_id % 130}" for row in found]) > 0.95
