@@ -25,14 +25,24 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(*docs.columns, *[F.col(name).isNull() for name in docs.columns])
 
 
+def beside(docs: DataFrame) -> DataFrame:
+    """Id and text, with the other columns in one named ``_rest``, where no stage's own columns overwrite them."""
+    return docs.select("doc_id", "text", F.struct(*[name for name in docs.columns if name not in ("doc_id", "text")]).alias("_rest"))
+
+
+def as_before(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from what a stage made of ``beside(docs)``."""
+    return found.select(*[name if name in ("doc_id", "text") else F.col("_rest")[name].alias(name) for name in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    return as_before(judge_quality(beside(docs)).where("kept"), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages of several lines that an earlier one has."""
-    found = remove_repeated_chunks(docs).select(*docs.columns)
+    found = as_before(remove_repeated_chunks(beside(docs)), docs)
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -52,8 +62,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     keyed = docs.withColumn("_key", document_key(docs))
-    mixed = mixed_documents(keyed, mix_sources(keyed, F.array("source"), id_col="_key"), "_key")
-    return mixed.select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
+    return mixed_documents(keyed, mix_sources(keyed, F.array("source"), id_col="_key"), "_key").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
