@@ -12,13 +12,13 @@ The normalised layer is what every later job reads:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from ..functions import MISSING, company_key, fiscal_period, missing_to_null, nan_to_null, num, price_date
+from ..functions import MISSING, company_key, fiscal_period, missing_to_null, nan_to_null, num, price_date, ticker
 from ..tables import SOURCE_COLUMNS, TableSpec
 
 
@@ -32,14 +32,19 @@ RAW_PREFIX = "raw__"
 def normalise_table(
     df: DataFrame,
     spec: TableSpec,
-    aliases: Mapping[str, str] | None = None,
+    aliases: Mapping[str, str] | DataFrame | None = None,
     keep_raw_measures: bool = False,
 ) -> DataFrame:
     """Normalised, typed rows of one raw table; the row count never changes.
 
     With ``keep_raw_measures`` the raw text of each statement measure is kept
     beside its number as ``raw__<column>`` (quality rules report the raw text).
+    ``aliases`` maps retired tickers to those that replaced them: a mapping for a few
+    of them, or a table with the columns ``alias`` and ``company_id`` for any number.
     """
+    if isinstance(aliases, DataFrame):
+        rows = normalise_table(df, spec, {}, keep_raw_measures)
+        return resolve_aliases(rows, [c for c in ("id", "company_id") if spec.types.get(c) == "string" and c in rows.columns], aliases)
     raw_types = _field_types(df)
     out: list[Column] = []
     for name, kind in spec.columns:
@@ -70,6 +75,20 @@ def normalise_table(
     return df.select(*out)
 
 
+def resolve_aliases(rows: DataFrame, columns: Sequence[str], aliases: DataFrame) -> DataFrame:
+    """Replace retired tickers in ``columns`` by one look-up in a table of aliases.
+
+    Case and padding of its cells don't matter.  Of several entries for one alias the
+    first company in alphabetical order counts, so no row is multiplied.
+    """
+    known = aliases.select(ticker("alias").alias("__alias"), ticker("company_id").alias("__ticker"))
+    known = known.where((F.col("__alias") != MISSING) & (F.col("__ticker") != MISSING)).groupBy("__alias").agg(F.min("__ticker").alias("__ticker"))
+    for name in columns:
+        found = rows.join(known, F.col(name) == F.col("__alias"), "left")
+        rows = found.withColumn(name, F.coalesce("__ticker", name)).select(*rows.columns)
+    return rows
+
+
 def normalised_id(spec: TableSpec) -> Column:
     """The row id as normalised text (integer ids as their decimal digits)."""
     if spec.id_type == "string":

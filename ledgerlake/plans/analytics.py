@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import TTM
+from ..operators.clusters import settled_clusters, standardised
 from ..operators.latest import latest_rows
 from ..operators.ratios import align_statements, compute_ratios as ratios_from_statements
+from ..storage import new_run_folder
 from .duckdb_sql import latest as _latest, loaded_ctes as _ctes
 from .tables import SourceTables
 
@@ -157,6 +159,15 @@ def latest_ratio_board(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def company_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Companies grouped by their latest ratios, to find comparable ones beyond the given peer groups."""
+    board = latest_ratio_board(spark, root)
+    ratios = [name for name, kind in board.dtypes if kind == "double"]
+    points = standardised(board.select("company_id", *ratios), ratios)
+    found = settled_clusters(points, ratios, k, new_run_folder(spark, "company_clusters"))
+    return found.select("company_id", "cluster", "distance")
+
+
 def high_leverage_periods(spark: SparkSession, root: str, threshold: float = 2.0) -> DataFrame:
     """Every loaded ratio period with debt to equity above ``threshold``, highest first."""
     t = _tables(spark, root)

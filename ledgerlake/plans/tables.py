@@ -19,7 +19,7 @@ from ..tables import SPECS, TableSpec
 
 
 class SourceTables:
-    def __init__(self, spark: SparkSession, root: str, aliases: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, aliases: Mapping[str, str] | DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.aliases = aliases
