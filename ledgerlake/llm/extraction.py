@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,6 +51,8 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，]")
 #: or the higher one in a page whose article is not marked elsewhere.
 MOST, MUCH = 2 / 3, 1 / 3
 ARTICLE = frozenset("article main h1".split())
+#: Levels of nesting that a path names; deeper elements count as part of the last one.
+DEPTH = 100
 #: Share of the highest score from which a path is content.
 THRESHOLD = 0.3
 
@@ -70,13 +73,16 @@ def without_furniture(blocks: list[Block], with_article: set[int], marked: bool)
     The largest elements come first.  What is in one that stays counts as text of the
     page for those after it, such as a sidebar inside a wrapper.
     """
-    sizes: dict[int, int] = {}
+    together: Counter[tuple[int, ...]] = Counter()
     for block in blocks:
-        for k in block.doubtful:
-            sizes[k] = sizes.get(k, 0) + len(block.text)
+        together[block.doubtful] += len(block.text)
+    sizes: dict[int, int] = {}
+    for around, size in together.items():
+        for k in around:
+            sizes[k] = sizes.get(k, 0) + size
     stay: set[int] = set()
     for k in sorted(sizes, key=lambda k: (-sizes[k], k)):
-        plain = sum(len(block.text) for block in blocks if stay.issuperset(block.doubtful))
+        plain = sum(size for around, size in together.items() if stay.issuperset(around))
         share = sizes[k] / (sizes[k] + plain)
         if share < MUCH:
             break
@@ -93,53 +99,67 @@ def page_blocks(page: str) -> list[Block]:
     with_article: set[int] = set()
     n_doubtful, marked = 0, False
     open_text: list[str] = []
+    blank = True  # whether the open text is white space so far
+    opened: Counter[str] = Counter()  # how often each tag is on the stack
+    parts: dict[tuple[str, ...], tuple[str, ...]] = {}
     at: tuple[str, ...] = ()
     inside: tuple[int, ...] = ()
 
+    def leave(depth: int) -> None:
+        opened.subtract(tag for tag, _, _ in stack[depth:])
+        del stack[depth:], around[depth:]
+
     def close() -> None:
+        nonlocal blank
         text = " ".join(html.unescape("".join(open_text)).split())
         open_text.clear()
+        blank = True
         if text:
-            depth = next((k for k, name in enumerate(at) if name.partition(".")[0] in TEXT_BLOCKS | INLINE), len(at))
-            blocks.append(Block(at, at[:depth], text, inside))
+            if at not in parts:
+                parts[at] = at[: next((k for k, name in enumerate(at) if name.partition(".")[0] in TEXT_BLOCKS | INLINE), len(at))]
+            blocks.append(Block(at, parts[at], text, inside))
 
     for token in TOKENS.finditer(page):
         tag = (token["tag"] or "").lower()
         if token["text"]:
             if not (stack and stack[-1][2]):
-                if not open_text or not "".join(open_text).strip():
-                    at, inside = tuple(name for _, name, _ in stack), around[-1] if around else ()
+                if blank and not token["text"].isspace():
+                    at, inside = tuple(name for _, name, _ in stack[:DEPTH]), around[-1] if around else ()
+                    blank = False
                 open_text.append(token["text"])
         elif tag in INLINE and tag == "br":
             open_text.append(" ")
         elif tag and token["end"]:
             if tag not in INLINE:
                 close()
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is not None:
-                del stack[depth:], around[depth:]
+            if opened[tag]:
+                leave(next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag))
         elif tag:
             if tag not in INLINE:
                 close()
                 # A new block ends an open paragraph, and a new item ends the one before it.
                 ends = tag if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else "p"
-                depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == ends), None)
-                if depth is not None and all(name in INLINE | {ends} for name, _, _ in stack[depth:]):
-                    del stack[depth:], around[depth:]
+                depth = len(stack) - 1 if opened[ends] else -1
+                while depth >= 0 and stack[depth][0] in INLINE:
+                    depth -= 1
+                if depth >= 0 and stack[depth][0] == ends:
+                    leave(depth)
             if tag not in VOID:
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(token["attributes"]))
-                aside = (bool(stack) and stack[-1][2]) or tag in FURNITURE
-                doubtful = tag == "form" or (tag not in HEADINGS | {"html", "body"} and bool(FURNITURE_NAMES.search(names)))
+                titles = tag == "header" and opened["article"] > 0  # an article's own header holds its title
+                aside = (bool(stack) and stack[-1][2]) or (tag in FURNITURE and not titles)
+                doubtful = tag == "form" or not titles and (tag not in HEADINGS | {"html", "body"} and bool(FURNITURE_NAMES.search(names)))
                 outer = around[-1] if around else ()
                 if doubtful and tag in INLINE:
                     aside = True  # part of a block, so too small to hold an article
-                elif doubtful and not aside:
+                elif doubtful and not aside and len(outer) < DEPTH:
                     outer, n_doubtful = (*outer, n_doubtful), n_doubtful + 1
                 if tag in ARTICLE and not aside:
                     with_article.update(outer)
                     marked |= not outer and tag != "h1"
                 stack.append((tag, f"{tag}.{names}" if names else tag, aside))
                 around.append(outer)
+                opened[tag] += 1
     close()
     return without_furniture(blocks, with_article, marked)
 
@@ -167,7 +187,8 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     parts = content_parts(blocks)
-    return "\n".join(block.text for block in blocks if any(block.part[: len(part)] == part for part in parts))
+    chosen = {own for own in {block.part for block in blocks} if any(own[: len(part)] == part for part in parts)}
+    return "\n".join(block.text for block in blocks if block.part in chosen)
 
 
 def extract_main_text(pages: DataFrame, kept: tuple[str, ...] = ("page_id",), html_col: str = "html") -> DataFrame:

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -186,3 +187,20 @@ def test_every_language_is_learned_however_many_there_are(spark):
     assert len(model.languages) == 130
     found = language.identify_language(docs.where("doc_id >= 650"), model).collect()
     assert np.mean([row.lang_pred == f"l{row.doc_id % 130}" for row in found]) > 0.95
+
+
+def test_an_article_keeps_the_title_in_its_own_header():
+    words = "Long sentences, with commas, fill this paragraph of the article. " * 5
+    page = f"<body><header><h1>Site</h1></header><article><header class='entry-header'><h1>The title</h1></header><p>{words}</p><p>{words}</p></article></body>"
+    assert extraction.main_text(page).split("\n") == ["The title", words.strip(), words.strip()]
+
+
+@pytest.mark.parametrize("piece", ["<b>x</b> ", "<b>x ", "<div>x ", "<p>x", "</i><li>x", "<div class=nav>x "])
+def test_time_grows_with_the_length_of_a_page(piece):
+    def seconds(n):
+        begin = time.process_time()
+        extraction.main_text(f"<body><article>{piece * n}</article>")
+        return time.process_time() - begin
+
+    seconds(1000)
+    assert seconds(40_000) < 12 * max(seconds(8_000), 0.02)
