@@ -149,7 +149,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     done.append((
                         before, len(own), digest, written(own_chunks), written(changed_chunks),
                         containment(own_chunks, changed_chunks), containment(own_chunks, chunks),
-                    ))
+                    ))
                 waiting = None if guest else (place, number.as_py(), text, chunks)
                 if len(done) >= 500:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*done), kinds(kind))], names)

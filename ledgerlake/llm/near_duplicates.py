@@ -167,7 +167,7 @@ def links_in_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
     dealt = dealt.withColumn("other", other).select(
         "head", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
         "own", "id", "component", "registers",
-    ).join(sets, "id")
+    ).join(sets, "id")
     schema = schema_of(dealt.select(F.col("id").alias("a"), F.col("id").alias("b")), ["a", "b"], "_ int")[:2]
 
     def linked(table: pa.Table) -> pa.Table:
@@ -261,4 +261,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return found.select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"),
-    )
+    )

@@ -21,7 +21,7 @@ STOP_WORDS = (
     "le", "la", "les", "des", "et", "un", "une", "du", "que", "qui", "dans", "en", "pour", "par", "sur", "pas", "au",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "dem", "nicht", "ein", "eine", "auf", "als", "ist",
     "el", "los", "las", "del", "se", "por", "con", "para", "una", "no", "su", "al", "y",
-)
+)
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ def text_figures(text_col: str = "text") -> Column:
             *[both["lines"][name].alias(name) for name in ("n_lines", "n_dup_lines")],
             symbols.alias("n_symbols"), capitals.alias("n_capitals"),
         ),
-    )
+    )
 
 
 def rule_passed(rule: Rule, figures: Column) -> Column:

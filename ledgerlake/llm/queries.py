@@ -46,7 +46,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (F.col("kept") & ~base_failed).alias("kept"), "failed_rules",
-    )
+    )
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "a b", " a  b ", "x\ny z\n\nx", "I'll don't 3rd 12345  <|endoftext|> end", "<|endoftext|>",
     "tab\tand nbsp 　wide \u0085 next", "naïve café \U0001f600\U0001f600 é", "a" * 3000, "one two three " * 400,
     "x \n y", "trailing ", "$$$ ### | <b>", "\x1c \x1f odd ​",
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +80,7 @@ def test_empty_tables_stay_empty(spark, odd_docs, vocabulary):
         quality_rules.judge_quality(none), token_counts.count_tokens(none, vocabulary), language.identify_language(none, model),
         fingerprints.compare_with_next(none), fingerprints.fingerprint_documents(none),
         extraction.extract_main_text(none.withColumn("html", F.col("text")), ("doc_id",)),
-    ):
+    ):
         assert df.collect() == []
 
 

@@ -1,6 +1,7 @@
 """Jobs that learn from, align or group whole tables, against plain versions on rows made up for the tests."""
 
 import collections
+import hashlib
 import os
 import random
 
@@ -16,7 +17,7 @@ from ledgerlake.llm.vocabulary import byte_letters
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a", " a  b ", "x\ny z\n\nx", "trailing ", "I'll don't 3rd 12345  <|endoftext|> end", "<s> </s><unk>",
     "naïve café \U0001f600 é", "wide　blank​ \x00 \t", "a▁b", "▁", "a" * 3000 + " b" * 900, "one two three " * 700,
-]
+]
 
 
 def plain_segments(scores: list[float]) -> list[tuple[int, int]]:
@@ -110,7 +111,7 @@ def plain_alignment(texts: list[str | None], first: str, second: str) -> list[tu
         (row[0], row[1], len(row[2]), len(row[3]), sum(counts[x] == highest[x[1]] for x in row[3]), sum(counts[x] for x in row[3]), ";".join(row[2]))
         if row else (0, 0, 0, 0, 0, 0, "")
         for row in found
-    ]
+    ]
 
 
 @pytest.mark.parametrize("stride", [3, 512])
@@ -131,8 +132,6 @@ def test_aligned_tokens_match_a_plain_walk(spark, monkeypatch, stride):
 
 
 def plain_clusters(ids: list[int], vectors: np.ndarray, k: int, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    import hashlib
-
     order = sorted(range(len(ids)), key=lambda row: hashlib.sha256(f"3:{ids[row]}".encode()).hexdigest())
     points = vectors[order[:k]].copy()
     near = lambda: ((vectors[:, None] - points[None]) ** 2).sum(axis=2)
