@@ -1,34 +1,42 @@
 """Running data-quality failure counts while statement sheets arrive as a stream.
 
-Profit-and-loss, balance-sheet and cash-flow rows arrive as one stream (each
-row carried as JSON with its table name, so the three schemas share a stream);
-companies is a static table.  Every micro-batch lands its rows per table under
-``received/<table>`` and then publishes under ``counts`` the failure summary
-over everything received so far.  Rules over several rows
-(duplicate keys, coverage, exact copies) therefore see all rows received, so a
-count may fall as well as rise between batches.
-
-A batch is committed as a whole (see :mod:`.batches`), so rows are never counted
-twice, whenever a run stops.  The recount reads the landed statement rows, which
-are small next to the price feed (one row per company and period).
+Profit-and-loss, balance-sheet and cash-flow rows arrive as streams; companies is a
+static table.  Rules over single rows are judged as the rows arrive.  For rules over
+several rows (duplicate keys, exact copies, coverage) the stream keeps a state for each
+key: whether it was seen, and for a company its first few periods.  From it follows by
+how much each count changes, so a batch costs as much as its own rows, however many came
+before it.  Counts may fall as well as rise between batches, since a company's coverage
+can become sufficient.
+
+Every batch adds its changes to the failures of each rule, table and company, and
+publishes the counts under ``counts``.  A batch is committed as a whole (see
+:mod:`.batches`), so rows are never counted twice, whenever a run stops.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from ..operators.union import union_all
+from ..functions import digest_sql, lit
 from ..operators.normalise import normalise_table
-from ..operators.quality import table_failures
+from ..operators.quality import REQUIRED_FIELDS, WARNING, candidate_failures, dq15_missing_columns
 from ..operators.reconcile import parent_ids
-from ..plans.quality import FAILURE_SUMMARY_SQL, summarise_failures
+from ..operators.union import union_all
+from ..plans.quality import FAILURE_SUMMARY_SQL
 from ..storage import new_run_folder
 from ..tables import COMPANIES, SPECS, STATEMENTS
 from .batches import attempt_folder, commit, committed_rows, file_stream, is_committed
 
 SUMMARY_COLUMNS = ("rule_id", "severity", "table_name", "failures", "companies")
+CHANGES = "rule_id string, severity string, table_name string, company_id string, change bigint"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on disk, so that the keys seen so far need not fit into memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def statement_path(folder: str, name: str) -> str:
@@ -36,64 +44,157 @@ def statement_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
-def statement_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The three statement tables of ``folder`` as one stream of (table_name, source order, row JSON)."""
-    parts = []
-    for spec in STATEMENTS:
-        stream = file_stream(spark, statement_path(folder, spec.name), max_files_per_trigger)
-        parts.append(stream.select(
-            F.lit(spec.name).alias("table_name"),
-            F.col("source_file"),
-            F.col("source_row"),
-            F.to_json(F.struct(*stream.columns)).alias("row"),
-        ))
-    return union_all(parts)
+def rule_events(df: DataFrame, name: str, parents: DataFrame, tolerance_pct: float = 1.0) -> DataFrame:
+    """What each normalised row means to the rules: certain failures, and keys that may turn out to repeat.
 
+    ``a`` and ``b`` are the digest of the key by which a rule tells rows apart.
+    """
+    found = candidate_failures(df, SPECS[name], parents, tolerance_pct).select("key", "content", "failure.*")
 
-def failure_count_writer(companies: DataFrame, folder: str, schemas: dict):
-    """foreachBatch function: land the batch's rows, then publish the recount."""
-    parents = parent_ids(normalise_table(companies, COMPANIES))
-    log = f"{folder}/commits"
+    def event(rule: str, severity: str, key: str) -> str:
+        return (
+            f"named_struct('rule_id', {rule}, 'severity', {severity}, 'table_name', table_name, 'a', {key}.a, 'b', {key}.b, "
+            "'company_id', company_id, 'year', year)"
+        )
+
+    # Certain failures are spread by company and period.
+    own = f"coalesce(key, {digest_sql(['company_id', 'year'], 'certain')})"
+    events = [event("rule_id", "severity", own)]
+    events.append(f"CASE WHEN content IS NOT NULL THEN {event(lit('DQ-14'), lit(WARNING), 'content')} END")
+    if name == "profitandloss":
+        company = digest_sql(["company_id"], "DQ-13")
+        events.append(
+            f"CASE WHEN rule_id = 'DQ-02' AND company_id IS NOT NULL THEN {event(lit('DQ-13'), lit(WARNING), company)} END"
+        )
+    return found.select(F.expr(f"inline(array_compact(array({', '.join(events)})))"))
+
+
+def count_changes(events: DataFrame, minimum_years: int = 5) -> DataFrame:
+    """By how much the failures of each rule, table and company change, from a stream of ``rule_events``."""
+
+    # Defined here so that it is sent to the workers by value: they need not have this package.
+    class Changes(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.first = handle.getValueState("first", "company_id string, repeats boolean")
+            self.periods = handle.getValueState("periods", "periods array<string>")
+
+        def repeated(self, rows: Iterator[Row]) -> Iterator[tuple[str | None, int]]:
+            """The first row of a key fails when the second one comes, each later one at once."""
+            before = self.first.get() if self.first.exists() else None
+            seen = before
+            for row in rows:
+                if seen is None:
+                    seen = (row.company_id, False)
+                    continue
+                if not seen[1]:
+                    yield seen[0], 1
+                    seen = (seen[0], True)
+                yield row.company_id, 1
+            if seen != before:
+                self.first.update(tuple(seen))
+
+        def uncovered(self, rows: Iterator[Row]) -> Iterator[tuple[str | None, int]]:
+            """A company fails from its first row until it has enough periods; no more of them are remembered."""
+            known = self.periods.exists()
+            periods = list(self.periods.get()[0]) if known else []
+            if len(periods) >= minimum_years:
+                return
+            before, company = len(periods), None
+            for row in rows:
+                company = row.company_id
+                if row.year is not None and row.year not in periods and len(periods) < minimum_years:
+                    periods.append(row.year)
+            change = int(len(periods) < minimum_years) - int(known)
+            if change:
+                yield company, change
+            if not known or len(periods) > before:
+                self.periods.update((periods,))
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            rule, severity, table = key[:3]
+            if rule in ("DQ-01", "DQ-02", "DQ-14"):
+                changes = self.repeated(rows)
+            elif rule == "DQ-13":
+                changes = self.uncovered(rows)
+            else:
+                changes = ((row.company_id, 1) for row in rows)
+            for company, change in changes:
+                yield Row(rule_id=rule, severity=severity, table_name=table, company_id=company, change=change)
+
+        def close(self) -> None:
+            pass
+
+    keyed = events.groupBy("rule_id", "severity", "table_name", "a", "b")
+    return keyed.transformWithState(Changes(), CHANGES, "Append", "None")
+
+
+def latest_batch(spark: SparkSession, out: str, table: str) -> DataFrame | None:
+    """Rows that the last committed batch wrote to ``table`` (None while there is none)."""
+    rows = committed_rows(spark, f"{out}/commits", f"{out}/{table}")
+    if rows is None:
+        return None
+    last = spark.read.parquet(f"{out}/commits").agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def failure_count_writer(out: str, missing: DataFrame | None = None):
+    """foreachBatch function: add a batch of ``count_changes`` to the failures so far and publish the counts.
+
+    ``missing`` holds failures that stand from the start, those of absent columns.
+    """
+    groups = ["rule_id", "severity", "table_name", "company_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if is_committed(spark, log, batch_id):
+        if is_committed(spark, f"{out}/commits", batch_id):
             return
-        attempt, failures = attempt_folder(batch_id), []
-        for spec in STATEMENTS:
-            table = f"{folder}/received/{spec.name}"
-            earlier = committed_rows(spark, log, table)
-            rows = batch.where(F.col("table_name") == spec.name).select(F.from_json("row", schemas[spec.name]).alias("r"))
-            rows.select("r.*").write.parquet(f"{table}/{attempt}")
-            received = spark.read.schema(schemas[spec.name]).parquet(f"{table}/{attempt}")
-            if earlier is not None:
-                received = received.unionByName(earlier.drop("batch_id"))
-            frame = normalise_table(received, SPECS[spec.name], keep_raw_measures=True)
-            failures.append(table_failures(frame, SPECS[spec.name], parents))
-        summarise_failures(union_all(failures)).write.parquet(f"{folder}/counts/{attempt}")
-        commit(spark, log, attempt)
+        attempt, parts = attempt_folder(batch_id), [batch]
+        earlier = latest_batch(spark, out, "failures")
+        if earlier is not None:
+            parts.append(earlier.withColumnRenamed("failures", "change"))
+        elif missing is not None:
+            parts.append(missing.select(*groups, F.lit(1).cast("bigint").alias("change")))
+        failures = union_all(parts).groupBy(*groups).agg(F.sum("change").alias("failures")).where("failures != 0")
+        failures.write.parquet(f"{out}/failures/{attempt}")
+        written = spark.read.schema(failures.schema).parquet(f"{out}/failures/{attempt}")
+        counts = written.groupBy("rule_id", "severity", "table_name").agg(
+            F.sum("failures").alias("failures"), F.count("company_id").alias("companies")
+        )
+        counts.write.parquet(f"{out}/counts/{attempt}")
+        commit(spark, f"{out}/commits", attempt)
 
     return write
 
 
 def start_failure_counts(spark: SparkSession, folder: str, companies: DataFrame, out: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    schemas = {s.name: spark.read.parquet(statement_path(folder, s.name)).schema for s in STATEMENTS}
-    writer = statement_stream(spark, folder).writeStream.foreachBatch(failure_count_writer(companies, out, schemas))
+                         available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Start (or resume from ``checkpoint``) the counts over the statement tables that arrive in ``folder``."""
+    parents, events, missing = parent_ids(normalise_table(companies, COMPANIES)), [], []
+    for spec in STATEMENTS:
+        stream = file_stream(spark, statement_path(folder, spec.name), max_files_per_trigger)
+        rows = normalise_table(stream, spec, keep_raw_measures=True)
+        events.append(rule_events(rows, spec.name, parents))
+        missing.append(dq15_missing_columns(spark, rows, spec, REQUIRED_FIELDS[spec.name]))
+    writer = count_changes(union_all(events)).writeStream.foreachBatch(failure_count_writer(out, union_all(missing)))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # A stream takes the settings that the session has when it starts.
+    usual = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, usual)
 
 
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
     """Counts published by the latest batch."""
-    counts = committed_rows(spark, f"{out}/commits", f"{out}/counts")
+    counts = latest_batch(spark, out, "counts")
     if counts is None:
         return spark.createDataFrame(
             [], "rule_id string, severity string, table_name string, failures bigint, companies bigint"
         )
-    last = counts.agg(F.max("batch_id").alias("batch_id"))
-    return counts.join(last, "batch_id", "left_semi").select(*SUMMARY_COLUMNS)
+    return counts.select(*SUMMARY_COLUMNS)
 
 
 def streaming_failure_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import prices, quality
@@ -101,18 +103,60 @@ def test_replayed_price_batch_counts_once(spark, odd, tmp_path, monkeypatch):
     assert price_stream.read_orphans(spark, table, orphans).select("batch_id").distinct().count() == 1
 
 
-def test_replayed_statement_batch_counts_once(spark, odd, tmp_path, monkeypatch):
-    schemas = {s: spark.read.parquet(f"{odd}/{s}.parquet").schema for s in ("profitandloss", "balancesheet", "cashflow")}
-    rows = [
-        spark.read.parquet(f"{odd}/{s}.parquet").select(F.lit(s).alias("table_name"), F.to_json(F.struct("*")).alias("row"))
-        for s in schemas
-    ]
-    batch = rows[0].union(rows[1]).union(rows[2])
-    write = failure_stream.failure_count_writer(spark.read.parquet(f"{odd}/companies.parquet"), str(tmp_path), schemas)
+def test_failure_counts_resume_after_a_stop(spark, odd, tmp_path, monkeypatch):
+    """Statements arrive in several drops; a run stops between its files and its commit, and the next one goes on."""
+    landing, staging, out = tmp_path / "landing", tmp_path / "all", str(tmp_path / "out")
+    landing.mkdir()
+    staging.mkdir()
+    tables = ("profitandloss", "balancesheet", "cashflow")
+    for table in tables:
+        _split_by_drop(spark, odd, table, staging, files=3)
+    companies = spark.read.parquet(f"{odd}/companies.parquet")
+
+    def arrive(part):
+        for table in tables:
+            for file in staging.glob(f"{table}_{part:04d}.parquet"):
+                _arrive(file, landing, part)
+
+    def run():
+        failure_stream.start_failure_counts(spark, str(landing), companies, out, str(tmp_path / "checkpoint")).awaitTermination()
+
+    def expected():
+        folder = str(tmp_path / f"so-far-{len(list(landing.iterdir()))}")
+        for table in tables:
+            spark.read.parquet(f"{landing}/{table}*.parquet").write.parquet(f"{folder}/{table}.parquet")
+        companies.write.parquet(f"{folder}/companies.parquet")
+        return quality.failure_summary(spark, folder).where(F.col("table_name").isin(*tables))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    arrive(0)
+    run()
+    assert _same(failure_stream.latest_counts(spark, out), expected())
+    arrive(1)
+    arrive(2)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(failure_stream, "commit", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    assert _same(failure_stream.latest_counts(spark, out), expected())
+
+
+def test_replayed_changes_count_once_and_may_take_failures_back(spark, tmp_path, monkeypatch):
+    def changes(*rows):
+        return spark.createDataFrame([("R", "WARNING", "t", company, n) for company, n in rows], failure_stream.CHANGES)
+
+    write, out = failure_stream.failure_count_writer(str(tmp_path)), str(tmp_path)
+    counts = lambda: [(r.failures, r.companies) for r in failure_stream.latest_counts(spark, out).collect()]
     with monkeypatch.context() as stopped:
         stopped.setattr(failure_stream, "commit", lambda *_: None)
-        write(batch, 0)
-    write(batch, 0)
-    write(batch.limit(0), 1)
-    expected = quality.failure_summary(spark, odd).where(F.col("table_name").isin(*schemas))
-    assert _same(failure_stream.latest_counts(spark, str(tmp_path)), expected)
+        write(changes(("A", 1)), 0)
+    assert counts() == []
+    write(changes(("A", 1), ("A", 1), ("B", 1), (None, 1)), 0)
+    write(changes(("A", 1), ("A", 1), ("B", 1), (None, 1)), 0)
+    assert counts() == [(4, 2)]
+    write(changes(("B", -1)), 1)
+    write(changes().limit(0), 2)
+    assert counts() == [(3, 1)]
