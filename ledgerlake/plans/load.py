@@ -25,8 +25,9 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..operators.normalise import normalise_table
 from ..operators.ratios import compute_ratios as ratios_from_statements
@@ -35,7 +36,6 @@ from ..operators.reconcile import (
     conflict_rows,
     flag_orphans,
     gate_counts,
-    join_null_safe,
     key_groups,
     keep_first,
     non_orphans,
@@ -256,10 +256,46 @@ def ratio_refresh(spark: SparkSession, root: str) -> DataFrame:
 PRICE_CUTOFF = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
 
 
+def month_number(day: str = "date") -> Column:
+    """The month of a day as a number such as 202407."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def write_prices(prices: DataFrame, path: str) -> None:
+    """Append quotes to the price table at ``path``, which has a folder for each month.
+
+    Rows of a file are in the order of their ids, so that looking for ids skips the
+    parts of a month that cannot hold them.
+    """
+    rows = typed(prices, STOCK_PRICES).withColumn("month", month_number())
+    # Months of any size: small ones share a task, large ones are split.
+    rows = rows.hint("rebalance", "month").sortWithinPartitions("month", "id")
+    rows.write.mode("append").partitionBy("month").parquet(path)
+
+
+def read_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The price table at ``path`` with the ``month`` of each row; it may be empty."""
+    schema = StructType([*STOCK_PRICES.schema.fields, StructField("month", IntegerType())])
+    return spark.read.schema(schema).parquet(path)
+
+
+def stored_matches(prices: DataFrame, stored: DataFrame) -> tuple[int, int]:
+    """How many of ``prices`` have an id, and how many a company and day, that the stored price table has already.
+
+    Days are looked up in the months that ``prices`` touches.  Ids may stand in any
+    month; of these only the ids between the lowest and the highest new one are read.
+    """
+    low, high = prices.agg(F.min("id"), F.max("id")).first()
+    ids = stored.where(F.col("id").between(low, high)).select("id")
+    months = [row.month for row in prices.select(month_number().alias("month")).distinct().collect()]
+    days = stored.where(F.col("month").isin([month for month in months if month is not None])).select("company_id", "date")
+    return _count_rows(prices.join(ids, "id", "left_semi")), _count_rows(prices.join(days, ["company_id", "date"], "left_semi"))
+
+
 def append_price_drop(
     spark: SparkSession, drop_raw: DataFrame, companies: DataFrame, stored_path: str, aliases=None
 ) -> DataFrame:
-    """Append one drop of raw quotes to the stored price table, or reject the whole drop.
+    """Append one drop of raw quotes to a price table written by ``write_prices``, or reject the whole drop.
 
     The drop is normalised, orphans removed and the first row per (company, day)
     kept; it fails on a null, repeated or already stored id (PRIMARY KEY), a null
@@ -272,25 +308,23 @@ def append_price_drop(
                                    rows=F.count(F.lit(1)), orphans=F.count_if("is_orphan"))
     clean = staged.where(~F.col("is_orphan")).drop("is_orphan")
     groups, found = write_counted(key_groups(clean, spec.business_key), f"{folder}/groups",
-                                  conflicts=F.sum(F.when(F.col("conflicting"), F.col("group_rows"))))
+                                  rows=F.count(F.lit(1)), conflicts=F.sum(F.when(F.col("conflicting"), F.col("group_rows"))))
     kept = groups.select("kept.*")
-    stored = spark.read.parquet(stored_path)
+    stored_ids, stored_days = stored_matches(kept, read_prices(spark, stored_path))
     gate = gate_counts([(kept, spec)], parents).first()
     counts = {
-        "PRIMARY KEY": gate["pk_violations"] + _count_rows(kept.join(stored.select("id"), "id", "left_semi")),
+        "PRIMARY KEY": gate["pk_violations"] + stored_ids,
         "NOT NULL": gate["not_null_violations"],
-        "UNIQUE": gate["unique_violations"]
-        + _count_rows(join_null_safe(kept, stored.select(*spec.business_key), spec.business_key, "left_semi")),
+        "UNIQUE": gate["unique_violations"] + stored_days,
         "FOREIGN KEY": gate["fk_violations"],
     }
     failed = next((name for name, n in counts.items() if n > 0), None)
     if failed is not None:
         row = ("stock_prices", source["rows"], 0, source["rows"], 0, REJECTED + failed)
     else:
-        seen = Observation()
-        typed(kept, spec).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(stored_path)
+        write_prices(kept, stored_path)
         status = status_of(source["orphans"], found["conflicts"])
-        row = ("stock_prices", source["rows"], seen.get["rows"], source["orphans"], found["conflicts"], status)
+        row = ("stock_prices", source["rows"], found["rows"], source["orphans"], found["conflicts"], status)
     return spark.createDataFrame([row], AUDIT_SCHEMA)
 
 
@@ -307,7 +341,7 @@ def price_history_append(
     stored_path = f"{warehouse}/price_history/{uuid.uuid4().hex}/stock_prices"
     history = keep_first(non_orphans(normalise_table(before, STOCK_PRICES), parent_ids(companies)),
                          STOCK_PRICES.business_key)
-    typed(history, STOCK_PRICES).write.parquet(stored_path)
+    write_prices(history, stored_path)
     return append_price_drop(spark, after, companies, stored_path)
 
 

@@ -44,7 +44,9 @@ def write_counted(df: DataFrame, path: str, **counts: Column) -> tuple[DataFrame
     """
     seen = Observation()
     observed = df.observe(seen, *[F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()])
-    return write_parquet(observed, path), seen.get
+    written = write_parquet(observed, path)
+    # Spark takes no counts where it knows beforehand that no row comes.
+    return written, dict.fromkeys(counts, 0) if written.isEmpty() else seen.get
 
 
 def write_csv_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

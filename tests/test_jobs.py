@@ -25,7 +25,7 @@ def _stored(spark, path, rows):
         "id", "company_id", "to_date(date) AS date", "open_price", "high_price", "low_price", "close_price",
         "volume", "adjusted_close",
     )
-    stored.write.parquet(path)
+    load.write_prices(stored, path)
 
 
 def test_price_drop_with_a_stored_key_is_rejected_whole(spark, tmp_path):
@@ -54,6 +54,24 @@ def test_price_drop_is_appended_when_it_passes(spark, tmp_path):
     assert stored == {1: 10.0, 2: 11.0}
 
 
+def test_price_drop_is_held_against_all_months(spark, tmp_path):
+    companies = spark.createDataFrame([("AAA", "a")], "id string, company_name string")
+    path = str(tmp_path / "prices")
+    _stored(spark, path, [])
+    first = _quotes(spark, [(5, "AAA", "2023-01-31", 10.0, "m1", 1), (9, "AAA", "2024-07-01", 10.0, "m1", 2)])
+    assert load.append_price_drop(spark, first, companies, path).first().status == "LOADED"
+    for rows, status in [
+        ([(5, "AAA", "2024-07-02", 1.0, "m2", 1)], "REJECTED: PRIMARY KEY"),  # the id stands in another month
+        ([(6, "AAA", "2023-01-31", 1.0, "m2", 1), (7, "AAA", "2024-08-01", 1.0, "m2", 2)], "REJECTED: UNIQUE"),
+        ([(6, "AAA", "n/a", 1.0, "m2", 1)], "REJECTED: NOT NULL"),
+        ([], "LOADED"),
+        ([(6, "AAA", "2023-01-30", 1.0, "m2", 1)], "LOADED"),
+    ]:
+        assert load.append_price_drop(spark, _quotes(spark, rows), companies, path).first().status == status
+    stored = load.read_prices(spark, path)
+    assert {(r.id, r.month) for r in stored.collect()} == {(5, 202301), (6, 202301), (9, 202407)}
+
+
 def test_bootstrap_reload_and_refresh_share_stored_tables(spark, odd, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     rows = {r.table_name: r for r in load.schema_bootstrap(spark, warehouse=warehouse).collect()}
