@@ -26,6 +26,9 @@ SHORTEST, USUAL, LONGEST = 24, 64, 256
 #: Bits that must be clear at a boundary before and after the usual length.
 STRICT, LOOSE = np.uint32(0x7F << 25), np.uint32(0x1F << 27)
 
+#: Documents are compared in ranges of their ids: so many at least, and one more for each ``RANGE_BYTES`` of text.
+RANGES, RANGE_BYTES = 256, 1 << 30
+
 _GEAR = np.random.default_rng(13).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -117,7 +120,7 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranges: int = 256) -> DataFrame:
+def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranges: int | None = None) -> DataFrame:
     """Fingerprint every document and its edited text, and measure how much of it the edited and the next text hold.
 
     The next document is the one with the next lower id (after the lowest: the
@@ -125,9 +128,12 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     next document.  Returned are the id, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``.
     Null texts count as empty, null ids come last, and rows with equal ids follow
-    each other in the order of their texts.
+    each other in the order of their texts.  The number of ``ranges`` that tasks work
+    on follows from the bytes of all texts unless it is given.
     """
     ship_package(docs.sparkSession)
+    if ranges is None:
+        ranges = RANGES + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // RANGE_BYTES
     rows = ranges_with_next(docs, id_col, text_col, ranges)
     rows = rows.repartition("range").sortWithinPartitions("range", "guest", F.desc("id"), "text")
     names = [id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]

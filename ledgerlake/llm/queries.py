@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import alignment, centroids, extraction, fingerprints, language, line_chunks, mixing, near_duplicates, packing, quality_rules
 from ledgerlake.llm import sharding, token_counts, toxicity
+from ledgerlake.storage import new_run_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +62,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Sixteen shards of equal bytes, reached from shards by text checksum with the fewest bytes moved."""
-    docs = documents(spark, folder).select("doc_id", "text")
-    docs = docs.withColumn("shard", F.crc32(F.coalesce("text", F.lit("")).cast("binary")) % 16)
-    placed = sharding.reshard(docs, 16, "shard")
+    """Sixteen shards of equal bytes, reached from shards by text checksum with the fewest bytes moved, as their files then hold them."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = sharding.row_keys(documents(spark, folder).select("doc_id", "text")).withColumn("shard", checksum % 16)
+    placed = sharding.reshard(docs, 16, "shard", id_col="row")
+    found = sharding.rewrite_shards(docs, placed, f"{new_run_folder(spark, 'shards')}/documents", "row")
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size")
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "old_shard")
+    return found.select("doc_id", size, checksum.alias("text_crc32"), law, "shard", "slot", grown, "old_shard")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,15 +96,26 @@ def reshard(docs: DataFrame, shards: int, shard_col: str, id_col: str = "doc_id"
     )
 
 
-def rewrite_shards(docs: DataFrame, placed: DataFrame, folder: str, id_col: str = "doc_id") -> list[int]:
-    """Write the documents of every shard that gained or lost some to ``folder``, one subfolder a shard; return these shards.
+def row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, which must be read from files, with the file and place of each row as its key in ``row``.
 
-    ``placed`` comes from ``reshard``.  Shards that stay as they are need no new
-    files and are not read by later steps.
+    Unlike ids, these keys are never null or repeated, and they stay the same however often the files are read.
+    """
+    return docs.withColumn("row", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
+
+
+def rewrite_shards(docs: DataFrame, placed: DataFrame, folder: str, key_col: str) -> DataFrame:
+    """Write every shard that gained or lost documents to ``folder``, one subfolder a shard; return all documents.
+
+    ``placed`` comes from ``reshard`` with the same key, which must tell rows apart (see
+    ``row_keys``).  The returned documents have ``old_shard``, ``shard`` and ``slot``.  Those
+    of rewritten shards are read from the new files; shards that stay as they are need
+    none.
     """
     ends = placed.where("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("shard"))
-    touched = sorted(row.shard for row in ends.distinct().collect())
-    moved = placed.where(F.col("shard").isin(touched)).select(id_col, F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
-    rows = docs.drop("shard", "slot").join(moved, id_col).withColumnsRenamed({"_shard": "shard", "_slot": "slot"})
-    rows.write.partitionBy("shard").parquet(folder)
-    return touched
+    touched = F.col("shard").isin(sorted(row.shard for row in ends.distinct().collect()))
+    places = placed.select(key_col, "old_shard", "shard", "slot")
+    rows = docs.drop("old_shard", "shard", "slot").join(places, key_col)
+    moved = rows.where(touched)
+    moved.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(moved.schema).parquet(folder).unionByName(rows.where(~touched))

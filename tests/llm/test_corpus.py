@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -175,12 +176,26 @@ def test_shards_are_even_and_move_the_least(spark, tmp_path):
     over = (found.groupby("old_shard")["size"].sum() - found["size"].sum() / 4).clip(lower=0)
     must = over[over.index < 4].sum() + found[found.old_shard >= 4]["size"].sum()
     assert found[found.old_shard != found.shard]["size"].sum() <= must + 4 * 61
-    touched = sharding.rewrite_shards(docs, placed, str(tmp_path / "shards"))
+    moved = found[found.old_shard != found.shard]
+    touched = {*moved.old_shard, *moved.shard}
+    every = sharding.rewrite_shards(docs, placed, str(tmp_path / "shards"), "doc_id").toPandas()
     back = spark.read.parquet(str(tmp_path / "shards")).toPandas()
-    assert set(back.shard) == set(touched) & set(range(4)) and len(back) == found.shard.isin(touched).sum()
+    assert set(back.shard) == touched & set(range(4)) and len(back) == found.shard.isin(touched).sum()
+    assert sorted(zip(every.doc_id, every.shard, every.slot)) == sorted(zip(found.doc_id, found.shard, found.slot))
     assert sharding.reshard(docs.where("false"), 4, "now").collect() == []
 
 
+def test_rewritten_shards_keep_rows_without_ids_and_repeated_ones(spark, tmp_path):
+    rows = [(None if k % 7 == 0 else k % 50, f"text {k % 90}" if k % 5 else None, k % 3) for k in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, shard int").repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = sharding.row_keys(spark.read.parquet(str(tmp_path / "docs")))
+    placed = sharding.reshard(docs, 5, "shard", id_col="row")
+    found = sharding.rewrite_shards(docs, placed, str(tmp_path / "shards"), "row").collect()
+    assert Counter((row.doc_id, row.text, row.old_shard) for row in found) == Counter(rows)
+    for shard in range(5):
+        assert sorted(row.slot for row in found if row.shard == shard) == list(range(sum(row.shard == shard for row in found)))
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(10)
     rows = [(k, " w" * draw.randint(0, 30), draw.choice(["b", "a", "a", "a", "c", None])) for k in range(500)] + [(900, None, "z")]
