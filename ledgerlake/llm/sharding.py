@@ -118,4 +118,6 @@ def rewrite_shards(docs: DataFrame, placed: DataFrame, folder: str, key_col: str
     rows = docs.drop("old_shard", "shard", "slot").join(places, key_col)
     moved = rows.where(touched)
     moved.write.partitionBy("shard").parquet(folder)
-    return docs.sparkSession.read.schema(moved.schema).parquet(folder).unionByName(rows.where(~touched))
+    written = docs.sparkSession.read.schema(moved.schema).parquet(folder)
+    # Where every shard was rewritten, the old files need not be read again.
+    return written if placed.where(~touched).isEmpty() else written.unionByName(rows.where(~touched))

@@ -192,6 +192,10 @@ def test_rewritten_shards_keep_rows_without_ids_and_repeated_ones(spark, tmp_pat
     placed = sharding.reshard(docs, 5, "shard", id_col="row")
     found = sharding.rewrite_shards(docs, placed, str(tmp_path / "shards"), "row").collect()
     assert Counter((row.doc_id, row.text, row.old_shard) for row in found) == Counter(rows)
+    # Shard 1 stays as it is, and the other documents move from shards 0 and 2 to 3.
+    places = docs.select("row", F.col("shard").alias("old_shard"), F.when(F.col("shard") == 1, 1).otherwise(3).alias("shard"), F.lit(0).alias("slot"))
+    every = sharding.rewrite_shards(docs, places, str(tmp_path / "some"), "row")
+    assert every.count() == docs.count() and {row.shard for row in spark.read.parquet(str(tmp_path / "some")).select("shard").collect()} == {3}
     for shard in range(5):
         assert sorted(row.slot for row in found if row.shard == shard) == list(range(sum(row.shard == shard for row in found)))
 
