@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.plans import prices, quality
 from ledgerlake.streaming import failures as failure_stream
 from ledgerlake.streaming import prices as price_stream
+from ledgerlake.streaming.batches import file_stream
 
 
 def _split_by_drop(spark, root, table, folder, files=4):
@@ -160,3 +161,18 @@ def test_replayed_changes_count_once_and_may_take_failures_back(spark, tmp_path,
     write(changes(("B", -1)), 1)
     write(changes().limit(0), 2)
     assert counts() == [(3, 1)]
+
+
+def test_waiting_files_come_in_one_batch(spark, tmp_path):
+    """A backlog of small files costs one batch, unless the caller sets a number of files."""
+    spark.range(40).repartition(4).write.parquet(str(tmp_path / "drops.parquet"))
+
+    def batches(name, **limits):
+        sizes = []
+        stream = file_stream(spark, str(tmp_path / "drops*.parquet"), **limits)
+        writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        writer.option("checkpointLocation", str(tmp_path / name)).trigger(availableNow=True).start().awaitTermination()
+        return sizes
+
+    assert batches("usual") == [40]
+    assert batches("by-two", max_files_per_trigger=2) == [20, 20]
