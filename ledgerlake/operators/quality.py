@@ -400,6 +400,14 @@ def candidate_failures(df: DataFrame, spec: TableSpec, parents: DataFrame | None
     return df.select(F.expr(f"inline(array_compact(array({', '.join(found)})))"))
 
 
+def actual_failures(found: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Those of ``candidate_failures`` that are certain or whose key is among the ``repeated`` ones (``a``, ``b``)."""
+    # Certain failures get keys of their own, which spread them over the tasks of a shuffled join.
+    keyed = found.select("*", *[F.coalesce(f"key.{part}", F.xxhash64("failure")).alias(part) for part in ("a", "b")])
+    marked = keyed.join(repeated.withColumn("repeats", F.lit(True)), ["a", "b"], "left")
+    return marked.where("key IS NULL OR repeats").select("content", "failure")
+
+
 def exact_copies(repeated_ids: DataFrame) -> DataFrame:
     """A failure for every row that equals another, from the failures of rows whose id repeats."""
     groups = repeated_ids.groupBy("content", "failure.table_name", "failure.company_id", "failure.year")
@@ -418,19 +426,18 @@ def validate_all(frames: Mapping[str, DataFrame], parents: DataFrame | None, fol
     """Bag union of every rule over every table present in ``frames`` (validation frames).
 
     Every table is scanned twice: for its keys, and for everything else.  The keys that
-    repeat, of all tables together, are joined once to the rows' keys.  What fails is
-    written to ``folder``, a new one, and exact copies are looked for among its rows,
-    since copies share their id.  Without ``parents`` no company is judged as unknown.
+    repeat, of all tables together, are joined once to the rows' keys; they are written
+    first, so that Spark knows their size and sends them to the rows where they are few.
+    What fails is written too, and exact copies are looked for among its rows, since
+    copies share their id.  Both lie below ``folder``, a new one.  Without ``parents``
+    no company is judged as unknown.
     """
     if not frames:
         raise ValueError("no tables to validate")
     spark = next(iter(frames.values())).sparkSession
     found = union_all([candidate_failures(df, SPECS[name], parents, tolerance_pct) for name, df in frames.items()])
-    repeated = repeated_keys(frames).select("a", "b", F.lit(True).alias("repeats"))
-    # Certain failures get keys of their own, which spread them over the tasks of a shuffled join.
-    keyed = found.select("*", *[F.coalesce(f"key.{part}", F.xxhash64("failure")).alias(part) for part in ("a", "b")])
-    failed = keyed.join(repeated, ["a", "b"], "left").where("key IS NULL OR repeats").select("content", "failure")
-    failed = write_parquet(failed, folder)
+    repeated = write_parquet(repeated_keys(frames).select("a", "b"), f"{folder}/keys")
+    failed = write_parquet(actual_failures(found, repeated), f"{folder}/failed")
     parts = [failed.select("failure.*"), exact_copies(failed.where("content IS NOT NULL"))]
     if "profitandloss" in frames:
         parts.append(dq13_year_coverage(frames["profitandloss"], SPECS["profitandloss"], minimum_years))

@@ -7,6 +7,7 @@ from ledgerlake.operators.normalise import normalise_table
 from ledgerlake.operators.reconcile import parent_ids
 from ledgerlake.plans import quality as plans
 from ledgerlake.plans.tables import SourceTables
+from ledgerlake.storage import write_parquet
 from ledgerlake.tables import BALANCESHEET, CASHFLOW, COMPANIES, PROFITANDLOSS
 
 
@@ -193,3 +194,12 @@ def test_suite_is_the_union_of_single_rules(spark, odd):
         assert by_rule.get(rule, 0) == fn(spark, odd).count(), rule
     summary = plans.failure_summary(spark, odd)
     assert summary.agg(F.sum("failures")).first()[0] == suite.count()
+
+
+def test_few_repeated_keys_move_no_rows(spark, small, tmp_path):
+    """The keys are sent to the rows; no task gathers the rows of several others."""
+    t = SourceTables(spark, small)
+    found = Q.candidate_failures(t.validation("cashflow"), CASHFLOW, None, 1.0)
+    repeated = write_parquet(Q.repeated_keys({"cashflow": t.validation("cashflow")}).select("a", "b"), str(tmp_path / "keys"))
+    plan = Q.actual_failures(found, repeated)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
