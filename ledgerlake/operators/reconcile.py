@@ -151,22 +151,30 @@ def kept_report(groups: DataFrame, spec: TableSpec) -> DataFrame:
 GATE_CHECKS = ("PRIMARY KEY", "NOT NULL", "UNIQUE", "FOREIGN KEY")
 
 
-def gate_keys(rows: DataFrame, spec: TableSpec, loaded_parents: DataFrame | None) -> DataFrame:
+#: What a row of ``gate_keys`` holds: an id, no id, or a business key.
+ID, NO_ID, KEY = range(3)
+
+
+def gate_keys(rows: DataFrame, spec: TableSpec, loaded_parents: DataFrame | None, number: int) -> DataFrame:
     """What the gate has to count: one row for the id of each row to be written, one for its business key.
 
     The id's row also says how many required cells are null and whether the company
-    is unknown, so all checks come from one pass over ``rows``.
+    is unknown, so all checks come from one pass over ``rows``.  Most keys are held in
+    memory until they are counted, so they are numbers only: ``part`` is three times the
+    ``number`` of the table plus the kind of key, ``a`` and ``b`` are the key's digest.
     """
     with_company = loaded_parents is not None and spec.has_company
     rows = flag_orphans(rows, loaded_parents, "__unknown") if with_company else rows.withColumn("__unknown", F.lit(False))
     nulls = " + ".join(["0", *[f"CAST({ident(c)} IS NULL AS BIGINT)" for c in spec.required if c in rows.columns]])
-    name = f"'table_name', {lit(spec.name)}"
-    keys = [
-        f"named_struct({name}, 'kind', CASE WHEN id IS NULL THEN 'no id' ELSE 'id' END, 'key', {digest_sql(['id'], spec.name)}, "
-        f"'null_cells', {nulls}, 'unknown', CAST(`__unknown` AS BIGINT))"
-    ]
+
+    def key(part: str, columns: Sequence[str], null_cells: str, unknown: str) -> str:
+        digest = digest_sql(columns, spec.name)
+        return f"named_struct('part', {part}, 'a', {digest}.a, 'b', {digest}.b, 'null_cells', {null_cells}, 'unknown', {unknown})"
+
+    first = 3 * number
+    keys = [key(f"CASE WHEN id IS NULL THEN {first + NO_ID} ELSE {first + ID} END", ["id"], nulls, "CAST(`__unknown` AS BIGINT)")]
     if spec.business_key:
-        keys.append(f"named_struct({name}, 'kind', 'key', 'key', {digest_sql(spec.business_key, spec.name)}, 'null_cells', 0L, 'unknown', 0L)")
+        keys.append(key(f"{first + KEY}", spec.business_key, "0L", "0L"))
     return rows.select(F.expr(f"inline(array({', '.join(keys)}))"))
 
 
@@ -178,19 +186,20 @@ def gate_counts(tables: Sequence[tuple[DataFrame, TableSpec]], loaded_parents: D
     tables are grouped once.
     """
     spark = tables[0][0].sparkSession
-    keys = union_all([gate_keys(rows, spec, loaded_parents) for rows, spec in tables])
-    groups = keys.groupBy("table_name", "kind", "key").agg(
+    keys = union_all([gate_keys(rows, spec, loaded_parents, number) for number, (rows, spec) in enumerate(tables)])
+    groups = keys.groupBy("part", "a", "b").agg(
         F.count(F.lit(1)).alias("n"), F.sum("null_cells").alias("null_cells"), F.sum("unknown").alias("unknown")
     )
+    kind = F.col("part") % 3
     violations = {
-        "pk_violations": F.when((F.col("kind") == "no id") | ((F.col("kind") == "id") & (F.col("n") > 1)), F.col("n")),
+        "pk_violations": F.when((kind == NO_ID) | ((kind == ID) & (F.col("n") > 1)), F.col("n")),
         "not_null_violations": F.col("null_cells"),
-        "unique_violations": F.when((F.col("kind") == "key") & (F.col("n") > 1), F.col("n")),
+        "unique_violations": F.when((kind == KEY) & (F.col("n") > 1), F.col("n")),
         "fk_violations": F.col("unknown"),
     }
-    counts = groups.groupBy("table_name").agg(*[F.sum(v).alias(name) for name, v in violations.items()])
-    names = spark.createDataFrame([(spec.name,) for _, spec in tables], "table_name string")
-    counts = names.join(counts, "table_name", "left").fillna(0)  # a table without rows breaks no constraint
+    counts = groups.groupBy(F.expr("part div 3").alias("number")).agg(*[F.sum(v).alias(name) for name, v in violations.items()])
+    names = spark.createDataFrame([(number, spec.name) for number, (_, spec) in enumerate(tables)], "number long, table_name string")
+    counts = names.join(counts, "number", "left").fillna(0)  # a table without rows breaks no constraint
     failed = F.lit(None).cast("string")
     for check, name in reversed(list(zip(GATE_CHECKS, violations))):
         failed = F.when(F.col(name) > 0, F.lit(check)).otherwise(failed)

@@ -7,6 +7,7 @@ from ledgerlake.operators.normalise import normalise_table
 from ledgerlake.operators.reconcile import (
     conflict_rows,
     gate_counts,
+    gate_keys,
     keep_first,
     key_groups,
     non_orphans,
@@ -78,6 +79,14 @@ def test_conflicts_by_brute_force(spark, odd):
     assert got == expected
 
 
+def test_gate_holds_numbers_only(spark):
+    """Every key is in memory while it is counted, so it carries no names."""
+    rows = spark.createDataFrame([(1, "TCS", None)], "id bigint, company_id string, date date")
+    keys = gate_keys(rows, STOCK_PRICES, None, 2)
+    assert {kind for _, kind in keys.dtypes} == {"int", "bigint"}
+    assert [(r.part, r.null_cells) for r in keys.orderBy("part").collect()] == [(6, 1), (8, 0)]
+
+
 def test_gate_counts(spark):
     rows = normalise_table(spark.createDataFrame(
         [("1", "TEST", "2024-03", "100", "f", 1), ("2", "TEST", "2024-03", "200", "f", 2)],
