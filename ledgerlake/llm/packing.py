@@ -154,5 +154,6 @@ def pack_pieces(pieces: DataFrame, order: list[str], window: int = 1024) -> Data
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every piece of every document with its ids and its place: ``sequence_id`` and ``offset``."""
     folder = new_run_folder(docs.sparkSession, "packing")
-    pieces = write_parquet(cut_documents(docs, tokenizer, window, 0, id_col, text_col), folder)
+    # Token ids take a good part of the disk; unlike the usual codec, this one shortens frequent values.
+    pieces = write_parquet(cut_documents(docs, tokenizer, window, 0, id_col, text_col), folder, compression="zstd")
     return pack_pieces(pieces, [id_col, "start"], window)
