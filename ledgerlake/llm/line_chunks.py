@@ -8,8 +8,12 @@ whatever lines come before it.  Chunks find short passages of several lines.
 Longer ones are found whole, even inside one line: lines are cut into sentences, and
 the shortest run of sentences with enough words is hashed from each sentence onwards
 and from each one backwards.  Any passage with so many words consists of such runs, from
-its first sentence to its last.  The first chunk or run of each kind stays; later ones are
-removed.
+its first sentence to its last.
+
+Chunks and runs with equal digests are candidates only.  Those that follow each other in
+two documents alike are joined to the whole stretch that both share, and its text is
+compared with that of the document that has it first, where it stays.  It is removed from
+the later one if every character is equal.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +39,22 @@ SENT = 2_000_000
 #: Where a sentence or line ends, with the white space behind it.
 ENDS = re.compile(r"[.!?…\n。！？](?:(?<=[\n。！？])\s*|\s+)")
 SPANS = "array<struct<begin:int,end:int>>"
+#: Bits by which documents without any match are told before their texts are shuffled.
+KEY_BITS = 1 << 26
 
 
 def line_chunks(text: str) -> list[tuple[int, int]]:
     """Where each chunk that has enough lines and words to be removed begins and ends, in characters."""
-    chunks, begin, place, before = [], 0, 0, 0
-    filled, words = 0, 0
+    chunks, begin, place, before, filled = [], 0, 0, 0, 0
     for line in text.split("\n"):
         found = int.from_bytes(hashlib.blake2b(line.encode("utf-8"), digest_size=8).digest(), "little")
         rolling, before = (before * 0x9E3779B97F4A7C15 + found) % (1 << 64), found
-        n, end = len(line.split()), place + len(line)
-        filled, words, place = filled + (n > 0), words + n, end + 1
+        end = place + len(line)
+        filled, place = filled + (line != "" and not line.isspace()), end + 1
         if (rolling >> 32) % USUAL_LINES == 0 or end == len(text):
-            if filled >= LEAST_LINES and words >= LEAST_WORDS:
+            if filled >= LEAST_LINES and len(text[begin:end].split(None, LEAST_WORDS)) >= LEAST_WORDS:
                 chunks.append((begin, end))
-            filled, words, begin = 0, 0, place
+            filled, begin = 0, place
     return chunks
 
 
@@ -78,16 +84,24 @@ def sentence_runs(text: str) -> list[tuple[int, int]]:
     return runs
 
 
+def passage_digests(text: str, spans: list[tuple[int, int]]) -> list[bytes]:
+    """16 bytes for each of the ``spans``, the same for equal passages."""
+    data = text.encode("utf-8")
+    if len(data) > len(text):
+        return [hashlib.blake2b(text[begin:end].encode("utf-8"), digest_size=16).digest() for begin, end in spans]
+    return [hashlib.blake2b(data[begin:end], digest_size=16).digest() for begin, end in spans]
+
+
 def find_passages(rows: DataFrame) -> DataFrame:
     """``key``, ``id``, ``begin``, ``end`` and a digest in two halves (``digest``, ``rest``) of all chunks and runs."""
 
     def listed(batch: pa.RecordBatch) -> pa.RecordBatch:
         places, spans, digests = [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            for begin, end in {*line_chunks(text or ""), *sentence_runs(text or "")}:
-                places.append(row)
-                spans.append((begin, end))
-                digests.append(hashlib.blake2b(text[begin:end].encode("utf-8"), digest_size=16).digest())
+            found = list({*line_chunks(text or ""), *sentence_runs(text or "")})
+            places += [row] * len(found)
+            spans += found
+            digests += passage_digests(text or "", found)
         places, spans = pa.array(places, pa.int64()), np.array(spans, np.int32).reshape(-1, 2)
         halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
         columns = [batch.column("key").take(places), batch.column("id").take(places)]
@@ -96,6 +110,42 @@ def find_passages(rows: DataFrame) -> DataFrame:
     return map_slices(rows, "text", listed, schema_of(rows, ["key", "id"], "begin int, end int, digest long, rest long"))
 
 
+def stretches(spans: pa.Array) -> pa.Array:
+    """Of each list of spans those with equal ``shift`` that overlap joined to one."""
+    rows, flat = np.repeat(np.arange(len(spans)), pc.list_value_length(spans)), spans.flatten()
+    shift, begin, end = (flat.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("shift", "begin", "end"))
+    order = np.lexsort((begin, shift, rows))
+    rows, shift, begin, end = rows[order], shift[order], begin[order], end[order]
+    fresh = np.ones(len(rows), bool)
+    fresh[1:] = (np.diff(rows) != 0) | (np.diff(shift) != 0)
+    # Each group lies behind the one before it, so one running maximum serves all.
+    behind = np.cumsum(fresh) << 32
+    reached = np.maximum.accumulate(end + behind)
+    fresh[1:] |= (begin + behind)[1:] > reached[:-1]
+    firsts = np.flatnonzero(fresh)
+    lasts = np.append(firsts[1:], len(rows))[: len(firsts)] - 1
+    columns = [shift[firsts], begin[firsts], (reached - behind)[lasts]]
+    joined = pa.StructArray.from_arrays([pa.array(column, pa.int32()) for column in columns], ["shift", "begin", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[firsts], np.arange(len(spans) + 1)), pa.int32()), joined)
+
+
+def with_likely(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``_likely``, which is false only where ``key`` is not in the one column of ``keys``.
+
+    Each key sets one of ``KEY_BITS`` bits, so what is sent to the tasks stays small
+    however many keys there are.
+    """
+    bit = lambda of: F.pmod(of, F.lit(KEY_BITS)) + 1
+    bits = keys.select(bit(F.col(keys.columns[0])).alias("_bit")).distinct().withColumn("_bucket", F.bitmap_bucket_number("_bit"))
+    # Dealt out first, so that each bucket is built in one task only.
+    bits = bits.repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits"))
+    place = F.bitmap_bit_position(bit(F.col(key)))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    likely = F.coalesce(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1, F.lit(False))
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(bit(F.col(key))) == F.col("_bucket"), "left")
+    return found.withColumn("_likely", likely).drop("_bucket", "_bits")
+
+
 def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]], int]:
     """``text`` without ``spans``, which may overlap; the spans joined; and the number of lines of which nothing is left."""
     joined: list[tuple[int, int]] = []
@@ -144,21 +194,32 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # Written first, so that Spark can split the join where one passage has many copies.
     firsts = write_parquet(found.groupBy("digest", "rest").agg(F.min(place).alias("first")), f"{folder}/firsts")
     later = found.join(firsts, ["digest", "rest"]).where(place != F.col("first"))
-    later = later.groupBy("key", "id").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
-    later = later.select(F.col("key").alias("_key"), F.col("id").alias("_id"), "_spans")
+    # What two documents share lies equally far apart in both all along.
+    span = F.struct((F.col("first.begin") - F.col("begin")).alias("shift"), "begin", "end")
+    later = later.groupBy("key", "id", F.col("first.key").alias("from"), F.col("first.id").alias("from_id")).agg(F.collect_list(span).alias("spans"))
+    later = later.withColumn("spans", F.arrow_udf(stretches, "array<struct<shift:int,begin:int,end:int>>")("spans"))
+    later = write_parquet(later, f"{folder}/stretches")
+    # Only texts that share something are shuffled.
+    sources = with_likely(rows, "key", later.select("from")).where("_likely").dropDuplicates(["key", "id"])
+    sources = sources.select(F.col("key").alias("_key"), F.col("id").alias("_id"), "text")
+    copies = later.join(sources, (later["from"] == sources["_key"]) & later["from_id"].eqNullSafe(sources["_id"]))
+    first = F.transform("spans", lambda span: F.struct(span.begin.alias("begin"), F.substring("text", span.begin + span["shift"] + 1, span.end - span.begin).alias("text")))
+    copies = copies.select(F.col("key").alias("_key"), F.col("id").alias("_id"), first.alias("copies"))
+    copies = copies.groupBy("_key", "_id").agg(F.flatten(F.collect_list("copies")).alias("_copies"))
 
     @F.arrow_udf(f"text string, removed {SPANS}, lines long")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, copies: pa.Array) -> pa.Array:
         found = []
-        for text, places in zip(texts.to_pylist(), spans.to_pylist()):
-            left, joined, lines = without_spans(text or "", [(span["begin"], span["end"]) for span in places or []])
+        for text, passages in zip(texts.to_pylist(), copies.to_pylist()):
+            equal = [(copy["begin"], copy["begin"] + len(copy["text"])) for copy in passages or [] if text.startswith(copy["text"], copy["begin"])]
+            left, joined, lines = without_spans(text or "", equal)
             found.append({"text": left, "removed": [{"begin": begin, "end": end} for begin, end in joined], "lines": lines})
         return pa.array(found, pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"begin": pa.int32(), "end": pa.int32()})), "lines": pa.int64()}))
 
-    joined = docs.drop("removed", "n_removed_lines").withColumn("_own", key)
-    joined = joined.join(later, (joined["_own"] == later["_key"]) & joined[id_col].eqNullSafe(later["_id"]), "left")
-    # Only texts that lose something go through Python.
-    joined = joined.withColumn("_cut", cut(F.when(F.col("_spans").isNotNull(), F.col(text_col)), F.col("_spans")))
-    text = F.when(F.col("_spans").isNotNull(), F.col("_cut.text")).otherwise(F.col(text_col))
+    marked = with_likely(docs.drop("removed", "n_removed_lines").withColumn("_own", key), "_own", later.select("key"))
+    joined = marked.where("_likely").join(copies, (F.col("_own") == F.col("_key")) & F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    joined = joined.withColumn("_cut", cut(F.when(F.col("_copies").isNotNull(), F.col(text_col)), "_copies"))
+    text = F.when(F.col("_copies").isNotNull(), F.col("_cut.text")).otherwise(F.col(text_col))
     joined = joined.withColumns({text_col: text, "removed": F.col("_cut.removed"), "n_removed_lines": F.col("_cut.lines")})
-    return joined.drop("_own", "_key", "_id", "_spans", "_cut")
+    whole = marked.where("not _likely").withColumns({"removed": F.array().cast(SPANS), "n_removed_lines": F.lit(0).cast("long")})
+    return joined.drop("_key", "_id", "_copies", "_cut").unionByName(whole).drop("_own", "_likely")

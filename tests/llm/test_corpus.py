@@ -158,6 +158,17 @@ def test_passages_of_few_lines_are_removed_whole(spark, monkeypatch, sent):
     assert [texts[101][span.begin : span.end] for span in found[101].removed] == [inside]
 
 
+def test_passages_with_equal_digests_but_other_words_stay(spark, monkeypatch):
+    # Every digest is the same, as if the digests of different passages collided.
+    monkeypatch.setattr(line_chunks, "passage_digests", lambda text, spans: [bytes(16)] * len(spans))
+    draw = random.Random(9)
+    texts = {k: " ".join("".join(draw.choices("abcdef", k=5)) for _ in range(60)) + "." for k in range(3)}
+    texts |= {3: texts[0]}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {row.doc_id: (row.text, len(row.removed)) for row in line_chunks.remove_repeated_chunks(docs).collect()}
+    assert found == {k: (texts[k], 0) for k in range(3)} | {3: ("", 1)}
+
+
 def test_flow_is_cheapest():
     arcs = [("s", "a", 5, 0), ("s", "b", 4, 0), ("a", "x", 9, 1), ("a", "y", 9, 3), ("b", "x", 9, 1), ("b", "y", 9, 1), ("x", "t", 5, 0), ("y", "t", 4, 0)]
     assert flow.min_cost_flow(arcs, "s", "t") == [5, 4, 5, 0, 0, 4, 5, 4]
