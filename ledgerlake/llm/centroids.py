@@ -5,7 +5,7 @@ run.  Vectors are cut into blocks of columns, and a task holds one block of many
 vectors.  In each round it works out its part of all distances from its slice of
 the centroids; the parts are added up by key, and the nearest centroid is taken.
 Which centroid a vector belongs to goes back to the blocks, and each of them adds
-up its own next slice.  Only the centroids pass through the driver.
+up its own next slice.  Only the centroids and each task's sums pass through the driver.
 """
 
 from __future__ import annotations
@@ -94,12 +94,25 @@ def next_centroids(blocks: RDD, summed: RDD, centroids: np.ndarray, width: int,
     nearest = summed.mapValues(lambda found: as_bytes(found.argmin(axis=1)))
     # Only these few bytes a vector move; the blocks lie where their keys belong already.
     nearest = nearest.flatMap(lambda item: [((part, item[0]), item[1]) for part in parts]).partitionBy(partitions)
-    sums = blocks.join(nearest, partitions).map(lambda item: (item[0][0], part_sums(item[1][0], as_numbers(item[1][1]), k)))
-    found = centroids.copy()
-    for part, (counts, total) in sums.reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), len(parts)).collect():
-        some = counts > 0
-        found[some, part * width : (part + 1) * width] = total[some] // counts[some, None]
-    return found
+
+    def sums(items: Iterator[tuple[tuple[int, int], bytes | np.ndarray]]) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+        waiting, found = {}, {}
+        for key, value in items:
+            if key not in waiting:
+                waiting[key] = value
+                continue
+            numbers, block = sorted((waiting.pop(key), value), key=lambda side: isinstance(side, np.ndarray))
+            counts, total = part_sums(block, as_numbers(numbers), k)
+            before = found.get(key[0], (0, 0))
+            found[key[0]] = before[0] + counts, before[1] + total
+        yield from found.items()
+
+    # The numbers come first in each task, so blocks need not wait for them.  Both sides go through Python once.
+    sizes, totals = np.zeros((k, 1), np.int64), np.zeros_like(centroids)
+    for part, (counts, total) in nearest.union(blocks).mapPartitions(sums).collect():
+        sizes[:, 0] += counts if part == 0 else 0
+        totals[:, part * width : (part + 1) * width] += total
+    return np.where(sizes > 0, totals // np.maximum(sizes, 1), centroids)
 
 
 def cluster_vectors(
@@ -134,13 +147,14 @@ def cluster_vectors(
     def block(row: T.Row) -> tuple[tuple[int, int], np.ndarray]:
         return (row.part, row.group), np.frombuffer(row.data, f"<i{row.data[0]}", offset=1).reshape(-1, min(width, size - row.part * width))
 
-    blocks = rows.map(block).partitionBy(partitions)
+    parts = rows.map(block)
+    blocks = parts.partitionBy(partitions)
     for _ in range(rounds if len(centroids) else 0):
-        moved = next_centroids(blocks, summed_distances(blocks, centroids, width, partitions), centroids, width, partitions)
+        moved = next_centroids(blocks, summed_distances(parts, centroids, width, partitions), centroids, width, partitions)
         if (moved == centroids).all():
             break  # further rounds would change nothing
         centroids = moved
-    last = summed_distances(blocks, centroids, width, partitions) if len(centroids) else spark.sparkContext.emptyRDD()
+    last = summed_distances(parts, centroids, width, partitions) if len(centroids) else spark.sparkContext.emptyRDD()
     last = last.map(lambda item: (item[0], bytearray(as_bytes(item[1].argmin(axis=1))), bytearray(as_bytes(item[1].min(axis=1)))))
     last = spark.createDataFrame(last, "group long, nearest binary, distances binary")
 

@@ -159,6 +159,19 @@ def test_clusters_match_a_plain_version(spark, monkeypatch, width):
     assert set(found.inertia) == {distance.sum()} and (found.groupby("cluster").distance.sum() == found.groupby("cluster").cluster_inertia.first()).all()
 
 
+def test_a_round_of_clustering_takes_few_stages(spark):
+    context, points = spark.sparkContext, np.array([[0, 0], [9, 9]])
+    items = [((part, group), np.array([[group], [group + 8]])) for part in range(2) for group in range(4)]
+    parts = context.parallelize(items, 3)
+    context.setJobGroup("clustering-round", "one round")
+    moved = centroids.next_centroids(parts.partitionBy(3), centroids.summed_distances(parts, points, 1, 3), points, 1, 3)
+    jobs = context.statusTracker().getJobIdsForGroup("clustering-round")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert moved.tolist() == [[1, 1], [9, 9]]
+    # Blocks, distances, their sums, and the sums of the nearest vectors.
+    assert [len(context.statusTracker().getJobInfo(job).stageIds) for job in jobs] == [4]
+
+
 def test_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(1, [1.0, 2.0]), (None, [1.0, 2.0]), (2, None)], "vec_id long, embedding array<float>")
     found = centroids.cluster_vectors(rows, size=2).collect()
