@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import map_slices, schema_of
+from ledgerlake.operators.membership import with_likely
 from ledgerlake.storage import new_run_folder, write_parquet
 
 #: Lines of a chunk on average, and the least lines with a word and words that a removed chunk has.
@@ -39,8 +40,6 @@ SENT = 2_000_000
 #: Where a sentence or line ends, with the white space behind it.
 ENDS = re.compile(r"[.!?…\n。！？](?:(?<=[\n。！？])\s*|\s+)")
 SPANS = "array<struct<begin:int,end:int>>"
-#: Bits by which documents without any match are told before their texts are shuffled.
-KEY_BITS = 1 << 26
 
 
 def line_chunks(text: str) -> list[tuple[int, int]]:
@@ -129,23 +128,6 @@ def stretches(spans: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[firsts], np.arange(len(spans) + 1)), pa.int32()), joined)
 
 
-def with_likely(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """``rows`` with ``_likely``, which is false only where ``key`` is not in the one column of ``keys``.
-
-    Each key sets one of ``KEY_BITS`` bits, so what is sent to the tasks stays small
-    however many keys there are.
-    """
-    bit = lambda of: F.pmod(of, F.lit(KEY_BITS)) + 1
-    bits = keys.select(bit(F.col(keys.columns[0])).alias("_bit")).distinct().withColumn("_bucket", F.bitmap_bucket_number("_bit"))
-    # Dealt out first, so that each bucket is built in one task only.
-    bits = bits.repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits"))
-    place = F.bitmap_bit_position(bit(F.col(key)))
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    likely = F.coalesce(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1, F.lit(False))
-    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(bit(F.col(key))) == F.col("_bucket"), "left")
-    return found.withColumn("_likely", likely).drop("_bucket", "_bits")
-
-
 def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]], int]:
     """``text`` without ``spans``, which may overlap; the spans joined; and the number of lines of which nothing is left."""
     joined: list[tuple[int, int]] = []

@@ -26,6 +26,7 @@ from ..storage import write_parquet
 from ..tables import SPECS, TableSpec
 from .normalise import RAW_PREFIX, normalised_id
 from .reconcile import flag_orphans, join_null_safe
+from .membership import with_likely
 from .union import union_all
 
 FAILURE_COLUMNS = ("rule_id", "severity", "table_name", "company_id", "year", "column_name", "message")
@@ -400,12 +401,20 @@ def candidate_failures(df: DataFrame, spec: TableSpec, parents: DataFrame | None
     return df.select(F.expr(f"inline(array_compact(array({', '.join(found)})))"))
 
 
+def possible_failures(found: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Those of ``candidate_failures`` that are certain or whose key may be among the ``repeated`` ones.
+
+    Most rows have no repeated key and are left out before anything of them is shuffled,
+    however many keys repeat.
+    """
+    likely = with_likely(found.withColumn("a", F.col("key.a")), "a", repeated.select("a"))
+    return likely.where("key IS NULL OR _likely").select(*found.columns)
+
+
 def actual_failures(found: DataFrame, repeated: DataFrame) -> DataFrame:
     """Those of ``candidate_failures`` that are certain or whose key is among the ``repeated`` ones (``a``, ``b``)."""
-    # Certain failures get keys of their own, which spread them over the tasks of a shuffled join.
-    keyed = found.select("*", *[F.coalesce(f"key.{part}", F.xxhash64("failure")).alias(part) for part in ("a", "b")])
-    marked = keyed.join(repeated.withColumn("repeats", F.lit(True)), ["a", "b"], "left")
-    return marked.where("key IS NULL OR repeats").select("content", "failure")
+    repeats = found.where("key IS NOT NULL").select("*", "key.*").join(repeated, ["a", "b"], "left_semi")
+    return found.where("key IS NULL").select("content", "failure").unionAll(repeats.select("content", "failure"))
 
 
 def exact_copies(repeated_ids: DataFrame) -> DataFrame:
@@ -426,9 +435,8 @@ def validate_all(frames: Mapping[str, DataFrame], parents: DataFrame | None, fol
     """Bag union of every rule over every table present in ``frames`` (validation frames).
 
     Every table is scanned twice: for its keys, and for everything else.  The keys that
-    repeat, of all tables together, are joined once to the rows' keys; they are written
-    first, so that Spark knows their size and sends them to the rows where they are few.
-    What fails is written too, and exact copies are looked for among its rows, since
+    repeat, of all tables together, are written first and looked up for the rows' keys.
+    What may fail is written too, and exact copies are looked for among its rows, since
     copies share their id.  Both lie below ``folder``, a new one.  Without ``parents``
     no company is judged as unknown.
     """
@@ -437,7 +445,7 @@ def validate_all(frames: Mapping[str, DataFrame], parents: DataFrame | None, fol
     spark = next(iter(frames.values())).sparkSession
     found = union_all([candidate_failures(df, SPECS[name], parents, tolerance_pct) for name, df in frames.items()])
     repeated = write_parquet(repeated_keys(frames).select("a", "b"), f"{folder}/keys")
-    failed = write_parquet(actual_failures(found, repeated), f"{folder}/failed")
+    failed = actual_failures(write_parquet(possible_failures(found, repeated), f"{folder}/possible"), repeated)
     parts = [failed.select("failure.*"), exact_copies(failed.where("content IS NOT NULL"))]
     if "profitandloss" in frames:
         parts.append(dq13_year_coverage(frames["profitandloss"], SPECS["profitandloss"], minimum_years))

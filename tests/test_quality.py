@@ -203,3 +203,12 @@ def test_few_repeated_keys_move_no_rows(spark, small, tmp_path):
     repeated = write_parquet(Q.repeated_keys({"cashflow": t.validation("cashflow")}).select("a", "b"), str(tmp_path / "keys"))
     plan = Q.actual_failures(found, repeated)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_rows_without_a_repeated_key_are_left_out_before_any_join(spark):
+    key = "CAST(IF(id < 0, NULL, named_struct('a', xxhash64(id), 'b', id)) AS STRUCT<a: BIGINT, b: BIGINT>) AS key"
+    found = spark.range(-3, 500).selectExpr(key, "key AS content", "id AS failure")
+    repeated = spark.createDataFrame([(7,), (9,)], "b long").selectExpr("xxhash64(b) AS a", "b")
+    possible = Q.possible_failures(found, repeated)
+    assert sorted(row.failure for row in possible.collect()) == [-3, -2, -1, 7, 9]
+    assert sorted(row.failure for row in Q.actual_failures(possible, repeated).collect()) == [-3, -2, -1, 7, 9]
