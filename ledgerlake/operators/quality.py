@@ -437,12 +437,15 @@ def validate_all(frames: Mapping[str, DataFrame], parents: DataFrame | None, fol
     Every table is scanned twice: for its keys, and for everything else.  The keys that
     repeat, of all tables together, are written first and looked up for the rows' keys.
     What may fail is written too, and exact copies are looked for among its rows, since
-    copies share their id.  Both lie below ``folder``, a new one.  Without ``parents``
+    copies share their id.  These and the ids of ``parents`` lie below ``folder``, a new one.  Without ``parents``
     no company is judged as unknown.
     """
     if not frames:
         raise ValueError("no tables to validate")
     spark = next(iter(frames.values())).sparkSession
+    if parents is not None:
+        # Once written, their size is known, so no table is shuffled by company, where one may have most rows.
+        parents = write_parquet(parents, f"{folder}/companies")
     found = union_all([candidate_failures(df, SPECS[name], parents, tolerance_pct) for name, df in frames.items()])
     repeated = write_parquet(repeated_keys(frames).select("a", "b"), f"{folder}/keys")
     failed = actual_failures(write_parquet(possible_failures(found, repeated), f"{folder}/possible"), repeated)

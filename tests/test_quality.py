@@ -212,3 +212,21 @@ def test_rows_without_a_repeated_key_are_left_out_before_any_join(spark):
     possible = Q.possible_failures(found, repeated)
     assert sorted(row.failure for row in possible.collect()) == [-3, -2, -1, 7, 9]
     assert sorted(row.failure for row in Q.actual_failures(possible, repeated).collect()) == [-3, -2, -1, 7, 9]
+
+
+def test_few_companies_are_sent_to_the_rows(spark, tmp_path, monkeypatch):
+    """No table is shuffled by company, where one company may have most of the rows."""
+    plan_of = {}
+
+    def noted(df, path):
+        plan_of[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write_parquet(df, path)
+
+    monkeypatch.setattr(Q, "write_parquet", noted)
+    frames = {
+        "cashflow": frame(spark, CASHFLOW, [("1", "TCS", "2024"), ("2", "X", "2024")], ["id", "company_id", "year"]),
+        "companies": frame(spark, COMPANIES, [("TCS", "T")], ["id", "company_name"]),
+    }
+    found = Q.validate_all(frames, parent_ids(frames["companies"]), str(tmp_path / "failures"))
+    assert found.where("rule_id = 'DQ-03'").count() == 1
+    assert "hashpartitioning(company_id" not in plan_of["possible"]
