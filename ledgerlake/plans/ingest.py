@@ -36,12 +36,10 @@ class ColumnContractError(ValueError):
     pass
 
 
-def _land_cells(spark: SparkSession, paths: Sequence[str], run: str) -> DataFrame:
-    return write_parquet(workbook_cells(spark, list(paths)), f"{run}/cells")
-
-
-def _tables(cells: DataFrame, default_header, per_stem: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
-    rows, headers = sheet_rows(cells, default_header, per_stem)
+def _tables(spark: SparkSession, paths: Sequence[str], run: str, default_header,
+            per_stem: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
+    cells = write_parquet(workbook_cells(spark, list(paths)), f"{run}/cells")
+    rows, headers = sheet_rows(cells, default_header, per_stem, lambda first: write_parquet(first, f"{run}/headers"))
     return raw_tables(rows, columns_by_stem(rows, headers))
 
 
@@ -68,7 +66,7 @@ def ingest_workbook_folders(spark: SparkSession, folders: Sequence[str], header_
     Raises when there is no workbook.
     """
     run = run or new_run_folder(spark, "workbook_ingest")
-    tables = _tables(_land_cells(spark, folders, run), header_row, header_rows)
+    tables = _tables(spark, folders, run, header_row, header_rows)
     if not tables:
         raise MissingWorkbooks(f"no workbooks in {', '.join(folders)}")
     return tables
@@ -97,7 +95,7 @@ def ingest_manifest(spark: SparkSession, core_folder: str, supporting_folder: st
         raise MissingWorkbooks(f"missing workbooks: {', '.join(absent)}")
     run = run or new_run_folder(spark, "manifest_ingest")
     offsets = {s: CORE_HEADER_ROW for s in CORE_STEMS} | {s: SUPPORTING_HEADER_ROW for s in SUPPORTING_STEMS}
-    tables = _tables(_land_cells(spark, expected, run), 0, offsets)
+    tables = _tables(spark, expected, run, 0, offsets)
     problems = []
     for name in CORE_STEMS + SUPPORTING_STEMS:
         df = tables.get(name)
@@ -124,5 +122,5 @@ def ingest_two_roots(spark: SparkSession, raw_root: str, supporting_root: str,
     if both:
         raise ValueError(f"table stems found in both roots: {', '.join(sorted(both))}")
     run = run or new_run_folder(spark, "multi_root_ingest")
-    first = _tables(_land_cells(spark, [raw_root], f"{run}/raw"), CORE_HEADER_ROW)
-    return first | _tables(_land_cells(spark, [supporting_root], f"{run}/supporting"), SUPPORTING_HEADER_ROW)
+    first = _tables(spark, [raw_root], f"{run}/raw", CORE_HEADER_ROW)
+    return first | _tables(spark, [supporting_root], f"{run}/supporting", SUPPORTING_HEADER_ROW)

@@ -1,9 +1,13 @@
 """Sheet clean-up on cells made up for the tests."""
 
 import io
+import subprocess
+import sys
 import tracemalloc
 import zipfile
 
+from pyspark import cloudpickle
+
 from ledgerlake.sources import workbook
 from ledgerlake.sources.workbook import CELLS_SCHEMA, columns_by_stem, decode_workbook, raw_tables, sheet_rows
 
@@ -69,3 +73,30 @@ def test_a_large_sheet_is_decoded_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 2_000_000
+
+
+def test_unusual_markup_amid_plain_rows_is_read_alike(monkeypatch):
+    plain = '<row r="1" spans="1:3"><c r="A1" s="0"><f>B1*2</f><v>0.50</v></c><c r="C1" t="str"><v>a &amp;&#13; b</v></c><c r="D1"/></row>\n<row r="2"/>'
+    odd = '<row r="4"><!-- </row> --><c r="A4" t="inlineStr"><is><r><t>in </t></r><r><t>parts</t></r></is></c><c cm="1" r="B4"><v>007</v></c></row>'
+    content = _workbook(plain + odd + plain.replace('r="1"', 'r="5"').replace('r="2"', 'r="6"'))
+    first = (["0.5", None, "a &\r b", None], [False] * 4)
+    expected = [(1, *first), (2, [], []), (4, ["in parts", "7"], [False] * 2), (5, *first), (6, [], [])]
+    for size in (7, 1 << 16):
+        monkeypatch.setattr(workbook, "PIECE_BYTES", size)
+        assert list(decode_workbook(content)) == expected
+
+
+def test_workers_decode_without_this_package(tmp_path):
+    cloudpickle.register_pickle_by_value(workbook)
+    shipped = tmp_path / "decoder"
+    shipped.write_bytes(cloudpickle.dumps((decode_workbook, _workbook('<row><c r="B1"><v>5</v></c></row>'))))
+    code = "import pickle, sys; decode, content = pickle.load(open(sys.argv[1], 'rb')); print(list(decode(content)))"
+    done = subprocess.run([sys.executable, "-I", "-c", code, str(shipped)], capture_output=True, text=True, cwd=tmp_path)
+    assert done.stdout.strip() == "[(1, [None, '5'], [False, False])]", done.stderr
+
+
+def test_names_are_worked_out_for_header_rows_alone(spark):
+    landed = []
+    cells = [("a/t.xlsx", "t", row, ["Sales" if row == 1 else "1"], [False]) for row in range(1, 50)]
+    rows, _ = sheet_rows(spark.createDataFrame(cells, CELLS_SCHEMA), land=lambda first: landed.append(first.collect()) or spark.createDataFrame(landed[0], first.schema))
+    assert [row.cells for row in landed[0]] == [["Sales"]] and rows.count() == 48
